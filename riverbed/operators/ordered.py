@@ -59,7 +59,9 @@ def with_blocks(df: DataFrame, ts_col: str, bounds: Sequence[float], out: str =
     tmp = f"{out}_t"
     staged = df.withColumn(tmp, F.unix_micros(F.col(ts_col)).cast("double"))
     bucketed = Bucketizer(splits=splits, inputCol=tmp, outputCol=out, handleInvalid="keep").transform(staged)
-    return bucketed.withColumn(out, F.col(out).cast("int")).drop(tmp)
+    # A non-null block keeps the optimizer from inferring null filters on one branch only,
+    # so both reads of the input stay identical and share one exchange.
+    return bucketed.withColumn(out, F.coalesce(F.col(out).cast("int"), F.lit(0))).drop(tmp)
 
 
 def add_blocks(

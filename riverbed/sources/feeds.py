@@ -5,9 +5,11 @@ Each feed row carries ``msg_id``, ``recv_ts`` and a text ``value``. Rows with th
 order-dependent job uses, is ``(recv_ts, msg_id)``.
 
 Invalid values are dropped before the de-duplication shuffle (copies share their value,
-so the order of the two steps does not change the result) and the de-duplication is an
-aggregate with a map-side partial step, so even a message copied a million times costs
-one row per map task in the shuffle.
+so the order of the two steps does not change the result). Copies are exact, so the
+de-duplication is a ``distinct`` over ``(msg_id, recv_ts, value)``: a hash aggregate on
+keys only, with a map-side partial step, so even a message copied a million times costs
+one row per map task in the shuffle. Jobs that read the ticks twice (a running scan and
+its block summary) share that one exchange.
 """
 
 from __future__ import annotations
@@ -56,7 +58,7 @@ def parse_ticks(feed: DataFrame) -> DataFrame:
     return (
         feed.select("msg_id", "recv_ts", "value")
         .filter(tick_is_valid(value))
-        .dropDuplicates(["msg_id"])
+        .distinct()
         .select(*_tick_columns(value))
     )
 
@@ -85,7 +87,7 @@ def parse_cars(feed: DataFrame) -> DataFrame:
     return (
         feed.select("msg_id", "recv_ts", "value")
         .filter(car_is_valid(value))
-        .dropDuplicates(["msg_id"])
+        .distinct()
         .select(
             "msg_id",
             "recv_ts",
@@ -97,4 +99,4 @@ def parse_cars(feed: DataFrame) -> DataFrame:
 
 def distinct_messages(feed: DataFrame) -> DataFrame:
     """Raw messages once each, value untouched (null and malformed kept)."""
-    return feed.select("msg_id", "recv_ts", "value").dropDuplicates(["msg_id"])
+    return feed.select("msg_id", "recv_ts", "value").distinct()
