@@ -118,10 +118,9 @@ def tick_window_max_processing(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def tick_window_max_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Top price per product per 3 s event-time window, zero-delay watermark, late ticks dropped."""
-    ticks, bounds = _ticks(spark, data_dir)
-    on_time = _on_time(ticks, bounds, WINDOW_MS, 0)
+def top_price_first_fields(ticks: DataFrame, bounds: DataFrame | None = None, delay_ms: int = 0) -> DataFrame:
+    """Top on-time price per product and 3 s window; event_ms and seller of its first on-time tick."""
+    on_time = _on_time(ticks, bounds, WINDOW_MS, delay_ms)
     first = F.min_by(F.struct("event_ms", "seller"), F.struct(*ARRIVAL_ORDER))
     grouped = on_time.groupBy("_ws", "product").agg(F.max("price").alias("price"), first.alias("_first"))
     return grouped.select(
@@ -133,6 +132,12 @@ def tick_window_max_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def tick_window_max_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top price per product per 3 s event-time window, zero-delay watermark, late ticks dropped."""
+    ticks, bounds = _ticks(spark, data_dir)
+    return top_price_first_fields(ticks, bounds, 0)
+
+
 def _dearest(ticks: DataFrame, window_col: str, size_ms: int) -> DataFrame:
     best = best_row(
         ticks,
@@ -154,11 +159,16 @@ def tick_window_max_by_late_drop(spark: SparkSession, data_dir: str) -> DataFram
     return dearest_tick_per_window(ticks, bounds)
 
 
+def dearest_tick_clamped(ticks: DataFrame, bounds: DataFrame | None = None) -> DataFrame:
+    """Dearest tick per product and 3 s window of the clamped event time; nothing is late."""
+    clamped = with_clamped_ms(ticks, bounds_from=bounds).withColumn("_ws", window_start_ms("clamped_ms", WINDOW_MS))
+    return _dearest(clamped, "_ws", WINDOW_MS)
+
+
 def tick_window_max_by_clamp(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dearest tick per product per 3 s window of the clamped event time; nothing is late."""
     ticks, bounds = _ticks(spark, data_dir)
-    clamped = with_clamped_ms(ticks, bounds_from=bounds).withColumn("_ws", window_start_ms("clamped_ms", WINDOW_MS))
-    return _dearest(clamped, "_ws", WINDOW_MS)
+    return dearest_tick_clamped(ticks, bounds)
 
 
 def identity_window_function(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
