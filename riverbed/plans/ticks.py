@@ -26,10 +26,11 @@ from riverbed.operators.best import best_row
 from riverbed.operators.changelog import rising_max_changelog
 from riverbed.operators.grouping import apply_in_order
 from riverbed.operators.layout import hash_partition, rebalance
+from riverbed.operators.sessions import session_totals
 from riverbed.operators.windows import is_late, window_start_ms, with_clamped_ms, with_max_earlier, with_watermark_ms
 from riverbed.session import fresh_dir
 from riverbed.sinks.kv import latest_entries, open_store
-from riverbed.sources.feeds import ARRIVAL_ORDER, parse_ticks, parse_ticks_strict
+from riverbed.sources.feeds import ARRIVAL_ORDER, parse_ticks, parse_ticks_strict, tick_is_valid
 
 WINDOW_MS = 3000
 SQL_WINDOW_MS = 5000
@@ -196,7 +197,7 @@ def window_apply(
         out = fn(key, rows)
         start = pd.Timestamp(start_ms, unit="ms")
         end = pd.Timestamp(start_ms + WINDOW_MS, unit="ms")
-        return [(start, end, product, len(out), out["msg_id"].astype("int64").tolist())]
+        return [(start, end, product, len(out), out["msg_id"].to_numpy().tolist())]
 
     return apply_in_order(on_time, ["_ws", "product"], ARRIVAL_ORDER, summarise, schema)
 
@@ -254,12 +255,31 @@ def tick_sql_hop_max(spark: SparkSession, data_dir: str, size_s: int = 10, slide
     return spark.sql(ON_TIME_HOP_SQL.format(size=f"{size_s} seconds", slide=f"{slide_s} seconds", view=view))
 
 
-def seller_sessions(spark: SparkSession, data_dir: str, gap_s: int = 30) -> DataFrame:
-    """SQL session windows: bursts of each seller's ticks with their count and total price."""
+def seller_sessions_sql(spark: SparkSession, data_dir: str, gap_s: int = 30) -> DataFrame:
+    """The same sessions through SQL ``session_window`` (the form that also runs on a stream)."""
     tick_parse(spark, data_dir).createOrReplaceTempView("ticks_valid")
     return spark.sql(SESSION_SQL.format(view="ticks_valid", gap=f"{gap_s} seconds"))
 
 
+def seller_sessions(spark: SparkSession, data_dir: str, gap_s: int = 30) -> DataFrame:
+    """Bursts of each seller's ticks (gap ``gap_s``) with their count and total price.
+
+    Blocked sessionizing (see :mod:`riverbed.operators.sessions`) keeps a hot seller out
+    of a single task; the result equals :func:`seller_sessions_sql`.
+    """
+    feed = _feed(spark, data_dir)
+    # Block bounds need only the event times of valid messages, not the de-duplicated ticks.
+    times = feed.filter(tick_is_valid(F.col("value"))).select(
+        F.timestamp_millis(F.split("value", ",").getItem(0).try_cast("bigint")).alias("event_ts")
+    )
+    totals = session_totals(
+        parse_ticks(feed), "seller", "event_ms", gap_s * 1000, "msg_id", "event_ts", "price", bounds_from=times
+    )
+    return totals.select(
+        "seller", "session_start", "session_end", F.col("n").alias("n_ticks"), F.col("total").alias("total_price")
+    )
+
+
 # ---------------------------------------------------------------- changelog and key-value hash
 
 

@@ -29,13 +29,25 @@ TICK_COLUMNS = ["msg_id", "recv_ts", "event_ms", "event_ts", "seller", "product"
 CAR_COLUMNS = ["msg_id", "recv_ts", "car_id", "count"]
 
 
+# A whole tick value: integer time, seller, product, decimal price, then any extra fields.
+TICK_PATTERN = r"(?s)^-?[0-9]+,[^,]*,[^,]*,[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?(,.*)?$"
+# A whole car value: two integers, then any extra fields.
+CAR_PATTERN = r"(?s)^-?[0-9]+,-?[0-9]+(,.*)?$"
+
+
+def _field(value: Column, i: int) -> Column:
+    """Field ``i`` (0-based) of a comma-separated value, without splitting all of it."""
+    head = F.substring_index(value, ",", i + 1)
+    return head if i == 0 else F.substring_index(head, ",", -1)
+
+
 def tick_is_valid(value: Column) -> Column:
-    """``event_ms,seller,product,price`` with an integer time and a decimal price."""
-    parts = fx.split_keep_all(value, ",")
-    return F.coalesce(
-        (F.size(parts) >= 4) & fx.is_int64(parts.getItem(0)) & fx.is_decimal(parts.getItem(3)),
-        F.lit(False),
-    )
+    """``event_ms,seller,product,price`` with a 64-bit integer time and a decimal price.
+
+    One anchored pattern over the whole value checks the shape (far cheaper than splitting
+    the value for each test); a cast of the first field checks that the time fits 64 bits.
+    """
+    return F.coalesce(value.rlike(TICK_PATTERN) & _field(value, 0).try_cast("bigint").isNotNull(), F.lit(False))
 
 
 def _tick_columns(value: Column) -> list[Column]:
@@ -73,11 +85,8 @@ def parse_ticks_strict(feed: DataFrame) -> DataFrame:
 
 def car_is_valid(value: Column) -> Column:
     """``car_id,count`` with two 32-bit integers; extra fields are ignored."""
-    parts = fx.split_keep_all(value, ",")
-    return F.coalesce(
-        (F.size(parts) >= 2) & fx.is_int32(parts.getItem(0)) & fx.is_int32(parts.getItem(1)),
-        F.lit(False),
-    )
+    fits = _field(value, 0).try_cast("int").isNotNull() & _field(value, 1).try_cast("int").isNotNull()
+    return F.coalesce(value.rlike(CAR_PATTERN) & fits, F.lit(False))
 
 
 def parse_cars(feed: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,6 +36,23 @@ class Locations:
         return f"{self.checkpoint}/state"
 
 
+def _once_per_batch(process):
+    """Wrap a ``foreachBatch`` function so its several actions read the micro-batch once.
+
+    The batch is persisted (memory and disk) only while the function runs; a lost block is
+    recomputed from the micro-batch's own lineage.
+    """
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            process(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    return run
+
+
 def _run(stream_writer, trigger_once: bool = True):
     query = stream_writer.trigger(availableNow=True).start() if trigger_once else stream_writer.start()
     query.awaitTermination()
@@ -115,7 +133,7 @@ def running_word_count_stream(
         totals.write(new_totals, batch_id)
 
     stream = stream_table(spark, source, max_files_per_trigger=max_files)
-    _run(stream.writeStream.foreachBatch(process).option("checkpointLocation", f"{loc.checkpoint}/query"))
+    _run(stream.writeStream.foreachBatch(_once_per_batch(process)).option("checkpointLocation", f"{loc.checkpoint}/query"))
     return out.read()
 
 
@@ -202,7 +220,7 @@ def count_window_stream(
 
     stream = stream_table(spark, source, max_files_per_trigger=max_files)
     stream = _messages_once(stream.filter(car_is_valid(F.col("value"))), delay)
-    _run(stream.writeStream.foreachBatch(process).option("checkpointLocation", f"{loc.checkpoint}/query"))
+    _run(stream.writeStream.foreachBatch(_once_per_batch(process)).option("checkpointLocation", f"{loc.checkpoint}/query"))
     return out.read()
 
 
@@ -274,7 +292,7 @@ def dearest_tick_stream(
         maxima.write(session.createDataFrame([(new_max,)], "max_ms long"), batch_id)
 
     stream = _messages_once(stream_table(spark, source, max_files_per_trigger=max_files), delay)
-    _run(stream.writeStream.foreachBatch(process).option("checkpointLocation", f"{loc.checkpoint}/query"))
+    _run(stream.writeStream.foreachBatch(_once_per_batch(process)).option("checkpointLocation", f"{loc.checkpoint}/query"))
     if close_at_end:
         close_open_windows(spark, loc)
     return out.read()

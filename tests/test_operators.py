@@ -194,3 +194,19 @@ def test_endpoints_per_document(spark):
 def test_render_record_writes_nulls(spark):
     df = spark.createDataFrame([("c", None, 2)], "a string, b int, c int")
     assert df.select(render_record("Info", "a", "b", "c").alias("l")).first().l == "Info(c,null,2)"
+
+
+@pytest.mark.parametrize("blocks", [1, 3, 6, 20])
+def test_sessions_across_many_small_blocks(spark, blocks):
+    from riverbed.operators.sessions import session_totals
+
+    # Made-up events: one busy key spread over many blocks, gaps of exactly and just under 30 s.
+    times = [0, 10, 29_999, 59_999, 89_999, 119_998, 200_000, 200_000, 229_999, 400_000]
+    rows = [("hot", i, t, 1.0) for i, t in enumerate(times)] + [("cold", 100 + i, t * 7, 2.0) for i, t in enumerate(times[:4])]
+    df = spark.createDataFrame(rows, "k string, id long, ms long, v double").withColumn("ts", F.timestamp_millis("ms"))
+    got = session_totals(df, "k", "ms", 30_000, "id", "ts", "v", blocks=blocks).collect()
+    found = sorted((r.k, int(r.session_start.replace(tzinfo=dt.timezone.utc).timestamp() * 1000), r.n) for r in got)
+    assert found == [
+        ("cold", 0, 2), ("cold", 209_993, 1), ("cold", 419_993, 1),
+        ("hot", 0, 3), ("hot", 59_999, 1), ("hot", 89_999, 2), ("hot", 200_000, 3), ("hot", 400_000, 1),
+    ]
