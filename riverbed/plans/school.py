@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from riverbed import tables
 from riverbed.functions.render import render_record, render_tuple
@@ -68,6 +69,38 @@ def report_rows(students: DataFrame, marks: DataFrame) -> DataFrame:
     )
 
 
+# The report in Spark SQL over two views, the form used by the lenient CSV job.
+REPORT_SQL = """
+SELECT s.classname,
+       CAST(CASE WHEN count(m.chinese) > 0 THEN sum(CAST(m.chinese AS BIGINT)) DIV count(m.chinese) END AS INT) AS chinese,
+       CAST(CASE WHEN count(m.math) > 0 THEN sum(CAST(m.math AS BIGINT)) DIV count(m.math) END AS INT) AS math,
+       CAST(CASE WHEN count(m.english) > 0 THEN sum(CAST(m.english AS BIGINT)) DIV count(m.english) END AS INT) AS english,
+       CAST(CASE WHEN count(m.chinese + m.math + m.english) > 0
+                 THEN sum(CAST(m.chinese + m.math + m.english AS BIGINT)) DIV count(m.chinese + m.math + m.english)
+            END AS INT) AS total
+FROM {students} s JOIN {marks} m ON s.id = m.id
+GROUP BY s.classname
+"""
+
+REPORT_STRUCT = T.StructType(
+    [
+        T.StructField("classname", T.StringType()),
+        T.StructField("chinese", T.IntegerType()),
+        T.StructField("math", T.IntegerType()),
+        T.StructField("english", T.IntegerType()),
+        T.StructField("total", T.IntegerType()),
+    ]
+)
+
+
+def report_rows_sql(spark: SparkSession, students: DataFrame, marks: DataFrame) -> DataFrame:
+    """The report through SQL over temporary views, conformed to the report record schema."""
+    students.createOrReplaceTempView("report_students")
+    marks.createOrReplaceTempView("report_marks")
+    rows = spark.sql(REPORT_SQL.format(students="report_students", marks="report_marks"))
+    return rows.to(REPORT_STRUCT)
+
+
 def report_line(df: DataFrame):
     return render_record("Info", *[F.col(c) for c in REPORT_COLUMNS])
 
@@ -89,7 +122,7 @@ def write_class_report(spark: SparkSession, roster_path: str, marks_path: str, o
     """Lenient parse of both files, report, one text file ascending by chinese at ``out_path``."""
     students = parse_roster(read_lines(spark, roster_path))
     marks = parse_marks(read_lines(spark, marks_path))
-    rows = report_rows(students, marks)
+    rows = report_rows_sql(spark, students, marks)
     write_sorted_text(rows, report_line(rows), [F.col("chinese").asc()], out_path)
 
 

@@ -61,3 +61,11 @@ def kafka_values(
 def decode_kafka_records(records: DataFrame) -> DataFrame:
     """Kafka source rows with the value decoded as UTF-8 text."""
     return records.select("topic", "partition", "offset", "timestamp", F.col("value").cast("string").alias("value"))
+
+
+def stream_lines(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Text lines arriving as files in ``folder``, as column ``value`` (like a socket source)."""
+    reader = spark.readStream.format("text")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
+    return reader.load(folder)

@@ -210,3 +210,32 @@ def test_sessions_across_many_small_blocks(spark, blocks):
         ("cold", 0, 2), ("cold", 209_993, 1), ("cold", 419_993, 1),
         ("hot", 0, 3), ("hot", 59_999, 1), ("hot", 89_999, 2), ("hot", 200_000, 3), ("hot", 400_000, 1),
     ]
+
+
+def test_rebalance_after_filter_spreads_rows(spark):
+    from riverbed.operators.layout import rebalance
+    from riverbed.sources.files import sequence
+
+    kept = sequence(spark, 0, 100).filter(F.col("value") > 50)
+    placed = rebalance(kept, 4).collect()
+    sizes = [sum(1 for r in placed if r.partition == p) for p in range(4)]
+    assert sorted(r.value for r in placed) == list(range(51, 101))
+    assert max(sizes) - min(sizes) <= 1
+
+
+def test_report_sql_form_equals_dataframe_form(spark):
+    students = school.parse_roster(_lines(spark, ["1,a,1班", "2,b,1班", "3,c,2班", "4,d,2班", "5,e,3班", ",f,3班"]))
+    marks = school.parse_marks(_lines(spark, ["1,98,88,77", "2,99,89,", "3,83,76,74", "4,84,77,75", "9,1,1,1", ",5,5,5"]))
+    api = sorted(tuple(r) for r in school.report_rows(students, marks).collect())
+    sql = school.report_rows_sql(spark, students, marks)
+    assert sql.schema == school.REPORT_STRUCT
+    assert sorted(tuple(r) for r in sql.collect()) == api == [("1班", 98, 88, 77, 263), ("2班", 83, 76, 74, 234)]
+
+
+def test_csv_reader_keeps_quotes(spark, tmp_path):
+    from riverbed.sources.files import read_csv
+
+    path = tmp_path / "s.csv"
+    path.write_text('1,a,c1\n7,"q",c3\n', encoding="utf-8")
+    rows = read_csv(spark, str(path), "id int, name string, classname string").orderBy("id").collect()
+    assert [tuple(r) for r in rows] == [(1, "a", "c1"), (7, '"q"', "c3")]
