@@ -44,7 +44,9 @@ def arrival_bounds(df: DataFrame, ts_col: str, blocks: int) -> list[float]:
         return []
     probs = [i / blocks for i in range(1, blocks)]
     micros = F.unix_micros(F.col(ts_col)).cast("double")
-    row = df.select(F.percentile_approx(micros, probs, _QUANTILE_ACCURACY).alias("q")).first()
+    # The rank error (1 / accuracy of the rows) must stay well below one block.
+    accuracy = max(_QUANTILE_ACCURACY, 50 * blocks)
+    row = df.select(F.percentile_approx(micros, probs, accuracy).alias("q")).first()
     values = row["q"] if row is not None and row["q"] is not None else []
     return sorted(set(float(v) for v in values))
 

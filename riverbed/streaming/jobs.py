@@ -96,14 +96,17 @@ def land_ticks(
     """
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        ticks = parse_ticks(batch).withColumn("recv_hour", F.date_format("recv_ts", "yyyy-MM-dd-HH"))
+        ticks = parse_ticks(batch).withColumn("recv_hour", F.date_format("recv_ts", "yyyy-MM-dd-HH")).checkpoint()
         existing = read_if_exists(batch.sparkSession, target)
         if existing is not None:
-            ticks = ticks.join(existing.select("recv_hour", "msg_id"), ["recv_hour", "msg_id"], "left_anti")
+            # A micro-batch spans few arrival hours; read only those partitions of the target.
+            hours = [r[0] for r in ticks.select("recv_hour").distinct().collect()]
+            present = existing.filter(F.col("recv_hour").isin(hours)).select("recv_hour", "msg_id")
+            ticks = ticks.join(present, ["recv_hour", "msg_id"], "left_anti")
         ticks.write.mode("append").partitionBy("recv_hour").parquet(target)
 
     stream = stream_table(spark, source, max_files_per_trigger=max_files)
-    _run(stream.writeStream.foreachBatch(merge).option("checkpointLocation", f"{checkpoint}/query"))
+    _run(stream.writeStream.foreachBatch(_once_per_batch(merge)).option("checkpointLocation", f"{checkpoint}/query"))
     return spark.read.parquet(target).drop("recv_hour")
 
 
