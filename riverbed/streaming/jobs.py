@@ -327,3 +327,29 @@ def close_open_windows(spark: SparkSession, loc: Locations) -> None:
         f"end-{last}",
     )
     open_windows.write(remaining.limit(0), last)
+
+
+# ---------------------------------------------------------------- key-value hash
+
+
+def latest_prices_stream(
+    spark: SparkSession,
+    source: str,
+    hash_name: str,
+    connection: dict,
+    checkpoint: str,
+    max_files: int | None = None,
+) -> None:
+    """Upsert each product's latest price into a key-value hash, one upsert per micro-batch.
+
+    Entries carry their arrival position as version, so a replayed or reordered batch
+    never overwrites a newer price.
+    """
+    from riverbed.plans.ticks import latest_prices
+    from riverbed.sinks.kv import open_store
+
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        open_store(batch.sparkSession, connection).upsert(hash_name, latest_prices(parse_ticks(batch)))
+
+    stream = stream_table(spark, source, max_files_per_trigger=max_files)
+    _run(stream.writeStream.foreachBatch(upsert).option("checkpointLocation", f"{checkpoint}/query"))

@@ -105,3 +105,19 @@ def test_landing_ignores_redelivered_files(spark, data_dir, duck_con, scratch):
     want = oracle.duck_rows(duck_con, ticks_sql.TICK_PARSE_SQL)
     rows = oracle.spark_rows(got)
     assert rows == want, oracle.diff(rows, want)
+
+
+def test_latest_prices_survive_restart_and_replay(spark, data_dir, duck_con, scratch):
+    from riverbed.sinks.kv import open_store
+
+    chunks = _split(f"{data_dir}/tick_feed.parquet", ["recv_ts", "msg_id"], 3)
+    src, connection = f"{scratch}/in", {"kind": "file", "root": f"{scratch}/hashes"}
+    _land(chunks, src, 0, 2)
+    jobs.latest_prices_stream(spark, src, "prices", connection, f"{scratch}/checkpoint", max_files=1)
+    # The first file arrives again after the last one, as a late redelivery would.
+    chunks.append(chunks[0])
+    _land(chunks, src, 2, len(chunks))
+    jobs.latest_prices_stream(spark, src, "prices", connection, f"{scratch}/checkpoint", max_files=1)
+    got = oracle.spark_rows(open_store(spark, connection).read("prices"))
+    want = oracle.duck_rows(duck_con, ticks_sql.LATEST_PRICE_PER_PRODUCT_SQL)
+    assert got == want, oracle.diff(got, want)
