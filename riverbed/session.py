@@ -53,18 +53,23 @@ def build_session(
 def scratch_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    Raises when the session has none: writing to a machine-local folder would break on a
-    cluster, so the caller must configure shared storage.
+    A local-mode session without the setting gets a fresh temporary folder (one machine,
+    so local disk is shared by all its tasks). On a cluster the setting is required:
+    writing to a machine-local folder would break when tasks run elsewhere.
     """
-    root = spark.conf.get(CHECKPOINT_DIR_KEY, None)
-    if not root:
-        root = spark.sparkContext.getConf().get(CHECKPOINT_DIR_KEY, None)
+    sc = spark.sparkContext
+    root = spark.conf.get(CHECKPOINT_DIR_KEY, None) or sc.getConf().get(CHECKPOINT_DIR_KEY, None)
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
+        root = sc.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            f"{CHECKPOINT_DIR_KEY} is not set; point it at shared storage for job output"
-        )
+        if not sc.master.startswith("local"):
+            raise RuntimeError(f"{CHECKPOINT_DIR_KEY} is not set; point it at shared storage for job output")
+        import tempfile
+
+        root = tempfile.mkdtemp(prefix="riverbed-")
+        spark.conf.set(CHECKPOINT_DIR_KEY, root)
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
