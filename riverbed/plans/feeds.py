@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from riverbed import tables
+from riverbed.sources.feeds import car_is_valid, tick_is_valid
 
 FEEDS = ["tick_feed", "car_feed", "text_feed"]
 
@@ -16,3 +18,29 @@ def feed_values_union(spark: SparkSession, data_dir: str) -> DataFrame:
     for part in parts[1:]:
         out = out.unionByName(part)
     return out
+
+
+def feed_quality(feed: DataFrame, name: str, is_valid) -> DataFrame:
+    """Per arrival hour: landed rows, distinct messages, extra copies and malformed messages."""
+    hour = F.date_trunc("hour", "recv_ts").alias("hour")
+    landed = feed.groupBy(hour).agg(F.count(F.lit(1)).alias("landed_rows"))
+    messages = feed.select("msg_id", "recv_ts", "value").distinct()
+    per_hour = messages.groupBy(hour).agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.sum(F.when(is_valid(F.col("value")), 0).otherwise(1)).cast("bigint").alias("malformed"),
+    )
+    return landed.join(per_hour, "hour").select(
+        F.lit(name).alias("feed"),
+        "hour",
+        "landed_rows",
+        "messages",
+        (F.col("landed_rows") - F.col("messages")).alias("copies"),
+        "malformed",
+    )
+
+
+def feed_quality_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly health of the tick and car feeds: how much was landed twice or does not parse."""
+    ticks = feed_quality(tables.load(spark, data_dir, "tick_feed"), "tick_feed", tick_is_valid)
+    cars = feed_quality(tables.load(spark, data_dir, "car_feed"), "car_feed", car_is_valid)
+    return ticks.unionByName(cars)

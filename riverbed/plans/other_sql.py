@@ -89,3 +89,23 @@ SELECT value FROM tick_feed UNION ALL SELECT value FROM car_feed UNION ALL SELEC
 """
 
 STUDENT_RECORDS_SQL = "SELECT stuid, stuname, stuaddr, stusex FROM student_records"
+
+# Hourly feed health. A tick or car value is valid by the same rules as the parsers.
+FEED_QUALITY_PER_HOUR_SQL = """
+WITH t AS (
+  SELECT 'tick_feed' AS feed, date_trunc('hour', recv_ts) AS hour, msg_id, recv_ts, value,
+         coalesce(regexp_full_match(value, '-?[0-9]+,[^,]*,[^,]*,[+-]?[0-9]+(\\.[0-9]+)?([eE][+-]?[0-9]+)?(,.*)?', 's')
+                  AND TRY_CAST(split_part(value, ',', 1) AS BIGINT) IS NOT NULL, false) AS ok
+  FROM tick_feed
+  UNION ALL
+  SELECT 'car_feed', date_trunc('hour', recv_ts), msg_id, recv_ts, value,
+         coalesce(regexp_full_match(value, '-?[0-9]+,-?[0-9]+(,.*)?', 's')
+                  AND TRY_CAST(split_part(value, ',', 1) AS INTEGER) IS NOT NULL
+                  AND TRY_CAST(split_part(value, ',', 2) AS INTEGER) IS NOT NULL, false)
+  FROM car_feed),
+landed AS (SELECT feed, hour, count(*) AS landed_rows FROM t GROUP BY feed, hour),
+msgs AS (SELECT feed, hour, count(*) AS messages, CAST(sum(CASE WHEN ok THEN 0 ELSE 1 END) AS BIGINT) AS malformed
+         FROM (SELECT DISTINCT feed, hour, msg_id, recv_ts, value, ok FROM t) GROUP BY feed, hour)
+SELECT l.feed, l.hour, l.landed_rows, m.messages, l.landed_rows - m.messages AS copies, m.malformed
+FROM landed l JOIN msgs m ON l.feed = m.feed AND l.hour = m.hour
+"""

@@ -45,6 +45,8 @@ CASES = [
     (words.lines_containing, other_sql.LINES_CONTAINING_SQL),
     (nodes.cache_node_endpoints, other_sql.CACHE_NODE_ENDPOINTS_SQL),
     (feeds.feed_values_union, other_sql.FEED_VALUES_UNION_SQL),
+    (feeds.feed_quality_per_hour, other_sql.FEED_QUALITY_PER_HOUR_SQL),
+    (ticks.seller_sessions_sql, ticks_sql.SELLER_SESSIONS_SQL),
 ]
 
 
