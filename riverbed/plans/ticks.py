@@ -99,6 +99,21 @@ def tick_late_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def tick_lateness_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per arrival hour: ticks, ticks late for 3 s windows under the 2 s watermark, and the
+    largest disorder (how far a tick's event time lies behind the largest earlier one)."""
+    ticks, bounds = _ticks(spark, data_dir)
+    marked = with_max_earlier(ticks, "_me", bounds_from=bounds)
+    end = window_start_ms("event_ms", WINDOW_MS) + F.lit(WINDOW_MS)
+    late = is_late(end, F.col("_me") - F.lit(WATERMARK_DELAY_MS))
+    behind = F.greatest(F.col("_me") - F.col("event_ms"), F.lit(0))
+    return marked.groupBy(F.date_trunc("hour", "recv_ts").alias("hour")).agg(
+        F.count(F.lit(1)).alias("ticks"),
+        F.sum(late.cast("bigint")).alias("late_ticks"),
+        F.coalesce(F.max(behind), F.lit(0)).cast("bigint").alias("max_behind_ms"),
+    )
+
+
 # ---------------------------------------------------------------- windows
 
 

@@ -43,6 +43,15 @@ SELECT msg_id, event_ms, event_ms - (event_ms % 3000 + 3000) % 3000 + 3000 AS wi
 FROM marked
 """
 
+TICK_LATENESS_PER_HOUR_SQL = f"""
+WITH {TICKS_EARLIER_CTE}
+SELECT date_trunc('hour', recv_ts) AS hour, count(*) AS ticks,
+       CAST(sum(CASE WHEN coalesce(event_ms - (event_ms % 3000 + 3000) % 3000 + 3000 - 1 <= max_earlier - 2000, false)
+                     THEN 1 ELSE 0 END) AS BIGINT) AS late_ticks,
+       CAST(coalesce(max(greatest(max_earlier - event_ms, 0)), 0) AS BIGINT) AS max_behind_ms
+FROM marked GROUP BY 1
+"""
+
 TICK_WINDOW_MAX_PROCESSING_SQL = f"""
 WITH {TICKS_CTE},
 w AS (SELECT *, epoch_us(recv_ts) // 3000000 * 3000000 AS ws FROM ticks),

@@ -22,6 +22,7 @@ CASES = [
     (ticks.tick_parse, ticks_sql.TICK_PARSE_SQL),
     (ticks.tick_event_time_clamp, ticks_sql.TICK_EVENT_TIME_CLAMP_SQL),
     (ticks.tick_late_flags, ticks_sql.TICK_LATE_FLAGS_SQL),
+    (ticks.tick_lateness_per_hour, ticks_sql.TICK_LATENESS_PER_HOUR_SQL),
     (ticks.tick_window_max_processing, ticks_sql.TICK_WINDOW_MAX_PROCESSING_SQL),
     (ticks.tick_window_max_event_time, ticks_sql.TICK_WINDOW_MAX_EVENT_TIME_SQL),
     (ticks.tick_window_max_by_late_drop, ticks_sql.TICK_WINDOW_MAX_BY_LATE_DROP_SQL),
