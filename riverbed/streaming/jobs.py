@@ -124,7 +124,7 @@ def running_word_count_stream(
         session = batch.sparkSession
         lines = batch.select("line_id", "recv_ts", "value")
         counted = running_word_counts(lines, lines.select("recv_ts"))
-        prior = totals.read(batch_id - 1)
+        prior = totals.before(batch_id)
         if prior is not None:
             counted = counted.join(prior.withColumnRenamed("n", "_prior"), "word", "left").select(
                 "line_id", "pos", "word", (F.col("running_n") + F.coalesce("_prior", F.lit(0))).alias("running_n")
@@ -148,9 +148,7 @@ def word_totals_stream(spark: SparkSession, source: str, loc: Locations, max_fil
     table = VersionedTable(spark, loc.output)
 
     def upsert(changed: DataFrame, batch_id: int) -> None:
-        prior = table.read(batch_id - 1)
-        if prior is None and batch_id > 0:
-            prior = table.latest()
+        prior = table.before(batch_id)
         merged = changed if prior is None else prior.join(changed, "word", "left_anti").unionByName(changed)
         table.write(merged, batch_id)
 
@@ -186,7 +184,7 @@ def count_window_stream(
 
     def process(batch: DataFrame, batch_id: int) -> None:
         cars = parse_cars(batch)
-        prior = recent.read(batch_id - 1)
+        prior = recent.before(batch_id)
         blocked = add_blocks(cars, "recv_ts", bounds_from=cars)
         scanned = running_aggregates(
             blocked,
@@ -268,7 +266,7 @@ def dearest_tick_stream(
     def process(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
         ticks = parse_ticks(batch)
-        prior_max_df = maxima.read(batch_id - 1)
+        prior_max_df = maxima.before(batch_id)
         prior_row = prior_max_df.first() if prior_max_df is not None else None
         prior_max = prior_row["max_ms"] if prior_row is not None else None
         marked = with_max_earlier(ticks, "_me", bounds_from=ticks)
@@ -279,7 +277,7 @@ def dearest_tick_stream(
             ~is_late(F.col("_ws") + F.lit(WINDOW_MS), F.col("_me") - F.lit(WATERMARK_DELAY_MS))
         ).select(*_OPEN_COLUMNS)
         candidates = on_time
-        prior_open = open_windows.read(batch_id - 1)
+        prior_open = open_windows.before(batch_id)
         if prior_open is not None:
             candidates = candidates.unionByName(prior_open.select(*_OPEN_COLUMNS))
         best = best_row(candidates, ["_ws", "product"], _OPEN_COLUMNS, order).select(*_OPEN_COLUMNS).checkpoint()

@@ -42,6 +42,17 @@ class VersionedTable:
         row = log.agg(F.max("version").alias("v")).first()
         return None if row is None or row["v"] is None else int(row["v"])
 
+    def before(self, batch_id: int) -> DataFrame | None:
+        """The state a micro-batch starts from: the newest version below ``batch_id``."""
+        found = self.read(batch_id - 1)
+        if found is not None or batch_id <= 0:
+            return found
+        log = read_if_exists(self.spark, f"{self.root}/_versions")
+        if log is None:
+            return None
+        row = log.filter(F.col("version") < batch_id).agg(F.max("version").alias("v")).first()
+        return None if row is None or row["v"] is None else self.read(int(row["v"]))
+
     def latest(self) -> DataFrame | None:
         v = self.latest_version()
         return None if v is None else self.read(v)
