@@ -147,6 +147,8 @@ UNION ALL
 SELECT msg_id, 1 AS change, false AS is_add, product, prev AS price FROM p WHERE price > prev
 """
 
+# DuckDB prints doubles like the JVM only between 10^-3 and 10^7 (and zero); the scientific
+# form outside that range is checked by a unit test on hand-made ticks instead.
 LATEST_PRICE_PER_PRODUCT_SQL = f"""
 WITH {TICKS_CTE}
 SELECT product, CAST(price AS VARCHAR) AS price FROM (

@@ -121,3 +121,22 @@ def test_latest_prices_survive_restart_and_replay(spark, data_dir, duck_con, scr
     got = oracle.spark_rows(open_store(spark, connection).read("prices"))
     want = oracle.duck_rows(duck_con, ticks_sql.LATEST_PRICE_PER_PRODUCT_SQL)
     assert got == want, oracle.diff(got, want)
+
+
+def test_foreach_writer_receives_every_row(spark, data_dir, scratch):
+    import glob
+    import json
+
+    from riverbed.sinks.foreach import JsonLinesWriter, write_stream_with
+    from riverbed.streaming.sources import stream_table
+
+    stream = stream_table(spark, f"{data_dir}/student_records.parquet")
+    write_stream_with(stream, JsonLinesWriter(f"{scratch}/out"), f"{scratch}/checkpoint")
+    rows = []
+    for path in glob.glob(f"{scratch}/out/epoch=*/part-*.jsonl"):
+        with open(path, encoding="utf-8") as fh:
+            rows.extend(json.loads(line) for line in fh)
+    want = spark.read.parquet(f"{data_dir}/student_records.parquet").collect()
+    key = lambda r: tuple((v is None, str(v)) for v in r)
+    got = sorted((r["stuid"], r["stuname"], r["stuaddr"], r["stusex"]) for r in rows)
+    assert sorted(got, key=key) == sorted([tuple(r) for r in want], key=key)
