@@ -140,3 +140,16 @@ def test_foreach_writer_receives_every_row(spark, data_dir, scratch):
     key = lambda r: tuple((v is None, str(v)) for v in r)
     got = sorted((r["stuid"], r["stuname"], r["stuaddr"], r["stusex"]) for r in rows)
     assert sorted(got, key=key) == sorted([tuple(r) for r in want], key=key)
+
+
+def test_custom_source_reads_back_what_the_writer_wrote(spark, data_dir, scratch):
+    from riverbed.sinks.foreach import JsonLinesWriter, write_stream_with
+    from riverbed.sources.custom import register_sources
+    from riverbed.streaming.sources import stream_table
+
+    table = f"{data_dir}/student_records.parquet"
+    write_stream_with(stream_table(spark, table), JsonLinesWriter(f"{scratch}/out"), f"{scratch}/checkpoint")
+    register_sources(spark)
+    schema = "stuid int, stuname string, stuaddr string, stusex string"
+    back = spark.read.format("riverbed_jsonl").schema(schema).load(f"{scratch}/out")
+    assert oracle.spark_rows(back) == oracle.spark_rows(spark.read.parquet(table))
