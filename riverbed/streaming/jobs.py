@@ -40,13 +40,16 @@ def _once_per_batch(process):
     """Wrap a ``foreachBatch`` function so its several actions read the micro-batch once.
 
     The batch is persisted (memory and disk) only while the function runs; a lost block is
-    recomputed from the micro-batch's own lineage.
+    recomputed from the micro-batch's own lineage. An empty micro-batch (Spark runs one to
+    advance a watermark) changes no state and writes nothing: the next batch starts from
+    the newest state version below it.
     """
 
     def run(batch: DataFrame, batch_id: int) -> None:
         batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            process(batch, batch_id)
+            if not batch.isEmpty():
+                process(batch, batch_id)
         finally:
             batch.unpersist()
 
