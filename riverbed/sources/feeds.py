@@ -75,6 +75,12 @@ def parse_ticks(feed: DataFrame) -> DataFrame:
     )
 
 
+def typed_ticks(messages: DataFrame) -> DataFrame:
+    """Valid ticks of messages that are already once each (for streams de-duplicated upstream)."""
+    value = F.col("value")
+    return messages.filter(tick_is_valid(value)).select(*_tick_columns(value))
+
+
 def parse_ticks_strict(feed: DataFrame) -> DataFrame:
     """Like :func:`parse_ticks`, but one malformed message fails the job, naming its msg_id."""
     bad = feed.filter(~tick_is_valid(F.col("value"))).select("msg_id").limit(1).collect()

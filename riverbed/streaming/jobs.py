@@ -17,7 +17,7 @@ from riverbed.operators.best import best_row
 from riverbed.operators.ordered import BLOCK, add_blocks, running_aggregates
 from riverbed.operators.windows import is_late, window_start_ms, with_max_earlier
 from riverbed.plans.words import running_word_counts, word_occurrences
-from riverbed.sources.feeds import ARRIVAL_ORDER, car_is_valid, parse_cars, parse_ticks
+from riverbed.sources.feeds import ARRIVAL_ORDER, car_is_valid, parse_cars, parse_ticks, typed_ticks
 from riverbed.streaming.sources import stream_table
 from riverbed.streaming.state import BatchOutput, VersionedTable, read_if_exists
 
@@ -354,3 +354,39 @@ def latest_prices_stream(
 
     stream = stream_table(spark, source, max_files_per_trigger=max_files)
     _run(stream.writeStream.foreachBatch(upsert).option("checkpointLocation", f"{checkpoint}/query"))
+
+
+# ---------------------------------------------------------------- native watermark windows
+
+
+def windowed_max_native(
+    spark: SparkSession,
+    source: str,
+    loc: Locations,
+    size: str = "5 seconds",
+    delay: str = "2 seconds",
+    max_files: int | None = None,
+) -> DataFrame:
+    """Largest price per product and event-time window with Spark's own watermark.
+
+    ``withWatermark`` plus a windowed aggregate in append mode: each window is written
+    once, after the watermark passes its end, and Spark keeps window state and the read
+    position in the checkpoint. Spark moves the watermark between micro-batches, so a
+    late tick is dropped only when it arrives in a later micro-batch than the ticks that
+    made it late; the per-tick rule of the batch jobs is exact for any batching. Copies of
+    a message cannot change a maximum, so no de-duplication state is kept.
+    """
+    messages = stream_table(spark, source, max_files_per_trigger=max_files)
+    ticks = typed_ticks(messages).withWatermark("event_ts", delay)
+    windows = ticks.groupBy(F.window("event_ts", size).alias("w"), "product").agg(F.max("price").alias("price"))
+    out = windows.select(
+        "product", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "price"
+    )
+    writer = (
+        out.writeStream.format("parquet")
+        .outputMode("append")
+        .option("checkpointLocation", f"{loc.checkpoint}/query")
+        .option("path", loc.output)
+    )
+    _run(writer)
+    return spark.read.parquet(loc.output)

@@ -153,3 +153,38 @@ def test_custom_source_reads_back_what_the_writer_wrote(spark, data_dir, scratch
     schema = "stuid int, stuname string, stuaddr string, stusex string"
     back = spark.read.format("riverbed_jsonl").schema(schema).load(f"{scratch}/out")
     assert oracle.spark_rows(back) == oracle.spark_rows(spark.read.parquet(table))
+
+
+def _tick_files(folder, batches):
+    import datetime as dt
+
+    import pandas as pd
+
+    os.makedirs(folder, exist_ok=True)
+    msg = 0
+    for i, values in enumerate(batches):
+        rows = []
+        for v in values:
+            start = dt.datetime(2026, 3, 2, 8, 0, 0, tzinfo=dt.timezone.utc)
+            rows.append({"msg_id": msg, "recv_ts": start + dt.timedelta(seconds=msg), "value": v})
+            msg += 1
+        path = os.path.join(folder, f"part-{i:05d}.parquet")
+        pd.DataFrame(rows).to_parquet(path, index=False, coerce_timestamps="us")
+        os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
+
+
+def test_native_watermark_drops_a_tick_arriving_after_the_watermark(spark, scratch):
+    # Made-up sale ticks, one file per micro-batch; the 8 s late tick comes two batches later.
+    batches = [
+        ["1527911168000,boos2,pc2,1600.0", "1527911168500,boos1,pc2,1700.0", "1527911168900,boos3,pc2,1700.0",
+         "1527911169000,boos1,pc1,100.0", "1527911175000,boos2,pc1,300.0"],
+        ["1527911176000,boos1,pc2,50.0"],
+        ["1527911167000,boos4,pc2,9000.0"],
+        ["1527911300000,boos9,zz,1.0"],
+    ]
+    src = f"{scratch}/in"
+    _tick_files(src, batches)
+    got = jobs.windowed_max_native(spark, src, _locations(scratch), max_files=1).collect()
+    found = {(r.product, int(r.window_start.replace(tzinfo=__import__("datetime").timezone.utc).timestamp())): r.price for r in got}
+    assert found == {("pc2", 1527911165): 1700.0, ("pc1", 1527911165): 100.0, ("pc1", 1527911175): 300.0,
+                     ("pc2", 1527911175): 50.0}
