@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the car, word, node and feed jobs."""
+"""Expected-result SQL (DuckDB dialect) for the car, word, node and feed jobs."""
 
 # Valid car records, one per message.
 CARS_CTE = """

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what each school job returns.
+"""Expected-result SQL (DuckDB dialect) stating what each school job returns.
 
 The tests run these over the same tables and compare the rows with the Spark jobs.
 """

@@ -336,10 +336,3 @@ def tick_rebalance_tagged(spark: SparkSession, data_dir: str, n: int = 8) -> Dat
     """Ticks spread round-robin over ``n`` partitions, tagged with the partition index."""
     return rebalance(tick_parse(spark, data_dir).select("msg_id", "product", "price"), n)
 
-
-__all__ = [name for name in dir() if name.startswith("tick_")] + [
-    "latest_price_per_product",
-    "seller_sessions",
-    "hash_partition_by_product",
-    "with_max_earlier",
-]

@@ -1,8 +1,8 @@
-"""Reference SQL (DuckDB dialect) stating what each tick job returns.
+"""Expected-result SQL (DuckDB dialect) stating what each tick job returns.
 
 Arrival order is ``(recv_ts, msg_id)``; a watermark is the running maximum of earlier
 event times minus the delay, written here as a plain window function over the whole
-table (fine for a single-node reference, not how the Spark jobs compute it).
+table (fine for a single-node check, not how the Spark jobs compute it).
 """
 
 # Valid ticks, one per message.

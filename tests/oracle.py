@@ -1,4 +1,4 @@
-"""Compare a Spark job's rows with reference SQL run by DuckDB over the same tables."""
+"""Compare a Spark job's rows with expected-result SQL run by DuckDB over the same tables."""
 
 from __future__ import annotations
 

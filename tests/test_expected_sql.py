@@ -1,4 +1,4 @@
-"""Each job against its reference SQL, run by DuckDB over the same sf0.01 tables."""
+"""Each job against its expected-result SQL, run by DuckDB over the same sf0.01 tables."""
 
 import oracle
 import pytest
@@ -52,7 +52,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_job_matches_reference_sql(spark, data_dir, duck_con, job, sql):
+def test_job_matches_expected_sql(spark, data_dir, duck_con, job, sql):
     got = oracle.spark_rows(job(spark, data_dir))
     want = oracle.duck_rows(duck_con, sql)
     assert got == want, oracle.diff(got, want)
