@@ -243,12 +243,19 @@ def dearest_tick_stream(
     close_at_end: bool = True,
     delay: str = DEFAULT_DEDUP_DELAY,
     max_files: int | None = None,
+    timing: str = "late_drop",
 ) -> DataFrame:
-    """Dearest on-time tick per product and 3 s window, each window appended once when it closes.
+    """Dearest tick per product and 3 s window, each window appended once when it closes.
 
-    State: the largest event time so far and the open windows' best ticks. A window closes
-    when the watermark reaches its last millisecond; ``close_at_end`` closes the remaining
-    windows after the available input is consumed (the input has ended).
+    ``timing="late_drop"``: windows of the event time; a tick is dropped when the window's
+    last millisecond is at or behind its watermark (largest earlier event time minus 2 s),
+    and a window closes when the watermark reaches its last millisecond.
+    ``timing="clamp"``: each tick is timed by the largest event time so far (never below
+    0), so none is late; a window closes once that largest time reaches its end.
+
+    State: the largest event time so far and the open windows' best ticks.
+    ``close_at_end`` closes the remaining windows after the available input is consumed
+    (the input has ended).
     """
     maxima = VersionedTable(spark, f"{loc.state}/max_event")
     open_windows = VersionedTable(spark, f"{loc.state}/open")
@@ -272,13 +279,17 @@ def dearest_tick_stream(
         prior_max_df = maxima.before(batch_id)
         prior_row = prior_max_df.first() if prior_max_df is not None else None
         prior_max = prior_row["max_ms"] if prior_row is not None else None
-        marked = with_max_earlier(ticks, "_me", bounds_from=ticks)
+        marked = with_max_earlier(ticks, "_me", inclusive=timing == "clamp", bounds_from=ticks)
         if prior_max is not None:
             marked = marked.withColumn("_me", F.greatest("_me", F.lit(prior_max).cast("bigint")))
-        marked = marked.withColumn("_ws", window_start_ms("event_ms", WINDOW_MS))
-        on_time = marked.filter(
-            ~is_late(F.col("_ws") + F.lit(WINDOW_MS), F.col("_me") - F.lit(WATERMARK_DELAY_MS))
-        ).select(*_OPEN_COLUMNS)
+        if timing == "clamp":
+            clamped = F.greatest(F.col("_me"), F.lit(0).cast("bigint"))
+            on_time = marked.withColumn("_ws", window_start_ms(clamped, WINDOW_MS)).select(*_OPEN_COLUMNS)
+        else:
+            marked = marked.withColumn("_ws", window_start_ms("event_ms", WINDOW_MS))
+            on_time = marked.filter(
+                ~is_late(F.col("_ws") + F.lit(WINDOW_MS), F.col("_me") - F.lit(WATERMARK_DELAY_MS))
+            ).select(*_OPEN_COLUMNS)
         candidates = on_time
         prior_open = open_windows.before(batch_id)
         if prior_open is not None:
@@ -289,6 +300,8 @@ def dearest_tick_stream(
         new_max = max(known) if known else None
         if new_max is None:
             closed_cond = F.lit(False)
+        elif timing == "clamp":
+            closed_cond = F.col("_ws") + F.lit(WINDOW_MS) <= F.lit(max(new_max, 0))
         else:
             closed_cond = F.col("_ws") + F.lit(WINDOW_MS - 1) <= F.lit(new_max - WATERMARK_DELAY_MS)
         out.write(finish(best.filter(closed_cond)), batch_id)

@@ -188,3 +188,15 @@ def test_native_watermark_drops_a_tick_arriving_after_the_watermark(spark, scrat
     found = {(r.product, int(r.window_start.replace(tzinfo=__import__("datetime").timezone.utc).timestamp())): r.price for r in got}
     assert found == {("pc2", 1527911165): 1700.0, ("pc1", 1527911165): 100.0, ("pc1", 1527911175): 300.0,
                      ("pc2", 1527911175): 50.0}
+
+
+def test_clamped_windows_across_restart(spark, data_dir, duck_con, scratch):
+    chunks = _split(f"{data_dir}/tick_feed.parquet", ["recv_ts", "msg_id"], 4)
+    src, loc = f"{scratch}/in", _locations(scratch)
+    _land(chunks, src, 0, 2)
+    jobs.dearest_tick_stream(spark, src, loc, close_at_end=False, max_files=1, timing="clamp")
+    _land(chunks, src, 2, len(chunks))
+    got = jobs.dearest_tick_stream(spark, src, loc, close_at_end=True, max_files=1, timing="clamp")
+    want = oracle.duck_rows(duck_con, ticks_sql.TICK_WINDOW_MAX_BY_CLAMP_SQL)
+    rows = oracle.spark_rows(got)
+    assert rows == want, oracle.diff(rows, want)
