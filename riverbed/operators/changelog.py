@@ -25,10 +25,19 @@ def rising_max_changelog(
     id_col: str,
     blocks: int | None = None,
     bounds_from: DataFrame | None = None,
+    seed: DataFrame | None = None,
 ) -> DataFrame:
-    """Rows ``id_col, change, is_add, key, value``: change 1 withdraws, change 2 adds."""
+    """Rows ``id_col, change, is_add, key, value``: change 1 withdraws, change 2 adds.
+
+    ``seed`` (columns ``key`` and ``value``) holds maxima from earlier input, for a stream
+    that carries them from one micro-batch to the next.
+    """
     blocked = add_blocks(rows, order[0], blocks=blocks, bounds_from=bounds_from)
     scanned = running_aggregate(blocked, value, order, "max", "_prev", keys=[key], inclusive=False).drop(BLOCK)
+    if seed is not None:
+        scanned = scanned.join(seed.select(key, F.col(value).alias("_seed")), key, "left").withColumn(
+            "_prev", F.greatest("_prev", "_seed")
+        ).drop("_seed")
     entry = "struct<change:int,is_add:boolean,v:double>"
     add = F.struct(F.lit(2).alias("change"), F.lit(True).alias("is_add"), F.col(value).alias("v"))
     withdraw = F.struct(F.lit(1).alias("change"), F.lit(False).alias("is_add"), F.col("_prev").alias("v"))

@@ -66,3 +66,9 @@ def tick_window_max_by_resumable(spark: SparkSession, data_dir: str) -> DataFram
     """Dearest tick per product and window, each closed window appended once."""
     loc = _locations(spark, "dearest_tick")
     return jobs.dearest_tick_stream(spark, tables.table_path(data_dir, "tick_feed"), loc, max_files=1)
+
+
+def tick_changelog_max(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running top price per product, the feed read as a stream, as withdrawals and additions."""
+    loc = _locations(spark, "tick_changelog")
+    return jobs.rising_max_changelog_stream(spark, tables.table_path(data_dir, "tick_feed"), loc)

@@ -403,3 +403,37 @@ def windowed_max_native(
     )
     _run(writer)
     return spark.read.parquet(loc.output)
+
+
+# ---------------------------------------------------------------- changelog
+
+
+def rising_max_changelog_stream(
+    spark: SparkSession,
+    source: str,
+    loc: Locations,
+    delay: str = DEFAULT_DEDUP_DELAY,
+    max_files: int | None = None,
+) -> DataFrame:
+    """Running top price per product as a stream of withdrawals and additions.
+
+    State: each product's largest price so far. Each micro-batch's changes are written
+    once under its batch id.
+    """
+    from riverbed.operators.changelog import rising_max_changelog
+
+    maxima = VersionedTable(spark, f"{loc.state}/max_price")
+    out = BatchOutput(spark, loc.output)
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        ticks = typed_ticks(batch)
+        prior = maxima.before(batch_id)
+        changes = rising_max_changelog(ticks, "product", "price", ARRIVAL_ORDER, "msg_id", bounds_from=ticks, seed=prior)
+        out.write(changes, batch_id)
+        batch_max = ticks.groupBy("product").agg(F.max("price").alias("price"))
+        merged = batch_max if prior is None else batch_max.unionByName(prior).groupBy("product").agg(F.max("price").alias("price"))
+        maxima.write(merged, batch_id)
+
+    stream = _messages_once(stream_table(spark, source, max_files_per_trigger=max_files), delay)
+    _run(stream.writeStream.foreachBatch(_once_per_batch(process)).option("checkpointLocation", f"{loc.checkpoint}/query"))
+    return out.read()

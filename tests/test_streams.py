@@ -200,3 +200,12 @@ def test_clamped_windows_across_restart(spark, data_dir, duck_con, scratch):
     want = oracle.duck_rows(duck_con, ticks_sql.TICK_WINDOW_MAX_BY_CLAMP_SQL)
     rows = oracle.spark_rows(got)
     assert rows == want, oracle.diff(rows, want)
+
+
+def test_changelog_stream_across_restart(spark, data_dir, duck_con, scratch):
+    chunks = _split(f"{data_dir}/tick_feed.parquet", ["recv_ts", "msg_id"], 4)
+    src, loc = f"{scratch}/in", _locations(scratch)
+    got = _run_twice(lambda: jobs.rising_max_changelog_stream(spark, src, loc, max_files=1), chunks, src, 2)
+    want = oracle.duck_rows(duck_con, ticks_sql.TICK_CHANGELOG_MAX_SQL)
+    rows = oracle.spark_rows(got)
+    assert rows == want, oracle.diff(rows, want)
