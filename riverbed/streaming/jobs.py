@@ -371,6 +371,13 @@ def latest_prices_stream(
 
 # ---------------------------------------------------------------- native watermark windows
 
+# Streaming SQL over a watermarked view: one row per product and window, written once.
+STREAM_WINDOW_MAX_SQL = """
+SELECT product, window.start AS window_start, window.end AS window_end, max(price) AS price
+FROM {view}
+GROUP BY window(event_ts, '{size}'), product
+"""
+
 
 def windowed_max_native(
     spark: SparkSession,
@@ -382,7 +389,8 @@ def windowed_max_native(
 ) -> DataFrame:
     """Largest price per product and event-time window with Spark's own watermark.
 
-    ``withWatermark`` plus a windowed aggregate in append mode: each window is written
+    The stream is registered as a view and queried in SQL; ``withWatermark`` plus the
+    windowed aggregate in append mode: each window is written
     once, after the watermark passes its end, and Spark keeps window state and the read
     position in the checkpoint. Spark moves the watermark between micro-batches, so a
     late tick is dropped only when it arrives in a later micro-batch than the ticks that
@@ -390,11 +398,8 @@ def windowed_max_native(
     a message cannot change a maximum, so no de-duplication state is kept.
     """
     messages = stream_table(spark, source, max_files_per_trigger=max_files)
-    ticks = typed_ticks(messages).withWatermark("event_ts", delay)
-    windows = ticks.groupBy(F.window("event_ts", size).alias("w"), "product").agg(F.max("price").alias("price"))
-    out = windows.select(
-        "product", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "price"
-    )
+    typed_ticks(messages).withWatermark("event_ts", delay).createOrReplaceTempView("ticks_stream")
+    out = spark.sql(STREAM_WINDOW_MAX_SQL.format(view="ticks_stream", size=size))
     writer = (
         out.writeStream.format("parquet")
         .outputMode("append")
