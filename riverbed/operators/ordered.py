@@ -107,6 +107,7 @@ def running_aggregates(
         rows = rows.withColumn(f"_l{i}", _AGG[how](f"_v{i}").over(in_block))
 
     per_block = staged.groupBy(*part).agg(*[_AGG[how](f"_v{i}").alias(f"_b{i}") for i, (_, how, _) in enumerate(specs)])
+    # Without keys this window sees one row per block (a bounded table), so one task is fine.
     earlier = (Window.partitionBy(*keys) if keys else Window.partitionBy()).orderBy(BLOCK)
     earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
     prior = per_block.select(
