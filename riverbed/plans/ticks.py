@@ -8,8 +8,8 @@ from the raw feed's arrival times (one cheap column scan).
 Lateness follows one rule everywhere: a tick is late for a window when the window's last
 millisecond is at or behind the tick's watermark (largest earlier event time minus the
 delay). A real Structured Streaming query advances its watermark once per micro-batch, so
-these batch jobs are the exact form and the oracle for the streaming jobs in
-:mod:`riverbed.streaming`.
+these batch jobs are the exact form, and the streaming jobs in :mod:`riverbed.streaming`
+that carry the largest event time in their own state give the same rows.
 """
 
 from __future__ import annotations
@@ -33,10 +33,7 @@ from riverbed.sinks.kv import latest_entries, open_store
 from riverbed.sources.feeds import ARRIVAL_ORDER, parse_ticks, parse_ticks_strict, tick_is_valid
 
 WINDOW_MS = 3000
-SQL_WINDOW_MS = 5000
 WATERMARK_DELAY_MS = 2000
-BEST_TICK_COLUMNS = ["window_start", "window_end", "product", "msg_id", "event_ms", "seller", "price"]
-FIRST_TICK_COLUMNS = ["window_start", "window_end", "product", "event_ms", "seller", "price"]
 
 
 def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,7 +52,7 @@ def _ms_window(start_ms, size_ms: int) -> list:
     ]
 
 
-def _on_time(ticks: DataFrame, bounds: DataFrame, size_ms: int, delay_ms: int) -> DataFrame:
+def _on_time(ticks: DataFrame, bounds: DataFrame | None, size_ms: int, delay_ms: int) -> DataFrame:
     """Ticks not late for their tumbling window, with ``_ws`` (window start in ms)."""
     marked = with_watermark_ms(ticks, delay_ms, bounds_from=bounds)
     start = window_start_ms("event_ms", size_ms)
@@ -188,7 +185,7 @@ def tick_window_max_by_clamp(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def identity_window_function(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-    """The window function of the example job: hands back the window's ticks unchanged."""
+    """The default window function: hands back the window's ticks unchanged."""
     return rows
 
 
