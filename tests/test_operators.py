@@ -239,3 +239,21 @@ def test_csv_reader_keeps_quotes(spark, tmp_path):
     path.write_text('1,a,c1\n7,"q",c3\n', encoding="utf-8")
     rows = read_csv(spark, str(path), "id int, name string, classname string").orderBy("id").collect()
     assert [tuple(r) for r in rows] == [(1, "a", "c1"), (7, '"q"', "c3")]
+
+
+def test_map_with_setup_sees_its_task(spark):
+    from riverbed.operators.user_functions import map_with_setup
+
+    def _task_partition():
+        from pyspark import TaskContext
+
+        return TaskContext.get().partitionId()
+
+    def _tag_with_partition(partition, batch):
+        return batch.assign(task_partition=partition)
+
+    df = spark.range(0, 200, numPartitions=4).withColumn("pid", F.spark_partition_id())
+    tagged = map_with_setup(df, _task_partition, _tag_with_partition, "id long, pid int, task_partition int")
+    rows = tagged.collect()
+    assert len(rows) == 200
+    assert all(r.pid == r.task_partition for r in rows)
