@@ -257,3 +257,13 @@ def test_map_with_setup_sees_its_task(spark):
     rows = tagged.collect()
     assert len(rows) == 200
     assert all(r.pid == r.task_partition for r in rows)
+
+
+def test_strict_parsers_pass_clean_input(spark):
+    from riverbed.sources.feeds import parse_ticks_strict
+
+    clean = _feed(spark, SALES[:7])
+    assert sorted(map(tuple, parse_ticks_strict(clean).collect())) == sorted(map(tuple, parse_ticks(clean).collect()))
+    lines = _lines(spark, ["1,a,c1", "2,b,c2,extra"])
+    strict = parse_lines_strict(lines, school.ROSTER_SCHEMA, "roster", "line_no", keep=["line_no"]).collect()
+    assert [tuple(r) for r in sorted(strict)] == [(0, 1, "a", "c1"), (1, 2, "b", "c2")]
