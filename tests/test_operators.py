@@ -267,3 +267,13 @@ def test_strict_parsers_pass_clean_input(spark):
     lines = _lines(spark, ["1,a,c1", "2,b,c2,extra"])
     strict = parse_lines_strict(lines, school.ROSTER_SCHEMA, "roster", "line_no", keep=["line_no"]).collect()
     assert [tuple(r) for r in sorted(strict)] == [(0, 1, "a", "c1"), (1, 2, "b", "c2")]
+
+
+def test_views_rename_columns_and_answer_sql(spark, data_dir):
+    from riverbed import tables
+
+    tables.register_tables(spark, data_dir, ["exam_scores"])
+    tables.register_view(spark.createDataFrame([(1, "x")], "a int, b string"), "pairs", ["id", "label"])
+    n = spark.sql("SELECT count(*) AS n FROM exam_scores").first().n
+    assert n == spark.read.parquet(f"{data_dir}/exam_scores.parquet").count()
+    assert spark.sql("SELECT label FROM pairs WHERE id = 1").first().label == "x"
