@@ -277,3 +277,15 @@ def test_views_rename_columns_and_answer_sql(spark, data_dir):
     n = spark.sql("SELECT count(*) AS n FROM exam_scores").first().n
     assert n == spark.read.parquet(f"{data_dir}/exam_scores.parquet").count()
     assert spark.sql("SELECT label FROM pairs WHERE id = 1").first().label == "x"
+
+
+def test_sheet_export_is_one_file_in_sheet_order(spark, data_dir, tmp_path):
+    sheets = school._sheets(spark, data_dir).repartition(4)
+    out = str(tmp_path / "sheets")
+    school.write_sheets_text(spark, sheets, out)
+    school.write_sheets_text(spark, sheets, out)
+    files = [f for f in os.listdir(out) if f.startswith("part-")]
+    assert len(files) == 1
+    with open(os.path.join(out, files[0]), encoding="utf-8") as fh:
+        ids = [int(line[1:].split(",", 1)[0]) for line in fh.read().splitlines()]
+    assert ids == sorted(ids) and len(ids) == sheets.count()
