@@ -8,6 +8,7 @@ returns what its sink holds afterwards. The resumable entry points in
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from riverbed import tables
 from riverbed.session import fresh_dir, ship_code
@@ -72,3 +73,20 @@ def tick_changelog_max(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running top price per product, the feed read as a stream, as withdrawals and additions."""
     loc = _locations(spark, "tick_changelog")
     return jobs.rising_max_changelog_stream(spark, tables.table_path(data_dir, "tick_feed"), loc)
+
+
+def tick_sql_window_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streaming SQL: largest on-time price per product per 5 s window, with its bounds."""
+    loc = _locations(spark, "tick_sql_window_bounds")
+    return jobs.sql_window_max_stream(spark, tables.table_path(data_dir, "tick_feed"), loc, 5)
+
+
+def tick_sql_tumble_max(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streaming SQL: largest on-time price per product per 5 s window, as added rows of prices."""
+    return tick_sql_window_bounds(spark, data_dir).select(F.lit(True).alias("is_add"), "price")
+
+
+def tick_sql_hop_max(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streaming SQL: largest on-time price per product over 10 s windows every 5 s."""
+    loc = _locations(spark, "tick_sql_hop_max")
+    return jobs.sql_window_max_stream(spark, tables.table_path(data_dir, "tick_feed"), loc, 10, 5)

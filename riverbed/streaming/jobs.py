@@ -442,3 +442,74 @@ def rising_max_changelog_stream(
     stream = _messages_once(stream_table(spark, source, max_files_per_trigger=max_files), delay)
     _run(stream.writeStream.foreachBatch(_once_per_batch(process)).option("checkpointLocation", f"{loc.checkpoint}/query"))
     return out.read()
+
+
+# ---------------------------------------------------------------- SQL windows, exact lateness
+
+
+def sql_window_max_stream(
+    spark: SparkSession,
+    source: str,
+    loc: Locations,
+    size_s: int = 5,
+    slide_s: int | None = None,
+    close_at_end: bool = True,
+    delay: str = DEFAULT_DEDUP_DELAY,
+    max_files: int | None = None,
+) -> DataFrame:
+    """Largest on-time price per product and window, each micro-batch queried in SQL.
+
+    Every micro-batch of ticks gets its per-tick watermark (largest earlier event time,
+    carried across batches, minus 2 s), is registered as a view and is aggregated by the
+    same SQL as the batch jobs (tumbling, or hopping when ``slide_s`` is given). Partial
+    maxima of open windows are state; a window is appended once when the watermark passes
+    its last millisecond.
+    """
+    from riverbed.plans.ticks import ON_TIME_HOP_SQL, ON_TIME_TUMBLE_SQL
+
+    maxima = VersionedTable(spark, f"{loc.state}/max_event")
+    partials = VersionedTable(spark, f"{loc.state}/open")
+    out = BatchOutput(spark, loc.output)
+    columns = ["product", "window_start", "window_end", "price"]
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        ticks = typed_ticks(batch)
+        prior_row = (maxima.before(batch_id) or session.createDataFrame([], "max_ms long")).first()
+        prior_max = prior_row["max_ms"] if prior_row is not None else None
+        marked = with_max_earlier(ticks, "_me", bounds_from=ticks)
+        if prior_max is not None:
+            marked = marked.withColumn("_me", F.greatest("_me", F.lit(prior_max).cast("bigint")))
+        marked.withColumn("watermark_ms", F.col("_me") - F.lit(WATERMARK_DELAY_MS)).createOrReplaceTempView(
+            "ticks_batch"
+        )
+        if slide_s:
+            sql = ON_TIME_HOP_SQL.format(size=f"{size_s} seconds", slide=f"{slide_s} seconds", view="ticks_batch")
+        else:
+            sql = ON_TIME_TUMBLE_SQL.format(size=f"{size_s} seconds", view="ticks_batch")
+        found = session.sql(sql).select(*columns)
+        prior_open = partials.before(batch_id)
+        if prior_open is not None:
+            found = found.unionByName(prior_open.select(*columns))
+        merged = found.groupBy("product", "window_start", "window_end").agg(F.max("price").alias("price")).checkpoint()
+        batch_max = ticks.agg(F.max("event_ms").alias("m")).first()["m"]
+        known = [v for v in (prior_max, batch_max) if v is not None]
+        new_max = max(known) if known else None
+        if new_max is None:
+            closed = F.lit(False)
+        else:
+            closed = F.unix_millis("window_end") - F.lit(1) <= F.lit(new_max - WATERMARK_DELAY_MS)
+        out.write(merged.filter(closed), batch_id)
+        partials.write(merged.filter(~closed), batch_id)
+        maxima.write(session.createDataFrame([(new_max,)], "max_ms long"), batch_id)
+
+    stream = _messages_once(stream_table(spark, source, max_files_per_trigger=max_files), delay)
+    _run(stream.writeStream.foreachBatch(_once_per_batch(process)).option("checkpointLocation", f"{loc.checkpoint}/query"))
+    if close_at_end:
+        last = partials.latest_version()
+        remaining = partials.read(last) if last is not None else None
+        if remaining is not None:
+            remaining = remaining.checkpoint()
+            out.write(remaining, f"end-{last}")
+            partials.write(remaining.limit(0), last)
+    return out.read()

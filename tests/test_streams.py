@@ -209,3 +209,17 @@ def test_changelog_stream_across_restart(spark, data_dir, duck_con, scratch):
     want = oracle.duck_rows(duck_con, ticks_sql.TICK_CHANGELOG_MAX_SQL)
     rows = oracle.spark_rows(got)
     assert rows == want, oracle.diff(rows, want)
+
+
+@pytest.mark.parametrize("slide,sql_name", [(None, "TICK_SQL_WINDOW_BOUNDS_SQL"), (5, "TICK_SQL_HOP_MAX_SQL")])
+def test_sql_windows_across_restart(spark, data_dir, duck_con, scratch, slide, sql_name):
+    chunks = _split(f"{data_dir}/tick_feed.parquet", ["recv_ts", "msg_id"], 4)
+    src, loc = f"{scratch}/in", _locations(scratch)
+    size = 10 if slide else 5
+    _land(chunks, src, 0, 2)
+    jobs.sql_window_max_stream(spark, src, loc, size, slide, close_at_end=False, max_files=1)
+    _land(chunks, src, 2, len(chunks))
+    got = jobs.sql_window_max_stream(spark, src, loc, size, slide, close_at_end=True, max_files=1)
+    want = oracle.duck_rows(duck_con, getattr(ticks_sql, sql_name))
+    rows = oracle.spark_rows(got)
+    assert rows == want, oracle.diff(rows, want)
