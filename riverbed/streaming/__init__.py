@@ -2,9 +2,9 @@
 
 Two mechanisms are used:
 
-* Spark's own stateful operators (streaming aggregation, de-duplication within a
-  watermark) with the file sink or ``foreachBatch``; Spark keeps their state and the read
-  position in the checkpoint.
+* Spark's own stateful operators (streaming aggregation, watermarked windows) with the
+  file sink or ``foreachBatch``; Spark keeps their state and the read position in the
+  checkpoint.
 * ``foreachBatch`` jobs whose per-key state is a *versioned table* on shared storage
   (:class:`riverbed.streaming.state.VersionedTable`): micro-batch ``k`` reads version
   ``k - 1``, writes its output under ``batch=k`` and then version ``k``. A batch that is

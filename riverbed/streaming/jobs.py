@@ -19,9 +19,8 @@ from riverbed.operators.windows import is_late, window_start_ms, with_max_earlie
 from riverbed.plans.words import running_word_counts, word_occurrences
 from riverbed.sources.feeds import ARRIVAL_ORDER, car_is_valid, parse_cars, parse_ticks, typed_ticks
 from riverbed.streaming.sources import stream_table
-from riverbed.streaming.state import BatchOutput, VersionedTable, read_if_exists
+from riverbed.streaming.state import BatchOutput, MessageLedger, VersionedTable, read_if_exists
 
-DEFAULT_DEDUP_DELAY = "10 minutes"
 
 
 @dataclass(frozen=True)
@@ -62,28 +61,26 @@ def _run(stream_writer, trigger_once: bool = True):
     return query
 
 
-def _messages_once(stream: DataFrame, delay: str) -> DataFrame:
-    """Drop copies of a message landed more than once (copies share msg_id and recv_ts)."""
-    return stream.withWatermark("recv_ts", delay).dropDuplicatesWithinWatermark(["msg_id"])
-
-
 # ---------------------------------------------------------------- raw feed read
 
 
 def read_feed_once(
-    spark: SparkSession, source: str, loc: Locations, delay: str = DEFAULT_DEDUP_DELAY, max_files: int | None = None
+    spark: SparkSession, source: str, loc: Locations, max_files: int | None = None
 ) -> DataFrame:
-    """Stream the feed's messages once each into Parquet files; the checkpoint keeps the position."""
+    """Stream the feed's messages once each into Parquet files; the checkpoint keeps the position.
+
+    Each micro-batch's new messages are written under its batch id, so a replayed batch
+    replaces its own files.
+    """
+    ledger = MessageLedger(spark, f"{loc.state}/messages")
+    out = BatchOutput(spark, loc.output)
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        out.write(ledger.fresh(batch, batch_id), batch_id)
+
     stream = stream_table(spark, source, max_files_per_trigger=max_files).select("msg_id", "recv_ts", "value")
-    writer = (
-        _messages_once(stream, delay)
-        .writeStream.format("parquet")
-        .option("checkpointLocation", f"{loc.checkpoint}/query")
-        .option("path", loc.output)
-        .outputMode("append")
-    )
-    _run(writer)
-    return spark.read.parquet(loc.output)
+    _run(stream.writeStream.foreachBatch(_once_per_batch(process)).option("checkpointLocation", f"{loc.checkpoint}/query"))
+    return out.read()
 
 
 # ---------------------------------------------------------------- merge on msg_id
@@ -175,7 +172,6 @@ def count_window_stream(
     loc: Locations,
     size: int = 6,
     slide: int = 3,
-    delay: str = DEFAULT_DEDUP_DELAY,
     max_files: int | None = None,
 ) -> DataFrame:
     """Per car, on every ``slide``-th record, the sum of its last ``size`` counts.
@@ -184,9 +180,10 @@ def count_window_stream(
     """
     recent = VersionedTable(spark, f"{loc.state}/recent")
     out = BatchOutput(spark, loc.output)
+    ledger = MessageLedger(spark, f"{loc.state}/messages")
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        cars = parse_cars(batch)
+        cars = parse_cars(ledger.fresh(batch.filter(car_is_valid(F.col("value"))), batch_id))
         prior = recent.before(batch_id)
         blocked = add_blocks(cars, "recv_ts", bounds_from=cars)
         scanned = running_aggregates(
@@ -223,7 +220,6 @@ def count_window_stream(
         recent.write(kept, batch_id)
 
     stream = stream_table(spark, source, max_files_per_trigger=max_files)
-    stream = _messages_once(stream.filter(car_is_valid(F.col("value"))), delay)
     _run(stream.writeStream.foreachBatch(_once_per_batch(process)).option("checkpointLocation", f"{loc.checkpoint}/query"))
     return out.read()
 
@@ -241,7 +237,6 @@ def dearest_tick_stream(
     source: str,
     loc: Locations,
     close_at_end: bool = True,
-    delay: str = DEFAULT_DEDUP_DELAY,
     max_files: int | None = None,
     timing: str = "late_drop",
 ) -> DataFrame:
@@ -260,6 +255,7 @@ def dearest_tick_stream(
     maxima = VersionedTable(spark, f"{loc.state}/max_event")
     open_windows = VersionedTable(spark, f"{loc.state}/open")
     out = BatchOutput(spark, loc.output)
+    ledger = MessageLedger(spark, f"{loc.state}/messages")
     order = [-F.col("price"), F.col("recv_ts"), F.col("msg_id")]
 
     def finish(best: DataFrame) -> DataFrame:
@@ -275,7 +271,7 @@ def dearest_tick_stream(
 
     def process(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        ticks = parse_ticks(batch)
+        ticks = typed_ticks(ledger.fresh(batch, batch_id))
         prior_max_df = maxima.before(batch_id)
         prior_row = prior_max_df.first() if prior_max_df is not None else None
         prior_max = prior_row["max_ms"] if prior_row is not None else None
@@ -308,7 +304,7 @@ def dearest_tick_stream(
         open_windows.write(best.filter(~closed_cond), batch_id)
         maxima.write(session.createDataFrame([(new_max,)], "max_ms long"), batch_id)
 
-    stream = _messages_once(stream_table(spark, source, max_files_per_trigger=max_files), delay)
+    stream = stream_table(spark, source, max_files_per_trigger=max_files)
     _run(stream.writeStream.foreachBatch(_once_per_batch(process)).option("checkpointLocation", f"{loc.checkpoint}/query"))
     if close_at_end:
         close_open_windows(spark, loc)
@@ -417,7 +413,6 @@ def rising_max_changelog_stream(
     spark: SparkSession,
     source: str,
     loc: Locations,
-    delay: str = DEFAULT_DEDUP_DELAY,
     max_files: int | None = None,
 ) -> DataFrame:
     """Running top price per product as a stream of withdrawals and additions.
@@ -429,9 +424,10 @@ def rising_max_changelog_stream(
 
     maxima = VersionedTable(spark, f"{loc.state}/max_price")
     out = BatchOutput(spark, loc.output)
+    ledger = MessageLedger(spark, f"{loc.state}/messages")
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        ticks = typed_ticks(batch)
+        ticks = typed_ticks(ledger.fresh(batch, batch_id))
         prior = maxima.before(batch_id)
         changes = rising_max_changelog(ticks, "product", "price", ARRIVAL_ORDER, "msg_id", bounds_from=ticks, seed=prior)
         out.write(changes, batch_id)
@@ -439,7 +435,7 @@ def rising_max_changelog_stream(
         merged = batch_max if prior is None else batch_max.unionByName(prior).groupBy("product").agg(F.max("price").alias("price"))
         maxima.write(merged, batch_id)
 
-    stream = _messages_once(stream_table(spark, source, max_files_per_trigger=max_files), delay)
+    stream = stream_table(spark, source, max_files_per_trigger=max_files)
     _run(stream.writeStream.foreachBatch(_once_per_batch(process)).option("checkpointLocation", f"{loc.checkpoint}/query"))
     return out.read()
 
@@ -454,7 +450,6 @@ def sql_window_max_stream(
     size_s: int = 5,
     slide_s: int | None = None,
     close_at_end: bool = True,
-    delay: str = DEFAULT_DEDUP_DELAY,
     max_files: int | None = None,
 ) -> DataFrame:
     """Largest on-time price per product and window, each micro-batch queried in SQL.
@@ -470,11 +465,12 @@ def sql_window_max_stream(
     maxima = VersionedTable(spark, f"{loc.state}/max_event")
     partials = VersionedTable(spark, f"{loc.state}/open")
     out = BatchOutput(spark, loc.output)
+    ledger = MessageLedger(spark, f"{loc.state}/messages")
     columns = ["product", "window_start", "window_end", "price"]
 
     def process(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        ticks = typed_ticks(batch)
+        ticks = typed_ticks(ledger.fresh(batch, batch_id))
         prior_row = (maxima.before(batch_id) or session.createDataFrame([], "max_ms long")).first()
         prior_max = prior_row["max_ms"] if prior_row is not None else None
         marked = with_max_earlier(ticks, "_me", bounds_from=ticks)
@@ -503,7 +499,7 @@ def sql_window_max_stream(
         partials.write(merged.filter(~closed), batch_id)
         maxima.write(session.createDataFrame([(new_max,)], "max_ms long"), batch_id)
 
-    stream = _messages_once(stream_table(spark, source, max_files_per_trigger=max_files), delay)
+    stream = stream_table(spark, source, max_files_per_trigger=max_files)
     _run(stream.writeStream.foreachBatch(_once_per_batch(process)).option("checkpointLocation", f"{loc.checkpoint}/query"))
     if close_at_end:
         last = partials.latest_version()

@@ -223,3 +223,14 @@ def test_sql_windows_across_restart(spark, data_dir, duck_con, scratch, slide, s
     want = oracle.duck_rows(duck_con, getattr(ticks_sql, sql_name))
     rows = oracle.spark_rows(got)
     assert rows == want, oracle.diff(rows, want)
+
+
+def test_count_windows_ignore_copies_in_later_batches(spark, data_dir, duck_con, scratch):
+    chunks = _split(f"{data_dir}/car_feed.parquet", ["recv_ts", "msg_id"], 3)
+    # The first file arrives again at the end, as a redelivery would.
+    chunks.append(chunks[0])
+    src, loc = f"{scratch}/in", _locations(scratch)
+    got = _run_twice(lambda: jobs.count_window_stream(spark, src, loc, 6, 3, max_files=1), chunks, src, 2)
+    want = oracle.duck_rows(duck_con, other_sql.CAR_COUNT_WINDOW_SLIDING_SQL)
+    rows = oracle.spark_rows(got)
+    assert rows == want, oracle.diff(rows, want)
