@@ -22,7 +22,6 @@ from riverbed.streaming.sources import stream_table
 from riverbed.streaming.state import BatchOutput, MessageLedger, VersionedTable, read_if_exists
 
 
-
 @dataclass(frozen=True)
 class Locations:
     """Where a job keeps its checkpoint, its state tables and its output."""
