@@ -90,10 +90,10 @@ class MessageLedger:
     def fresh(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """The batch's messages (msg_id, recv_ts, value) that no earlier batch took."""
         hour = F.date_format("recv_ts", "yyyy-MM-dd-HH")
-        messages = batch.select("msg_id", "recv_ts", "value").distinct().withColumn("recv_hour", hour).checkpoint()
+        messages = batch.select("msg_id", "recv_ts", "value").distinct().withColumn("recv_hour", hour)
         seen = read_if_exists(self.spark, self.root)
         if seen is not None:
-            hours = [r[0] for r in messages.select("recv_hour").distinct().collect()]
+            hours = [r[0] for r in batch.select(hour.alias("h")).distinct().collect()]
             earlier = seen.filter(F.col("recv_hour").isin(hours) & (F.col("batch") < batch_id))
             messages = messages.join(earlier.select("recv_hour", "msg_id"), ["recv_hour", "msg_id"], "left_anti")
         messages = messages.checkpoint()
