@@ -250,3 +250,16 @@ def test_ledger_replay_gives_the_same_messages(spark, scratch):
     later = ledger.fresh(batch.union(spark.createDataFrame([(3, start, "c")], batch.schema)), 1).collect()
     assert first == replay == [1, 2]
     assert [r.msg_id for r in later] == [3]
+
+
+def test_kafka_records_decode_values_as_text(spark):
+    import datetime as dt
+
+    from riverbed.streaming.sources import decode_kafka_records
+
+    # Made-up topic records with the Kafka source's columns; the value bytes are UTF-8.
+    when = dt.datetime(2026, 3, 2, 8, 0, tzinfo=dt.timezone.utc)
+    rows = [("ticks", 0, 7, when, bytearray("1527911168000,boos2,pc2,1600.0".encode())), ("ticks", 1, 3, when, None)]
+    records = spark.createDataFrame(rows, "topic string, partition int, offset long, timestamp timestamp, value binary")
+    got = decode_kafka_records(records).orderBy("partition").collect()
+    assert [r.value for r in got] == ["1527911168000,boos2,pc2,1600.0", None]
