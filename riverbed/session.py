@@ -93,30 +93,28 @@ def ship_code(spark: SparkSession) -> None:
 
     Operators that run user functions in Python workers (``mapInPandas``,
     ``applyInPandas``, stateful stream functions) call this. The package is zipped into
-    the shared scratch folder and added with ``addPyFile``, the same as ``--py-files``.
+    the shared scratch folder, on whatever file system that is, and added with
+    ``addPyFile``, the same as ``--py-files``.
     """
+    import io
     import os
     import zipfile
 
     sc = spark.sparkContext
-    app = sc.applicationId
-    if app in _SHIPPED:
+    if sc.applicationId in _SHIPPED:
         return
     package_dir = os.path.dirname(os.path.abspath(__file__))
-    parent = os.path.dirname(package_dir)
-    target = fresh_dir(spark, "code")
-    local_target = target[len("file:") :] if target.startswith("file:") else target
-    if "://" in local_target:
-        # Shared storage that is not a local mount: the package must be installed on workers.
-        _SHIPPED.add(app)
-        return
-    os.makedirs(local_target, exist_ok=True)
-    archive = os.path.join(local_target, "riverbed.zip")
+    archive = io.BytesIO()
     with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
         for root, _, files in os.walk(package_dir):
             for name in files:
-                if name.endswith(".py") or name.endswith(".sql"):
+                if name.endswith((".py", ".sql")):
                     full = os.path.join(root, name)
-                    zf.write(full, os.path.relpath(full, parent))
-    sc.addPyFile(archive)
-    _SHIPPED.add(app)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    target = f"{fresh_dir(spark, 'code')}/riverbed.zip"
+    path = sc._jvm.org.apache.hadoop.fs.Path(target)
+    stream = path.getFileSystem(sc._jsc.hadoopConfiguration()).create(path)
+    stream.write(bytearray(archive.getvalue()))
+    stream.close()
+    sc.addPyFile(target)
+    _SHIPPED.add(sc.applicationId)
