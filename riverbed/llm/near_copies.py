@@ -6,16 +6,18 @@ one, so every coordinate fills for any non-empty set. Two sets agree on a coordi
 probability equal to their Jaccard similarity, as concentrated as with independent hashes.
 
 Documents with equal shingle sets are merged first. Bands of coordinates then propose
-candidates: each bucket compares its members with a leader, never all with all. Buckets whose
-members still lie in different components compare the members outside the largest component
-with the others, a few per round, until no untested pair could join two components.
-Every link is confirmed on the full shingle sets.
+candidates: each bucket compares its members with the one that shares most buckets with others,
+usually the text that the copies were made from. Members that this leaves outside the largest
+component of their bucket are then compared, in blocks, with that component and with each other,
+so no pair that could join two components stays untested and none is written out only to be
+tested. Every link is confirmed on the full shingle sets.
 """
 
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riverbed.llm.batches import map_texts, materialise
@@ -25,7 +27,7 @@ from riverbed.tables import load
 
 BINS = 128
 BAND_ROWS = 4
-LEADERS_PER_ROUND = 16
+BLOCK_ROWS = 256
 _U64 = np.uint64
 
 
@@ -72,16 +74,20 @@ def sketch_documents(docs: DataFrame, id_col: str, text_col: str, shingle: int)
     return map_texts(chosen, "text", "id long, n_shingles long, print_a long, print_b long, bands array<long>", sketch)
 
 
-def confirm(pairs: DataFrame, docs: DataFrame, id_col: str, text_col: str, shingle: int, percent: int) -> DataFrame:
-    """The pairs (``a``, ``b``) whose full shingle sets have at least ``percent`` similarity."""
+def shingle_sets(docs: DataFrame, ids: DataFrame, id_col: str, text_col: str, shingle: int) -> DataFrame:
+    """The full sets (``id``, ``items``) of the documents whose ``id`` is in ``ids``."""
 
     def shingles(batch):
         sets = [shingle_set(w, shingle) for w in words_by_text(batch.column("text").to_pylist(), fold_case=True)]
         return {"id": batch.column("id"), "items": [s.view(np.int64) for s in sets]}
 
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    chosen = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    sets = materialise(map_texts(chosen.join(needed, "id", "left_semi"), "text", "id long, items array<long>", shingles), "shingles")
+    chosen = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).join(ids.distinct(), "id", "left_semi")
+    sets = map_texts(chosen, "text", "id long, items array<long>", shingles).dropDuplicates(["id"])
+    return materialise(sets, "shingles")
+
+
+def confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs (``a``, ``b``) whose full shingle sets have at least ``percent`` similarity."""
     joined = pairs.join(sets.select(F.col("id").alias("a"), F.col("items").alias("items_a")), "a")
     joined = joined.join(sets.select(F.col("id").alias("b"), F.col("items").alias("items_b")), "b")
     shared = joined.select("a", "b", F.size(F.array_intersect("items_a", "items_b")).cast("long").alias("shared"), (F.size("items_a") + F.size("items_b")).cast("long").alias("total"))
@@ -93,13 +99,48 @@ def _label(members: DataFrame, labels: DataFrame) -> DataFrame:
     return members.join(known, "id", "left").withColumn("component", F.coalesce("component", "id"))
 
 
-def _open_members(members: DataFrame, labels: DataFrame) -> DataFrame:
-    """Members of the buckets that span several components, marked if outside the largest one."""
+def find_outliers(members: DataFrame, labels: DataFrame) -> DataFrame:
+    """Members outside the largest component of a bucket (``id``, ``component``), with that ``main`` one."""
     marked = _label(members, labels)
     sizes = marked.groupBy("bucket", "component").count()
     largest = sizes.groupBy("bucket").agg(F.max(F.struct("count", "component")).alias("top"), F.count("*").alias("parts"))
     spread = largest.where("parts > 1").select("bucket", F.col("top.component").alias("main"))
-    return marked.join(spread, "bucket").withColumn("outside", F.col("component") != F.col("main")).drop("main")
+    return marked.join(spread, "bucket").where("component <> main").select("main", "id", "component").distinct()
+
+
+def compare_sets(table: pa.Table, percent: int) -> pa.Table:
+    """Links from the queries of a block to its rows, one for each component they reach."""
+    query = table.column("query").to_numpy()
+    ids, parts = table.column("id").to_numpy(), table.column("component").to_numpy()
+    sets = table.column("items").combine_chunks()
+    sizes, items = sets.value_lengths().to_numpy(), sets.flatten().to_numpy().view(_U64)
+    ends = np.cumsum(sizes)
+    rows = np.flatnonzero(~query)
+    row_items = np.concatenate([items[ends[k] - sizes[k] : ends[k]] for k in rows]) if len(rows) else items[:0]
+    firsts = np.cumsum(sizes[rows]) - sizes[rows]
+    links = []
+    for k in np.flatnonzero(query) if len(rows) else ():
+        own = items[ends[k] - sizes[k] : ends[k]]
+        place = np.minimum(np.searchsorted(own, row_items), len(own) - 1)
+        shared = np.add.reduceat((own[place] == row_items).astype(np.int64), firsts)
+        near = (100 * shared >= percent * (sizes[rows] + sizes[k] - shared)) & (parts[rows] != parts[k])
+        hits = rows[near]
+        links += [(ids[k], ids[hits[j]]) for j in np.unique(parts[hits], return_index=True)[1]]
+    return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
+
+
+def link_outliers(outliers: DataFrame, labelled: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links between outliers and all texts of their main component, and among its outliers."""
+    mains = outliers.select("main").distinct()
+    inside = labelled.join(mains, labelled["component"] == mains["main"]).select("main", "id", "component")
+    rows = inside.unionByName(outliers)
+    blocks = lambda df, name: df.groupBy("main").agg(F.ceil(F.count("*") / BLOCK_ROWS).alias(name))
+    counts = blocks(rows, "row_blocks").join(blocks(outliers, "query_blocks"), "main")
+    own = lambda count: F.pmod(F.xxhash64("id"), F.col(count))
+    every = lambda count: F.explode(F.sequence(F.lit(0).cast("long"), F.col(count) - 1))
+    left = rows.join(counts, "main").select("main", "id", "component", F.lit(False).alias("query"), own("row_blocks").alias("i"), every("query_blocks").alias("j"))
+    right = outliers.join(counts, "main").select("main", "id", "component", F.lit(True).alias("query"), every("row_blocks").alias("i"), own("query_blocks").alias("j"))
+    return left.unionByName(right).join(sets, "id").groupBy("main", "i", "j").applyInArrow(lambda t: compare_sets(t, percent), "a long, b long")
 
 
 def link_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 5, percent: int = 75) -> DataFrame:
@@ -117,26 +158,20 @@ def link_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     classes = materialise(filled.groupBy(*prints).agg(F.min("id").alias("id"), F.first("bands").alias("bands")), "classes")
 
     hashed = classes.where("id is not null").select("id", F.explode("bands").alias("bucket"))
-    leaders = hashed.groupBy("bucket").agg(F.min("id").alias("leader"), F.count("*").alias("size")).where("size > 1").drop("size")
-    members = materialise(hashed.join(leaders, "bucket"), "buckets")
-    pairs = materialise(members.where("id <> leader").select(F.col("leader").alias("a"), F.col("id").alias("b")).distinct(), "pairs")
-    members = members.where("id <> leader").select("id", "bucket")
-    links = materialise(confirm(pairs, docs, id_col, text_col, shingle, percent), "confirmed")
+    shared = hashed.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
+    members = materialise(hashed.join(shared, "bucket"), "buckets")
+    reach = members.groupBy("id").agg(F.sum("size").alias("reach"))
+    leaders = members.join(reach, "id").groupBy("bucket").agg(F.max_by("id", F.struct("reach", "id")).alias("leader"))
+    pairs = members.join(leaders, "bucket").where("id <> leader")
+    pairs = materialise(pairs.select(F.least("leader", "id").alias("a"), F.greatest("leader", "id").alias("b")).distinct(), "pairs")
+    sets = shingle_sets(docs, members.select("id"), id_col, text_col, shingle)
+    links = materialise(confirm(pairs, sets, percent), "confirmed")
     labels = components(links)
-
-    while True:
-        spread = materialise(_open_members(members, labels), "spread")
-        if spread.isEmpty():
-            break
-        order = Window.partitionBy("bucket").orderBy("id")
-        turn = spread.where("outside").withColumn("turn", F.row_number().over(order)).where(F.col("turn") <= LEADERS_PER_ROUND)
-        turn = turn.select("bucket", F.col("id").alias("a"), F.col("component").alias("of_a"))
-        pairs = spread.join(turn, "bucket").where("component <> of_a").select(F.least("a", "id").alias("a"), F.greatest("a", "id").alias("b"))
-        found = materialise(confirm(materialise(pairs.distinct(), "pairs"), docs, id_col, text_col, shingle, percent), "confirmed")
-        members = materialise(spread.select("id", "bucket").join(turn.select("bucket", F.col("a").alias("id")), ["bucket", "id"], "left_anti"), "buckets")
-        if not found.isEmpty():
-            links = links.union(found)
-            labels = components(links)
+    outliers = materialise(find_outliers(members, labels), "outliers")
+    if not outliers.isEmpty():
+        labelled = _label(members.select("id").distinct(), labels)
+        more = materialise(link_outliers(outliers, labelled, sets, percent), "confirmed")
+        labels = components(links.union(more))
 
     grouped = _label(classes, labels).select(*prints, "component")
     out = sketches.join(grouped, prints, "left")

@@ -52,7 +52,7 @@ def test_longest_prefix_within_a_budget(make_docs, odd_rows):
 
 @pytest.fixture(scope="module")
 def quality_rows(odd_rows):
-    words = "people town river every morning because water there clear cold boats wrote letter about number house green garden".split()
+    words = "people town river every morning because water there clear cold boats wrote letter about number house green garden bread market winter small children songs window paper silver mountain bridge farmer summer stone".split()
     rng = random.Random(3)
     prose = ". ".join(" ".join(["The", *rng.sample(words, 8)]) for _ in range(20))
     shouting = " ".join(f"XQ{k}ZK%%% WVJ{k}&&&" for k in range(60))
