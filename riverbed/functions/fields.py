@@ -17,9 +17,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A 32- or 64-bit integer field: optional minus sign, then digits, nothing else.
-INTEGER_PATTERN = r"^-?[0-9]+$"
+INTEGER_PATTERN = r"^-?[0-9]+\z"
 # A decimal number: optional sign, digits, optional point and digits, optional exponent.
-DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -34,7 +34,7 @@ def split_keep_all(text: Column | str, sep: str = ",") -> Column:
 def split_like_java(text: Column | str, sep_regex: str = ",") -> Column:
     """Split like ``String.split(regex)``: drop trailing empty pieces only."""
     text = _col(text)
-    stripped = F.regexp_replace(text, f"(?:{sep_regex})+$", "")
+    stripped = F.regexp_replace(text, rf"(?:{sep_regex})+\z", "")
     return (
         F.when(text == F.lit(""), F.array(F.lit("")))
         .when(stripped == F.lit(""), F.array().cast("array<string>"))

@@ -6,8 +6,8 @@ unfinished group of a batch is carried into the next one), so a user function is
 once per group on a slice of a batch, instead of once per group as its own pandas call.
 
 Folds that add, multiply or keep a maximum are associative and run twice: first over the
-rows of each Arrow batch inside the map task, then over the partial results of each group
-after the shuffle. A hot group thus reaches its final task as one partial per batch.
+rows of each map task, then over the partial results of each group after the shuffle. A hot
+group thus reaches its final task as one partial per map task.
 A per-group function that must see every row of a group (for example every tick of a
 window) holds that group in memory in one task; group by key and time window to bound it.
 """
@@ -25,6 +25,10 @@ from riverbed.session import ship_code
 Fold = Callable[[pd.Series], object]
 
 
+# Groups that a task folds in memory before it passes them on.
+PARTIAL_KEYS = 200_000
+
+
 def add_counts(values: pd.Series) -> int:
     """The word-count fold: add the counts of one group."""
     return int(values.sum())
@@ -88,9 +92,17 @@ def group_fold(
         return folded.rename(out).reset_index()
 
     def partial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        folded = None
         for pdf in batches:
-            if len(pdf):
-                yield fold_frame(pdf, value)
+            if not len(pdf):
+                continue
+            new = fold_frame(pdf, value)
+            folded = new if folded is None else fold_frame(pd.concat([folded, new]), out)
+            if len(folded) >= PARTIAL_KEYS:
+                yield folded
+                folded = None
+        if folded is not None:
+            yield folded
 
     def final(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in complete_groups(batches, keys):

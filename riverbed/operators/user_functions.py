@@ -1,18 +1,22 @@
-"""User functions over whole partitions and over rows after a once-per-task setup."""
+"""User functions over whole partitions and over rows after a once-per-task setup.
+
+Functions receive Arrow record batches, which keep every value as it is (a long column with
+nulls would lose digits in pandas).
+"""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from riverbed.session import ship_code
 
-PartitionFn = Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]
+PartitionFn = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
 
-def identity_partitions(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def identity_partitions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A partition function that returns its input."""
     yield from batches
 
@@ -20,21 +24,21 @@ def identity_partitions(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFram
 def map_partitions(df: DataFrame, fn: PartitionFn, schema: str | None = None) -> DataFrame:
     """Run ``fn`` over each partition's Arrow batches; the schema defaults to the input's."""
     ship_code(df.sparkSession)
-    return df.mapInPandas(fn, schema or df.schema)
+    return df.mapInArrow(fn, schema or df.schema)
 
 
 def map_with_setup(
     df: DataFrame,
     setup: Callable[[], object],
-    fn: Callable[[object, pd.DataFrame], pd.DataFrame],
+    fn: Callable[[object, pa.RecordBatch], pa.RecordBatch],
     schema: str | None = None,
 ) -> DataFrame:
     """Call ``setup()`` once per task (it may read ``TaskContext``), then ``fn(ctx, batch)``."""
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ctx = setup()
-        for pdf in batches:
-            yield fn(ctx, pdf)
+        for batch in batches:
+            yield fn(ctx, batch)
 
     ship_code(df.sparkSession)
-    return df.mapInPandas(run, schema or df.schema)
+    return df.mapInArrow(run, schema or df.schema)

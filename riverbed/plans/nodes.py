@@ -16,7 +16,10 @@ from riverbed.functions.fields import is_int32, split_like_java
 
 def endpoints(docs: DataFrame) -> DataFrame:
     """Distinct ``(doc_id, host, port)`` of the valid documents."""
-    info = F.from_json(F.col("body"), "shardInfo string").getField("shardInfo")
+    # Read as the only element of an array, so that text after the object makes it invalid.
+    wrapped = F.concat(F.lit("["), F.col("body"), F.lit("]"))
+    parsed_body = F.from_json(wrapped, "array<struct<shardInfo string>>", {"allowSingleQuotes": "false"})
+    info = F.when(F.size(parsed_body) == 1, F.get(parsed_body, F.lit(0)).getField("shardInfo"))
     pieces = split_like_java(info, " ")
     parsed = docs.select("doc_id", pieces.alias("pieces")).filter(F.size("pieces") > 0)
 

@@ -65,7 +65,7 @@ def report_rows(students: DataFrame, marks: DataFrame) -> DataFrame:
         integer_average("chinese").alias("chinese"),
         integer_average("math").alias("math"),
         integer_average("english").alias("english"),
-        integer_average("(chinese + math + english)").alias("total"),
+        integer_average("(CAST(chinese AS BIGINT) + math + english)").alias("total"),
     )
 
 
@@ -75,9 +75,10 @@ SELECT s.classname,
        CAST(CASE WHEN count(m.chinese) > 0 THEN sum(CAST(m.chinese AS BIGINT)) DIV count(m.chinese) END AS INT) AS chinese,
        CAST(CASE WHEN count(m.math) > 0 THEN sum(CAST(m.math AS BIGINT)) DIV count(m.math) END AS INT) AS math,
        CAST(CASE WHEN count(m.english) > 0 THEN sum(CAST(m.english AS BIGINT)) DIV count(m.english) END AS INT) AS english,
-       CAST(CASE WHEN count(m.chinese + m.math + m.english) > 0
-                 THEN sum(CAST(m.chinese + m.math + m.english AS BIGINT)) DIV count(m.chinese + m.math + m.english)
-            END AS INT) AS total
+       TRY_CAST(CASE WHEN count(CAST(m.chinese AS BIGINT) + m.math + m.english) > 0
+                     THEN sum(CAST(m.chinese AS BIGINT) + m.math + m.english)
+                          DIV count(CAST(m.chinese AS BIGINT) + m.math + m.english)
+                END AS INT) AS total
 FROM {students} s JOIN {marks} m ON s.id = m.id
 GROUP BY s.classname
 """
@@ -105,49 +106,39 @@ def report_line(df: DataFrame):
     return render_record("Info", *[F.col(c) for c in REPORT_COLUMNS])
 
 
-_INFO_LINE = r"^Info\((.*),(-?[0-9]+|null),(-?[0-9]+|null),(-?[0-9]+|null),(-?[0-9]+|null)\)$"
+def write_class_report(spark: SparkSession, roster_path: str, marks_path: str, out_path: str) -> DataFrame:
+    """Lenient parse of both files, report, one text file ascending by chinese at ``out_path``.
 
-
-def read_report(spark: SparkSession, path: str) -> DataFrame:
-    """Read a written report back into typed rows."""
-    text = spark.read.text(path)
-    cols = [F.regexp_extract("value", _INFO_LINE, 1).alias("classname")]
-    for i, name in enumerate(REPORT_COLUMNS[1:], start=2):
-        piece = F.regexp_extract("value", _INFO_LINE, i)
-        cols.append(F.when(piece != F.lit("null"), piece.try_cast("int")).alias(name))
-    return text.select(*cols)
-
-
-def write_class_report(spark: SparkSession, roster_path: str, marks_path: str, out_path: str) -> None:
-    """Lenient parse of both files, report, one text file ascending by chinese at ``out_path``."""
+    Returns the report's rows, as written. An average that does not fit 32 bits is null.
+    """
     students = parse_roster(read_lines(spark, roster_path))
     marks = parse_marks(read_lines(spark, marks_path))
     rows = report_rows_sql(spark, students, marks)
     write_sorted_text(rows, report_line(rows), [F.col("chinese").asc()], out_path)
+    return rows.orderBy("chinese")
 
 
-def write_class_report_strict(spark: SparkSession, roster_path: str, marks_path: str, out_path: str) -> None:
+def write_class_report_strict(spark: SparkSession, roster_path: str, marks_path: str, out_path: str) -> DataFrame:
     """The report, but any malformed line in either file fails the job before anything is written."""
     students = parse_lines_strict(read_lines(spark, roster_path), ROSTER_SCHEMA, "roster_lines", "line_no")
     marks = parse_lines_strict(read_lines(spark, marks_path), MARKS_SCHEMA, "mark_lines", "line_no")
     rows = report_rows(students, marks)
     write_sorted_text(rows, report_line(rows), [F.col("chinese").asc()], out_path)
+    return rows.orderBy("chinese")
 
 
 def class_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the class report to a fresh shared folder and return the rows read back from it."""
+    """Write the class report to a fresh shared folder and return its rows."""
     out = fresh_dir(spark, "class_report")
-    write_class_report(spark, tables.table_path(data_dir, "roster_lines"), tables.table_path(data_dir, "mark_lines"), out)
-    return read_report(spark, out)
+    return write_class_report(spark, tables.table_path(data_dir, "roster_lines"), tables.table_path(data_dir, "mark_lines"), out)
 
 
 def class_report_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     """The strict class report; raises ``MalformedInputError`` on any malformed line."""
     out = fresh_dir(spark, "class_report_strict")
-    write_class_report_strict(
+    return write_class_report_strict(
         spark, tables.table_path(data_dir, "roster_lines"), tables.table_path(data_dir, "mark_lines"), out
     )
-    return read_report(spark, out)
 
 
 def class_report_from_tables(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -66,7 +66,7 @@ def car_count_window_resumable(spark: SparkSession, data_dir: str) -> DataFrame:
 def tick_window_max_by_resumable(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dearest tick per product and window, each closed window appended once."""
     loc = _locations(spark, "dearest_tick")
-    return jobs.dearest_tick_stream(spark, tables.table_path(data_dir, "tick_feed"), loc, max_files=1)
+    return jobs.dearest_tick_stream(spark, tables.table_path(data_dir, "tick_feed"), loc, close_at_end=True, max_files=1)
 
 
 def tick_changelog_max(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,7 +78,7 @@ def tick_changelog_max(spark: SparkSession, data_dir: str) -> DataFrame:
 def tick_sql_window_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streaming SQL: largest on-time price per product per 5 s window, with its bounds."""
     loc = _locations(spark, "tick_sql_window_bounds")
-    return jobs.sql_window_max_stream(spark, tables.table_path(data_dir, "tick_feed"), loc, 5)
+    return jobs.sql_window_max_stream(spark, tables.table_path(data_dir, "tick_feed"), loc, 5, close_at_end=True)
 
 
 def tick_sql_tumble_max(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,4 +89,4 @@ def tick_sql_tumble_max(spark: SparkSession, data_dir: str) -> DataFrame:
 def tick_sql_hop_max(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streaming SQL: largest on-time price per product over 10 s windows every 5 s."""
     loc = _locations(spark, "tick_sql_hop_max")
-    return jobs.sql_window_max_stream(spark, tables.table_path(data_dir, "tick_feed"), loc, 10, 5)
+    return jobs.sql_window_max_stream(spark, tables.table_path(data_dir, "tick_feed"), loc, 10, 5, close_at_end=True)

@@ -30,7 +30,7 @@ from riverbed.operators.sessions import session_totals
 from riverbed.operators.windows import is_late, window_start_ms, with_clamped_ms, with_max_earlier, with_watermark_ms
 from riverbed.session import fresh_dir
 from riverbed.sinks.kv import latest_entries, open_store
-from riverbed.sources.feeds import ARRIVAL_ORDER, parse_ticks, parse_ticks_strict, tick_is_valid
+from riverbed.sources.feeds import ARRIVAL_ORDER, event_timestamp, parse_ticks, parse_ticks_strict, tick_is_valid
 
 WINDOW_MS = 3000
 WATERMARK_DELAY_MS = 2000
@@ -202,16 +202,14 @@ def window_apply(
     on_time = _on_time(ticks, bounds, WINDOW_MS, WATERMARK_DELAY_MS).select(
         "_ws", "product", "msg_id", "recv_ts", "event_ms", "seller", "price"
     )
-    schema = "window_start timestamp, window_end timestamp, product string, n bigint, msg_ids array<bigint>"
+    schema = "start_ms bigint, product string, n bigint, msg_ids array<bigint>"
 
     def summarise(key: tuple, rows: pd.DataFrame) -> list[tuple]:
-        start_ms, product = int(key[0]), key[1]
         out = fn(key, rows)
-        start = pd.Timestamp(start_ms, unit="ms")
-        end = pd.Timestamp(start_ms + WINDOW_MS, unit="ms")
-        return [(start, end, product, len(out), out["msg_id"].to_numpy().tolist())]
+        return [(int(key[0]), key[1], len(out), out["msg_id"].to_numpy().tolist())]
 
-    return apply_in_order(on_time, ["_ws", "product"], ARRIVAL_ORDER, summarise, schema)
+    applied = apply_in_order(on_time, ["_ws", "product"], ARRIVAL_ORDER, summarise, schema)
+    return applied.select(*_ms_window(F.col("start_ms"), WINDOW_MS), "product", "n", "msg_ids")
 
 
 def tick_window_apply(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -282,7 +280,7 @@ def seller_sessions(spark: SparkSession, data_dir: str, gap_s: int = 30) -> Data
     feed = _feed(spark, data_dir)
     # Block bounds need only the event times of valid messages, not the de-duplicated ticks.
     times = feed.filter(tick_is_valid(F.col("value"))).select(
-        F.timestamp_millis(F.split("value", ",").getItem(0).try_cast("bigint")).alias("event_ts")
+        event_timestamp(F.split("value", ",").getItem(0).try_cast("bigint")).alias("event_ts")
     )
     totals = session_totals(
         parse_ticks(feed), "seller", "event_ms", gap_s * 1000, "msg_id", "event_ts", "price", bounds_from=times

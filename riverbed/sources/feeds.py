@@ -22,17 +22,17 @@ from riverbed.sources.delimited import MalformedInputError
 
 ARRIVAL_ORDER = ["recv_ts", "msg_id"]
 
-# Epoch milliseconds that still fit a microsecond timestamp.
-_MAX_EVENT_MS = 9_223_372_036_854
+# Epoch milliseconds that still fit a 64-bit count of microseconds.
+_MAX_EVENT_MS = 9_223_372_036_854_775
 
 TICK_COLUMNS = ["msg_id", "recv_ts", "event_ms", "event_ts", "seller", "product", "price"]
 CAR_COLUMNS = ["msg_id", "recv_ts", "car_id", "count"]
 
 
 # A whole tick value: integer time, seller, product, decimal price, then any extra fields.
-TICK_PATTERN = r"(?s)^-?[0-9]+,[^,]*,[^,]*,[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?(,.*)?$"
+TICK_PATTERN = r"(?s)^-?[0-9]+,[^,]*,[^,]*,[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?(,.*)?\z"
 # A whole car value: two integers, then any extra fields.
-CAR_PATTERN = r"(?s)^-?[0-9]+,-?[0-9]+(,.*)?$"
+CAR_PATTERN = r"(?s)^-?[0-9]+,-?[0-9]+(,.*)?\z"
 
 
 def _field(value: Column, i: int) -> Column:
@@ -50,6 +50,12 @@ def tick_is_valid(value: Column) -> Column:
     return F.coalesce(value.rlike(TICK_PATTERN) & _field(value, 0).try_cast("bigint").isNotNull(), F.lit(False))
 
 
+def event_timestamp(event_ms: Column) -> Column:
+    """The UTC timestamp of an epoch time; null only where a timestamp cannot hold it."""
+    fits = event_ms.between(-_MAX_EVENT_MS, _MAX_EVENT_MS)
+    return F.when(fits, F.timestamp_millis(event_ms))
+
+
 def _tick_columns(value: Column) -> list[Column]:
     parts = fx.split_keep_all(value, ",")
     event_ms = parts.getItem(0).try_cast("bigint")
@@ -57,7 +63,7 @@ def _tick_columns(value: Column) -> list[Column]:
         F.col("msg_id"),
         F.col("recv_ts"),
         event_ms.alias("event_ms"),
-        F.when(F.abs(event_ms) <= F.lit(_MAX_EVENT_MS), F.timestamp_millis(event_ms)).alias("event_ts"),
+        event_timestamp(event_ms).alias("event_ts"),
         parts.getItem(1).alias("seller"),
         parts.getItem(2).alias("product"),
         parts.getItem(3).try_cast("double").alias("price"),

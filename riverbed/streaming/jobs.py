@@ -7,6 +7,7 @@ micro-batches and however often the job is stopped and restarted.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -60,6 +61,15 @@ def _run(stream_writer, trigger_once: bool = True):
     return query
 
 
+def _sink_rows(out: BatchOutput, process: Callable[[DataFrame, int], None], stream: DataFrame) -> DataFrame:
+    """What the job's sink holds; an empty table with its columns if no input has arrived yet."""
+    found = out.read()
+    if found is None:
+        process(stream.sparkSession.createDataFrame([], stream.schema), 0)
+        found = out.read()
+    return found
+
+
 # ---------------------------------------------------------------- raw feed read
 
 
@@ -79,7 +89,7 @@ def read_feed_once(
 
     stream = stream_table(spark, source, max_files_per_trigger=max_files).select("msg_id", "recv_ts", "value")
     _run(stream.writeStream.foreachBatch(_once_per_batch(process)).option("checkpointLocation", f"{loc.checkpoint}/query"))
-    return out.read()
+    return _sink_rows(out, process, stream)
 
 
 # ---------------------------------------------------------------- merge on msg_id
@@ -136,7 +146,7 @@ def running_word_count_stream(
 
     stream = stream_table(spark, source, max_files_per_trigger=max_files)
     _run(stream.writeStream.foreachBatch(_once_per_batch(process)).option("checkpointLocation", f"{loc.checkpoint}/query"))
-    return out.read()
+    return _sink_rows(out, process, stream)
 
 
 # ---------------------------------------------------------------- word totals table
@@ -220,7 +230,7 @@ def count_window_stream(
 
     stream = stream_table(spark, source, max_files_per_trigger=max_files)
     _run(stream.writeStream.foreachBatch(_once_per_batch(process)).option("checkpointLocation", f"{loc.checkpoint}/query"))
-    return out.read()
+    return _sink_rows(out, process, stream)
 
 
 # ---------------------------------------------------------------- watermarked windows
@@ -235,7 +245,7 @@ def dearest_tick_stream(
     spark: SparkSession,
     source: str,
     loc: Locations,
-    close_at_end: bool = True,
+    close_at_end: bool = False,
     max_files: int | None = None,
     timing: str = "late_drop",
 ) -> DataFrame:
@@ -248,8 +258,8 @@ def dearest_tick_stream(
     0), so none is late; a window closes once that largest time reaches its end.
 
     State: the largest event time so far and the open windows' best ticks.
-    ``close_at_end`` closes the remaining windows after the available input is consumed
-    (the input has ended).
+    ``close_at_end`` says that the input has ended: the remaining windows are closed after
+    it is consumed. Leave it out while more input may come, or windows are written twice.
     """
     maxima = VersionedTable(spark, f"{loc.state}/max_event")
     open_windows = VersionedTable(spark, f"{loc.state}/open")
@@ -307,7 +317,7 @@ def dearest_tick_stream(
     _run(stream.writeStream.foreachBatch(_once_per_batch(process)).option("checkpointLocation", f"{loc.checkpoint}/query"))
     if close_at_end:
         close_open_windows(spark, loc)
-    return out.read()
+    return _sink_rows(out, process, stream)
 
 
 def close_open_windows(spark: SparkSession, loc: Locations) -> None:
@@ -436,7 +446,7 @@ def rising_max_changelog_stream(
 
     stream = stream_table(spark, source, max_files_per_trigger=max_files)
     _run(stream.writeStream.foreachBatch(_once_per_batch(process)).option("checkpointLocation", f"{loc.checkpoint}/query"))
-    return out.read()
+    return _sink_rows(out, process, stream)
 
 
 # ---------------------------------------------------------------- SQL windows, exact lateness
@@ -448,7 +458,7 @@ def sql_window_max_stream(
     loc: Locations,
     size_s: int = 5,
     slide_s: int | None = None,
-    close_at_end: bool = True,
+    close_at_end: bool = False,
     max_files: int | None = None,
 ) -> DataFrame:
     """Largest on-time price per product and window, each micro-batch queried in SQL.
@@ -507,4 +517,4 @@ def sql_window_max_stream(
             remaining = remaining.checkpoint()
             out.write(remaining, f"end-{last}")
             partials.write(remaining.limit(0), last)
-    return out.read()
+    return _sink_rows(out, process, stream)

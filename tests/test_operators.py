@@ -26,7 +26,7 @@ def _feed(spark, values):
     return spark.createDataFrame(rows, "msg_id long, recv_ts timestamp, value string")
 
 
-def test_class_report_values_and_file_order(spark, tmp_path):
+def test_row_report_values_and_file_order(spark, tmp_path):
     students = school.parse_roster(_lines(spark, ["1,a,1班", "2,b,1班", "3,c,2班", "4,d,2班", "5,e,3班"]))
     marks = school.parse_marks(_lines(spark, ["1,98,88,77", "2,99,89,77", "3,83,76,74", "4,84,77,75", "9,1,1,1"]))
     rows = school.report_rows(students, marks)
@@ -53,13 +53,13 @@ def test_strict_parse_names_the_bad_line(spark):
         parse_lines_strict(_lines(spark, ["1,a,c1", "x,b,c1"]), school.ROSTER_SCHEMA, "roster", "line_no")
 
 
-SCORES = [(1, "yuwen", 90.0), (2, "shuxue", 20.0), (3, "yingyu", 30.0), (4, "wuli", 40.0),
-          (5, "yuwen", 50.0), (6, "wuli", 60.0), (7, "yuwen", 70.0), (8, "yuwen", 20.0)]
-CLASSES = [(1, "class_1"), (2, "class_1"), (3, "class_2"), (4, "class_2"), (5, "class_3"),
-           (6, "class_3"), (7, "class_4"), (8, "class_1")]
+SCORES = [(1, "botany", 90.0), (2, "geometry", 20.0), (3, "rhetoric", 30.0), (4, "optics", 40.0),
+          (5, "botany", 50.0), (6, "optics", 60.0), (7, "botany", 70.0), (8, "botany", 20.0)]
+CLASSES = [(1, "row_1"), (2, "row_1"), (3, "row_2"), (4, "row_2"), (5, "row_3"),
+           (6, "row_3"), (7, "row_4"), (8, "row_1")]
 
 
-def test_best_row_per_class_and_subject(spark):
+def test_best_row_per_row_and_subject(spark):
     scores = spark.createDataFrame(SCORES, "id int, subject string, score double")
     classes = spark.createDataFrame(CLASSES, "id int, clazz string")
     joined = scores.join(classes, "id")
@@ -73,21 +73,21 @@ def test_aggregates_per_subject(spark):
     low = {r.subject: r.m for r in min_value(scores, ["subject"], "score", "m").collect()}
     min_by = {r.subject: r.id for r in best_row(scores, ["subject"], ["id"], [F.col("score"), F.col("id")]).collect()}
     first = {r.subject: r.id for r in best_row(scores, ["subject"], ["id"], [F.col("id")]).collect()}
-    assert top == {"yuwen": 90.0, "shuxue": 20.0, "yingyu": 30.0, "wuli": 60.0}
-    assert low == {"yuwen": 50.0, "shuxue": 20.0, "yingyu": 30.0, "wuli": 40.0}
-    assert min_by == {"yuwen": 5, "shuxue": 2, "yingyu": 3, "wuli": 4}
-    assert first == {"yuwen": 1, "shuxue": 2, "yingyu": 3, "wuli": 4}
+    assert top == {"botany": 90.0, "geometry": 20.0, "rhetoric": 30.0, "optics": 60.0}
+    assert low == {"botany": 50.0, "geometry": 20.0, "rhetoric": 30.0, "optics": 40.0}
+    assert min_by == {"botany": 5, "geometry": 2, "rhetoric": 3, "optics": 4}
+    assert first == {"botany": 1, "geometry": 2, "rhetoric": 3, "optics": 4}
 
 
 def test_lookup_keeps_every_row_and_last_side_row_wins(spark):
-    people = spark.createDataFrame([(1, 1, "xiaoming"), (2, 2, "xiaoli"), (3, 2, "xiaoqiang"), (4, None, "nobody")],
+    people = spark.createDataFrame([(1, 1, "Orla"), (2, 2, "Pavel"), (3, 2, "Quinn"), (4, None, "nobody")],
                                    "id int, key long, name string")
-    side = spark.createDataFrame([(1, 1, "Hallo", 0), (2, 2, "Hallo Welt", 1), (2, 3, "Hallo Welt wie", 2)],
+    side = spark.createDataFrame([(1, 1, "only note", 0), (2, 2, "first note", 1), (2, 3, "second note", 2)],
                                  "id int, key long, text string, seq int")
     reduced = latest_per_key(side, "key", ["text"], "seq")
     got = enrich(people, reduced, "key", "key").select("id", "name", "text").orderBy("id").collect()
     assert [tuple(r) for r in got] == [
-        (1, "xiaoming", "Hallo"), (2, "xiaoli", "Hallo Welt"), (3, "xiaoqiang", "Hallo Welt"), (4, "nobody", None),
+        (1, "Orla", "only note"), (2, "Pavel", "first note"), (3, "Quinn", "first note"), (4, "nobody", None),
     ]
 
 
@@ -119,13 +119,13 @@ def test_running_word_count_per_occurrence(spark):
 
 # Sale ticks in arrival order (made up for the test): a tie, a window boundary, a late tick.
 SALES = [
-    "1527911168000,boos2,pc2,1600.0",
-    "1527911168500,boos1,pc2,1700.0",
-    "1527911168900,boos3,pc2,1700.0",
-    "1527911169000,boos1,pc1,100.0",
-    "1527911175000,boos2,pc1,300.0",
-    "1527911167000,boos4,pc2,9000.0",
-    "1527911176000,boos1,pc2,50.0",
+    "1771234568000,tomas,pc2,41.5",
+    "1771234568500,mira,pc2,47.25",
+    "1771234568900,yusuf,pc2,47.25",
+    "1771234569000,mira,pc1,100.0",
+    "1771234575000,tomas,pc1,300.0",
+    "1771234567000,ada,pc2,9000.0",
+    "1771234576000,mira,pc2,50.0",
     "not,a,tick",
 ]
 
@@ -139,20 +139,20 @@ def test_late_drop_and_clamp_windows(spark):
     sales = parse_ticks(_feed(spark, SALES))
     drop = _windows(ticks.dearest_tick_per_window(sales))
     clamp = _windows(ticks.dearest_tick_clamped(sales))
-    assert drop == {("pc2", 1527911166000): (1700.0, 1), ("pc1", 1527911169000): (100.0, 3),
-                    ("pc1", 1527911175000): (300.0, 4), ("pc2", 1527911175000): (50.0, 6)}
-    assert clamp == {("pc2", 1527911166000): (1700.0, 1), ("pc1", 1527911169000): (100.0, 3),
-                     ("pc1", 1527911175000): (300.0, 4), ("pc2", 1527911175000): (9000.0, 5)}
+    assert drop == {("pc2", 1771234566000): (47.25, 1), ("pc1", 1771234569000): (100.0, 3),
+                    ("pc1", 1771234575000): (300.0, 4), ("pc2", 1771234575000): (50.0, 6)}
+    assert clamp == {("pc2", 1771234566000): (47.25, 1), ("pc1", 1771234569000): (100.0, 3),
+                     ("pc1", 1771234575000): (300.0, 4), ("pc2", 1771234575000): (9000.0, 5)}
 
 
 def test_window_max_takes_other_fields_from_first_tick(spark):
     sales = parse_ticks(_feed(spark, SALES))
     got = ticks.top_price_first_fields(sales).filter(F.col("product") == "pc2").orderBy("window_start").first()
-    assert (got.event_ms, got.seller, got.price) == (1527911168000, "boos2", 1700.0)
+    assert (got.event_ms, got.seller, got.price) == (1771234568000, "tomas", 47.25)
 
 
 def test_latest_price_text(spark):
-    entries = ticks.latest_prices(parse_ticks(_feed(spark, SALES + ["1527911177000,boos1,pc3,10000000.0"])))
+    entries = ticks.latest_prices(parse_ticks(_feed(spark, SALES + ["1771234577000,mira,pc3,10000000.0"])))
     got = {r.field: r.value for r in entries.collect()}
     assert got == {"pc1": "300.0", "pc2": "50.0", "pc3": "1.0E7"}
 
@@ -244,13 +244,15 @@ def test_csv_reader_keeps_quotes(spark, tmp_path):
 def test_map_with_setup_sees_its_task(spark):
     from riverbed.operators.user_functions import map_with_setup
 
+    import pyarrow as pa
+
     def _task_partition():
         from pyspark import TaskContext
 
         return TaskContext.get().partitionId()
 
     def _tag_with_partition(partition, batch):
-        return batch.assign(task_partition=partition)
+        return batch.append_column("task_partition", pa.array([partition] * batch.num_rows, pa.int32()))
 
     df = spark.range(0, 200, numPartitions=4).withColumn("pid", F.spark_partition_id())
     tagged = map_with_setup(df, _task_partition, _tag_with_partition, "id long, pid int, task_partition int")

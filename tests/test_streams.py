@@ -176,18 +176,18 @@ def _tick_files(folder, batches):
 def test_native_watermark_drops_a_tick_arriving_after_the_watermark(spark, scratch):
     # Made-up sale ticks, one file per micro-batch; the 8 s late tick comes two batches later.
     batches = [
-        ["1527911168000,boos2,pc2,1600.0", "1527911168500,boos1,pc2,1700.0", "1527911168900,boos3,pc2,1700.0",
-         "1527911169000,boos1,pc1,100.0", "1527911175000,boos2,pc1,300.0"],
-        ["1527911176000,boos1,pc2,50.0"],
-        ["1527911167000,boos4,pc2,9000.0"],
-        ["1527911300000,boos9,zz,1.0"],
+        ["1771234568000,tomas,pc2,41.5", "1771234568500,mira,pc2,47.25", "1771234568900,yusuf,pc2,47.25",
+         "1771234569000,mira,pc1,100.0", "1771234575000,tomas,pc1,300.0"],
+        ["1771234576000,mira,pc2,50.0"],
+        ["1771234567000,ada,pc2,9000.0"],
+        ["1771234700000,zoe,zz,1.0"],
     ]
     src = f"{scratch}/in"
     _tick_files(src, batches)
     got = jobs.windowed_max_native(spark, src, _locations(scratch), max_files=1).collect()
     found = {(r.product, int(r.window_start.replace(tzinfo=__import__("datetime").timezone.utc).timestamp())): r.price for r in got}
-    assert found == {("pc2", 1527911165): 1700.0, ("pc1", 1527911165): 100.0, ("pc1", 1527911175): 300.0,
-                     ("pc2", 1527911175): 50.0}
+    assert found == {("pc2", 1771234565): 47.25, ("pc1", 1771234565): 100.0, ("pc1", 1771234575): 300.0,
+                     ("pc2", 1771234575): 50.0}
 
 
 def test_clamped_windows_across_restart(spark, data_dir, duck_con, scratch):
@@ -259,7 +259,7 @@ def test_kafka_records_decode_values_as_text(spark):
 
     # Made-up topic records with the Kafka source's columns; the value bytes are UTF-8.
     when = dt.datetime(2026, 3, 2, 8, 0, tzinfo=dt.timezone.utc)
-    rows = [("ticks", 0, 7, when, bytearray("1527911168000,boos2,pc2,1600.0".encode())), ("ticks", 1, 3, when, None)]
+    rows = [("ticks", 0, 7, when, bytearray("1771234568000,tomas,pc2,41.5".encode())), ("ticks", 1, 3, when, None)]
     records = spark.createDataFrame(rows, "topic string, partition int, offset long, timestamp timestamp, value binary")
     got = decode_kafka_records(records).orderBy("partition").collect()
-    assert [r.value for r in got] == ["1527911168000,boos2,pc2,1600.0", None]
+    assert [r.value for r in got] == ["1771234568000,tomas,pc2,41.5", None]
