@@ -32,15 +32,20 @@ def text_slices(batches: Iterator[pa.RecordBatch], column: str, max_bytes: int =
 
 def map_texts(df: DataFrame, text_col: str, schema: str, fn: Callable[[pa.RecordBatch], dict]) -> DataFrame:
     """Run ``fn`` on slices of ``df`` in Arrow tasks; it returns one value list per output column."""
+    from pyspark.sql.pandas.types import to_arrow_schema
     from pyspark.sql.types import StructType
 
     ship_code(df.sparkSession)
-    names = StructType.fromDDL(schema).fieldNames()
+    target = to_arrow_schema(StructType.fromDDL(schema))
+
+    def typed(values, kind: pa.DataType) -> pa.Array:
+        # Stated types, because a slice with only empty lists does not tell its own.
+        return values.cast(kind) if isinstance(values, pa.Array) else pa.array(values, kind)
 
     def run(batches):
         for part in text_slices(batches, text_col):
             columns = fn(part)
-            yield pa.RecordBatch.from_arrays([pa.array(columns[n]) for n in names], names=names)
+            yield pa.RecordBatch.from_arrays([typed(columns[f.name], f.type) for f in target], schema=target)
 
     return df.mapInArrow(run, schema)
 

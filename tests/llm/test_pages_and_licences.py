@@ -41,6 +41,13 @@ def test_licence_families(make_docs, odd_rows):
     assert all(found[i].families == [] for i in found if i not in (40, 41, 43))
 
 
+def test_slices_without_any_licence(make_docs):
+    # Texts of over a slice each: the first slices find nothing, the last one does.
+    rows = [(k, "plain words " * 100_000) for k in range(3)] + [(9, "Released under the MIT License.")]
+    found = {r.doc_id: r.families for r in scan_licences(make_docs(rows).coalesce(1)).collect()}
+    assert found == {0: [], 1: [], 2: [], 9: ["mit"]}
+
+
 def test_held_out_accuracy():
     ordinary = [f"plain words number {k} about the weather and the sea near town {k % 7}" for k in range(300)]
     weights = fit(*training_set(ordinary[:150], 1))
