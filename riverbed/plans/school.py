@@ -12,7 +12,7 @@ integer averages per class and write one sorted text file of ``Info(...)`` recor
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -253,3 +253,33 @@ def exam_scores_text_export(spark: SparkSession, data_dir: str) -> DataFrame:
     text = spark.read.text(out)
     sheet_id = F.regexp_extract("value", r"^\((-?[0-9]+),", 1).cast("bigint")
     return text.select(sheet_id.alias("sheet_id"), F.col("value").alias("line"))
+
+
+# ---------------------------------------------------------------- ranking
+
+
+def class_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Students ranked within their class by total marks; the last line of an id counts in each file.
+
+    Places come from the number of students per class and total, so a large class is never
+    sorted student by student.
+    """
+
+    def last_lines(rows: DataFrame, columns: list[str]) -> DataFrame:
+        last = F.max_by(F.struct(*columns), "line_no").alias("_last")
+        return rows.filter(F.col("id").isNotNull()).groupBy("id").agg(last).select("id", "_last.*")
+
+    students = last_lines(roster_parse_lenient(spark, data_dir), ["classname", "name"])
+    marks = last_lines(marks_parse_lenient(spark, data_dir), ["chinese", "math", "english"])
+    total = F.col("chinese").cast("bigint") + F.col("math") + F.col("english")
+    rows = students.join(marks, "id").withColumn("total", total)
+    better = Window.partitionBy("classname").orderBy(F.desc("total")).rowsBetween(Window.unboundedPreceding, -1)
+    places = (
+        rows.filter(F.col("total").isNotNull())
+        .groupBy("classname", "total")
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .select("classname", "total", (F.coalesce(F.sum("_n").over(better), F.lit(0)) + 1).cast("int").alias("place"))
+    )
+    return rows.join(places, ["classname", "total"], "left").select(
+        "classname", "place", "id", "name", "chinese", "math", "english", "total"
+    )

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from riverbed import tables
 from riverbed.session import fresh_dir, ship_code
-from riverbed.streaming import jobs
+from riverbed.streaming import jobs, live
 
 
 def _locations(spark: SparkSession, label: str) -> jobs.Locations:
@@ -90,3 +90,21 @@ def tick_sql_hop_max(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streaming SQL: largest on-time price per product over 10 s windows every 5 s."""
     loc = _locations(spark, "tick_sql_hop_max")
     return jobs.sql_window_max_stream(spark, tables.table_path(data_dir, "tick_feed"), loc, 10, 5, close_at_end=True)
+
+
+def car_traffic_live(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each car's totals over 3 s windows and over 6 s windows every 3 s, each window written once."""
+    loc = _locations(spark, "car_traffic")
+    return live.car_traffic_stream(spark, tables.table_path(data_dir, "car_feed"), loc, close_at_end=True)
+
+
+def product_price_candles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Opening, highest, lowest and closing price of each product per 3 s event-time window."""
+    loc = _locations(spark, "price_candles")
+    return live.price_candles_stream(spark, tables.table_path(data_dir, "tick_feed"), loc, close_at_end=True)
+
+
+def seller_sessions_live(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bursts of each seller's ticks under a 2 s watermark, each session written once it is over."""
+    loc = _locations(spark, "seller_sessions")
+    return live.seller_sessions_stream(spark, tables.table_path(data_dir, "tick_feed"), loc, close_at_end=True)

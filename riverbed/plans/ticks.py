@@ -111,6 +111,26 @@ def tick_lateness_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def late_price_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product windows whose live top price was missing or too low because ticks came late."""
+    ticks, bounds = _ticks(spark, data_dir)
+    marked = with_watermark_ms(ticks, WATERMARK_DELAY_MS, bounds_from=bounds)
+    marked = marked.withColumn("_ws", window_start_ms("event_ms", WINDOW_MS))
+    late = is_late(F.col("_ws") + F.lit(WINDOW_MS), F.col("watermark_ms"))
+    tops = marked.groupBy("product", "_ws").agg(
+        F.max(F.when(~late, F.col("price"))).alias("live_price"),
+        F.max("price").alias("full_price"),
+        F.count_if(late).alias("n_late"),
+    )
+    wrong = tops.filter(F.col("live_price").isNull() | (F.col("live_price") < F.col("full_price")))
+    return wrong.select(
+        "product",
+        event_timestamp(F.col("_ws")).alias("window_start"),
+        event_timestamp(F.col("_ws") + F.lit(WINDOW_MS)).alias("window_end"),
+        *["live_price", "full_price", "n_late"],
+    )
+
+
 # ---------------------------------------------------------------- windows
 
 

@@ -101,23 +101,23 @@ def car_is_valid(value: Column) -> Column:
     return F.coalesce(value.rlike(CAR_PATTERN) & fits, F.lit(False))
 
 
-def parse_cars(feed: DataFrame) -> DataFrame:
-    """Valid car records, one per message: msg_id, recv_ts, car_id, count."""
+def typed_cars(messages: DataFrame) -> DataFrame:
+    """Valid car records of messages that are already once each."""
     value = F.col("value")
     parts = fx.split_keep_all(value, ",")
-    return (
-        feed.select("msg_id", "recv_ts", "value")
-        .filter(car_is_valid(value))
-        .distinct()
-        .select(
-            "msg_id",
-            "recv_ts",
-            parts.getItem(0).try_cast("int").alias("car_id"),
-            parts.getItem(1).try_cast("int").alias("count"),
-        )
+    return messages.filter(car_is_valid(value)).select(
+        "msg_id",
+        "recv_ts",
+        parts.getItem(0).try_cast("int").alias("car_id"),
+        parts.getItem(1).try_cast("int").alias("count"),
     )
 
 
+def parse_cars(feed: DataFrame) -> DataFrame:
+    """Valid car records, one per message: msg_id, recv_ts, car_id, count."""
+    return typed_cars(distinct_messages(feed.filter(car_is_valid(F.col("value")))))
+
+
 def distinct_messages(feed: DataFrame) -> DataFrame:
     """Raw messages once each, value untouched (null and malformed kept)."""
     return feed.select("msg_id", "recv_ts", "value").distinct()

@@ -18,9 +18,13 @@ from riverbed.operators.best import best_row
 from riverbed.operators.ordered import BLOCK, add_blocks, running_aggregates
 from riverbed.operators.windows import is_late, window_start_ms, with_max_earlier
 from riverbed.plans.words import running_word_counts, word_occurrences
-from riverbed.sources.feeds import ARRIVAL_ORDER, car_is_valid, parse_cars, parse_ticks, typed_ticks
-from riverbed.streaming.sources import stream_table
-from riverbed.streaming.state import BatchOutput, MessageLedger, VersionedTable, read_if_exists
+from riverbed.sources.feeds import ARRIVAL_ORDER, parse_ticks, typed_cars, typed_ticks
+from riverbed.streaming.sources import once_each, stream_table
+from riverbed.streaming.state import BatchOutput, VersionedTable, read_if_exists
+
+
+STATE_STORE_KEY = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 @dataclass(frozen=True)
@@ -55,10 +59,16 @@ def _once_per_batch(process):
     return run
 
 
-def _run(stream_writer, trigger_once: bool = True):
-    query = stream_writer.trigger(availableNow=True).start() if trigger_once else stream_writer.start()
+def _run(stream_writer) -> None:
+    """Run a stream to the end of its available input, its state in RocksDB files, not on the heap."""
+    spark = SparkSession.active()
+    before = spark.conf.get(STATE_STORE_KEY)
+    spark.conf.set(STATE_STORE_KEY, ROCKSDB_STATE_STORE)
+    try:
+        query = stream_writer.trigger(availableNow=True).start()
+    finally:
+        spark.conf.set(STATE_STORE_KEY, before)
     query.awaitTermination()
-    return query
 
 
 def _sink_rows(out: BatchOutput, process: Callable[[DataFrame, int], None], stream: DataFrame) -> DataFrame:
@@ -81,13 +91,12 @@ def read_feed_once(
     Each micro-batch's new messages are written under its batch id, so a replayed batch
     replaces its own files.
     """
-    ledger = MessageLedger(spark, f"{loc.state}/messages")
     out = BatchOutput(spark, loc.output)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        out.write(ledger.fresh(batch, batch_id), batch_id)
+        out.write(batch, batch_id)
 
-    stream = stream_table(spark, source, max_files_per_trigger=max_files).select("msg_id", "recv_ts", "value")
+    stream = once_each(stream_table(spark, source, max_files_per_trigger=max_files))
     _run(stream.writeStream.foreachBatch(_once_per_batch(process)).option("checkpointLocation", f"{loc.checkpoint}/query"))
     return _sink_rows(out, process, stream)
 
@@ -189,10 +198,9 @@ def count_window_stream(
     """
     recent = VersionedTable(spark, f"{loc.state}/recent")
     out = BatchOutput(spark, loc.output)
-    ledger = MessageLedger(spark, f"{loc.state}/messages")
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        cars = parse_cars(ledger.fresh(batch.filter(car_is_valid(F.col("value"))), batch_id))
+        cars = typed_cars(batch)
         prior = recent.before(batch_id)
         blocked = add_blocks(cars, "recv_ts", bounds_from=cars)
         scanned = running_aggregates(
@@ -228,7 +236,7 @@ def count_window_stream(
         kept = history.join(newest, "car_id").filter(F.col("r") > F.col("_max") - size).drop("_max")
         recent.write(kept, batch_id)
 
-    stream = stream_table(spark, source, max_files_per_trigger=max_files)
+    stream = once_each(stream_table(spark, source, max_files_per_trigger=max_files))
     _run(stream.writeStream.foreachBatch(_once_per_batch(process)).option("checkpointLocation", f"{loc.checkpoint}/query"))
     return _sink_rows(out, process, stream)
 
@@ -264,7 +272,6 @@ def dearest_tick_stream(
     maxima = VersionedTable(spark, f"{loc.state}/max_event")
     open_windows = VersionedTable(spark, f"{loc.state}/open")
     out = BatchOutput(spark, loc.output)
-    ledger = MessageLedger(spark, f"{loc.state}/messages")
     order = [-F.col("price"), F.col("recv_ts"), F.col("msg_id")]
 
     def finish(best: DataFrame) -> DataFrame:
@@ -280,7 +287,7 @@ def dearest_tick_stream(
 
     def process(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        ticks = typed_ticks(ledger.fresh(batch, batch_id))
+        ticks = typed_ticks(batch)
         prior_max_df = maxima.before(batch_id)
         prior_row = prior_max_df.first() if prior_max_df is not None else None
         prior_max = prior_row["max_ms"] if prior_row is not None else None
@@ -313,7 +320,7 @@ def dearest_tick_stream(
         open_windows.write(best.filter(~closed_cond), batch_id)
         maxima.write(session.createDataFrame([(new_max,)], "max_ms long"), batch_id)
 
-    stream = stream_table(spark, source, max_files_per_trigger=max_files)
+    stream = once_each(stream_table(spark, source, max_files_per_trigger=max_files))
     _run(stream.writeStream.foreachBatch(_once_per_batch(process)).option("checkpointLocation", f"{loc.checkpoint}/query"))
     if close_at_end:
         close_open_windows(spark, loc)
@@ -433,10 +440,9 @@ def rising_max_changelog_stream(
 
     maxima = VersionedTable(spark, f"{loc.state}/max_price")
     out = BatchOutput(spark, loc.output)
-    ledger = MessageLedger(spark, f"{loc.state}/messages")
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        ticks = typed_ticks(ledger.fresh(batch, batch_id))
+        ticks = typed_ticks(batch)
         prior = maxima.before(batch_id)
         changes = rising_max_changelog(ticks, "product", "price", ARRIVAL_ORDER, "msg_id", bounds_from=ticks, seed=prior)
         out.write(changes, batch_id)
@@ -444,7 +450,7 @@ def rising_max_changelog_stream(
         merged = batch_max if prior is None else batch_max.unionByName(prior).groupBy("product").agg(F.max("price").alias("price"))
         maxima.write(merged, batch_id)
 
-    stream = stream_table(spark, source, max_files_per_trigger=max_files)
+    stream = once_each(stream_table(spark, source, max_files_per_trigger=max_files))
     _run(stream.writeStream.foreachBatch(_once_per_batch(process)).option("checkpointLocation", f"{loc.checkpoint}/query"))
     return _sink_rows(out, process, stream)
 
@@ -474,12 +480,11 @@ def sql_window_max_stream(
     maxima = VersionedTable(spark, f"{loc.state}/max_event")
     partials = VersionedTable(spark, f"{loc.state}/open")
     out = BatchOutput(spark, loc.output)
-    ledger = MessageLedger(spark, f"{loc.state}/messages")
     columns = ["product", "window_start", "window_end", "price"]
 
     def process(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        ticks = typed_ticks(ledger.fresh(batch, batch_id))
+        ticks = typed_ticks(batch)
         prior_row = (maxima.before(batch_id) or session.createDataFrame([], "max_ms long")).first()
         prior_max = prior_row["max_ms"] if prior_row is not None else None
         marked = with_max_earlier(ticks, "_me", bounds_from=ticks)
@@ -508,7 +513,7 @@ def sql_window_max_stream(
         partials.write(merged.filter(~closed), batch_id)
         maxima.write(session.createDataFrame([(new_max,)], "max_ms long"), batch_id)
 
-    stream = stream_table(spark, source, max_files_per_trigger=max_files)
+    stream = once_each(stream_table(spark, source, max_files_per_trigger=max_files))
     _run(stream.writeStream.foreachBatch(_once_per_batch(process)).option("checkpointLocation", f"{loc.checkpoint}/query"))
     if close_at_end:
         last = partials.latest_version()

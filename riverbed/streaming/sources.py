@@ -32,6 +32,15 @@ def stream_table(
     return reader.parquet(path)
 
 
+def once_each(messages: DataFrame) -> DataFrame:
+    """Stream messages once each by ``msg_id``, whichever micro-batch or run their copies arrive in.
+
+    Spark keeps the ids already seen in its state store. There is no watermark, so a first
+    delivery is never dropped, however late it comes.
+    """
+    return messages.select("msg_id", "recv_ts", "value").dropDuplicates(["msg_id"])
+
+
 def kafka_values(
     spark: SparkSession,
     bootstrap_servers: str,

@@ -74,37 +74,3 @@ class BatchOutput:
     def read(self) -> DataFrame | None:
         found = read_if_exists(self.spark, self.root)
         return None if found is None else found.drop("batch")
-
-
-class MessageLedger:
-    """Message ids already taken by earlier micro-batches, to drop redelivered copies.
-
-    Each micro-batch first collapses its own copies with a ``distinct`` (a map-side
-    combine, so a message copied many times costs one row per task), then drops the
-    messages an earlier batch already took, reading only the ledger partitions of the
-    arrival hours it covers (copies share their arrival time). Its own ids are written
-    under ``batch=<id>``; a replayed batch ignores and overwrites its own entries.
-    """
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-
-    def fresh(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """The batch's messages (msg_id, recv_ts, value) that no earlier batch took."""
-        hour = F.date_format("recv_ts", "yyyy-MM-dd-HH")
-        messages = batch.select("msg_id", "recv_ts", "value").distinct().withColumn("recv_hour", hour)
-        seen = read_if_exists(self.spark, self.root)
-        if seen is not None:
-            hours = [r[0] for r in batch.select(hour.alias("h")).distinct().collect()]
-            earlier = seen.filter(F.col("recv_hour").isin(hours) & (F.col("batch") < batch_id))
-            messages = messages.join(earlier.select("recv_hour", "msg_id"), ["recv_hour", "msg_id"], "left_anti")
-        messages = messages.checkpoint()
-        (
-            messages.select("msg_id", "recv_hour", F.lit(batch_id).cast("long").alias("batch"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("recv_hour", "batch")
-            .parquet(self.root)
-        )
-        return messages.drop("recv_hour")

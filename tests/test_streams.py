@@ -236,22 +236,6 @@ def test_count_windows_ignore_copies_in_later_batches(spark, data_dir, duck_con,
     assert rows == want, oracle.diff(rows, want)
 
 
-def test_ledger_replay_gives_the_same_messages(spark, scratch):
-    import datetime as dt
-
-    from riverbed.streaming.state import MessageLedger
-
-    start = dt.datetime(2026, 3, 2, 8, 0, tzinfo=dt.timezone.utc)
-    rows = [(1, start, "a"), (1, start, "a"), (2, start, "b")]
-    batch = spark.createDataFrame(rows, "msg_id long, recv_ts timestamp, value string")
-    ledger = MessageLedger(spark, f"{scratch}/ledger")
-    first = sorted(r.msg_id for r in ledger.fresh(batch, 0).collect())
-    replay = sorted(r.msg_id for r in ledger.fresh(batch, 0).collect())
-    later = ledger.fresh(batch.union(spark.createDataFrame([(3, start, "c")], batch.schema)), 1).collect()
-    assert first == replay == [1, 2]
-    assert [r.msg_id for r in later] == [3]
-
-
 def test_kafka_records_decode_values_as_text(spark):
     import datetime as dt
 
