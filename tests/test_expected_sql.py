@@ -3,7 +3,7 @@
 import oracle
 import pytest
 
-from riverbed.plans import cars, feeds, nodes, other_sql, school, school_sql, ticks, ticks_sql, words
+from riverbed.plans import cars, feeds, live_sql, nodes, other_sql, school, school_sql, ticks, ticks_sql, words
 
 CASES = [
     (school.roster_parse_lenient, school_sql.ROSTER_PARSE_LENIENT_SQL),
@@ -47,6 +47,9 @@ CASES = [
     (nodes.cache_node_endpoints, other_sql.CACHE_NODE_ENDPOINTS_SQL),
     (feeds.feed_values_union, other_sql.FEED_VALUES_UNION_SQL),
     (feeds.feed_quality_per_hour, other_sql.FEED_QUALITY_PER_HOUR_SQL),
+    (ticks.late_price_corrections, live_sql.LATE_PRICE_CORRECTIONS_SQL),
+    (feeds.rejected_records, live_sql.REJECTED_RECORDS_SQL),
+    (school.class_ranking, live_sql.CLASS_RANKING_SQL),
     (ticks.seller_sessions_sql, ticks_sql.SELLER_SESSIONS_SQL),
 ]
 
