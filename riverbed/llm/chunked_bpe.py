@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riverbed.llm.batches import map_texts, tokenizer_file
-from riverbed.llm.fertility import BYTE_VOCABULARY, SPLIT_PATTERN, rank_encoder
+from riverbed.llm.fertility import BYTE_VOCABULARY, SPLIT_PATTERN, encode_text, rank_encoder
 from riverbed.session import ship_code
 from riverbed.tables import load
 
@@ -91,8 +91,7 @@ def encode_pieces(pieces: DataFrame, path: str) -> DataFrame:
     """Add ``ids`` to rows with ``key``, ``piece`` and ``text``."""
 
     def run(batch):
-        encoder = rank_encoder(path)
-        ids = [encoder.encode_to_numpy(t or "", disallowed_special=()).astype(np.int32) for t in batch.column("text").to_pylist()]
+        ids = [encode_text(t or "", path).astype(np.int32) for t in batch.column("text").to_pylist()]
         return {"key": batch.column("key"), "piece": batch.column("piece"), "ids": ids}
 
     return map_texts(pieces.select("key", "piece", "text"), "text", "key long, piece long, ids array<int>", run)

@@ -14,6 +14,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,8 +37,10 @@ BANDS = {
     "latin": ((1.9, 9.0), 0.2, (4.5, 13.0)),
     "other": ((0.4, 6.0), 0.7, (3.5, 13.0)),
 }
+LONG_BLANKS = 10_000
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
+LATIN_END = 0x250
 _SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
 
 VERDICT_SCHEMA = (
@@ -56,6 +59,40 @@ def rank_encoder(path: str):
     return tiktoken.Encoding(path, pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
+@lru_cache(maxsize=4)
+def piece_encoder(path: str):
+    """As ``rank_encoder``, but a text is one pre-token."""
+    import tiktoken
+
+    return tiktoken.Encoding(path + " unsplit", pat_str=r"[\s\S]+", mergeable_ranks=rank_encoder(path)._mergeable_ranks, special_tokens={})
+
+
+def encode_text(text: str, path: str) -> np.ndarray:
+    """Token ids of a text of any kind, special tokens read as ordinary text.
+
+    The split pattern runs out of stack on about a million blanks in a row. Such a run is one
+    pre-token, less its last character where other text follows, so it is encoded apart.
+    """
+    try:
+        return rank_encoder(path).encode_to_numpy(text, disallowed_special=())
+    except ValueError:
+        runs = [m.span() for m in regex.finditer(r"\p{White_Space}{%d,}" % LONG_BLANKS, text)]
+        if not runs:
+            raise
+    ids, at = [], 0
+    for start, stop in runs:
+        stop -= stop < len(text)
+        ids += [encode_text(text[at:start], path), piece_encoder(path).encode_to_numpy(text[start:stop], disallowed_special=())]
+        at = stop
+    return np.concatenate([*ids, encode_text(text[at:], path)])
+
+
+@lru_cache(maxsize=1)
+def letters() -> np.ndarray:
+    """For each code point, whether it is a letter."""
+    return np.fromiter((chr(c).isalpha() for c in range(0x110000)), bool, 0x110000)
+
+
 @lru_cache(maxsize=4)
 def characters_with_piece(path: str) -> np.ndarray:
     """For each code point, whether the piece vocabulary can write it without falling back to bytes."""
@@ -85,10 +122,10 @@ def _repeated_lines(text: str) -> int:
     return len(lines) - len(set(lines))
 
 
-def _fits(text: str, lang: str | None, chars_per_token: float, fallback: float, entropy: float) -> bool:
+def _fits(points: np.ndarray, lang: str | None, chars_per_token: float, fallback: float, entropy: float) -> bool:
     if lang not in BANDS:
-        letters = [c for c in text[:2000] if c.isalpha()]
-        lang = "latin" if 2 * sum(c < "ɐ" for c in letters) >= len(letters) else "other"
+        written = points[letters()[points]]
+        lang = "latin" if 2 * np.count_nonzero(written < LATIN_END) >= len(written) else "other"
     (low, high), most, (least_bits, most_bits) = BANDS[lang]
     return low <= chars_per_token <= high and fallback <= most and least_bits <= entropy <= most_bits
 
@@ -100,7 +137,7 @@ def judge(texts: list[str | None], langs: list[str | None], byte_vocabulary: str
     cuts = np.searchsorted(starts, bounds)
     inside = np.concatenate(([0], np.cumsum(~WHITE_SPACE[data] & ((data & 0xC0) != 0x80))))
     symbols = np.concatenate(([0], np.cumsum(_SYMBOLS[data])))
-    encoder, known = rank_encoder(byte_vocabulary), characters_with_piece(piece_vocabulary)
+    known = characters_with_piece(piece_vocabulary)
     out = {
         "n_words": np.diff(cuts), "word_chars": np.diff(inside[bounds]), "n_symbols": np.diff(symbols[bounds]),
         "n_dup_lines": [], "n_repeat_words": [], "base_failed": [], "kept": [],
@@ -110,12 +147,12 @@ def judge(texts: list[str | None], langs: list[str | None], byte_vocabulary: str
         text, n = text or "", int(cuts[k + 1] - cuts[k])
         repeated = _repeated_words(hashes[cuts[k] : cuts[k + 1]])
         failed = n < MIN_WORDS or 100 * repeated > MAX_REPEATED_PERCENT * n
-        ids = encoder.encode_to_numpy(text, disallowed_special=())
+        ids = encode_text(text, byte_vocabulary)
         points = np.frombuffer(text.encode("utf-32-le"), np.uint32)
         _, counts = np.unique(ids, return_counts=True)
         shares = counts / max(1, len(ids))
         measures = (len(text) / max(1, len(ids)), float(1 - known[points].mean()) if len(points) else 0.0, float(-(shares * np.log2(shares)).sum()) + 0.0)
-        row = (_repeated_lines(text), repeated, failed, not failed and _fits(text, langs[k], *measures), *measures)
+        row = (_repeated_lines(text), repeated, failed, not failed and _fits(points, langs[k], *measures), *measures)
         for name, value in zip(list(out)[3:], row):
             out[name].append(value)
     return out

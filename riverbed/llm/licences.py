@@ -55,6 +55,7 @@ NOTICES = {
 FAMILIES = [None, *NOTICES]
 FEATURES = 1 << 15
 SAMPLE_PARAGRAPHS = 2000
+SAMPLE_CHARS = 5000
 VARIATIONS = 60
 CONFIRMED_SHARE = 0.6
 _LETTERS = np.arange(256, dtype=np.uint8)
@@ -131,13 +132,16 @@ def calibrate(weights: np.ndarray, paragraphs: list[str], labels: np.ndarray) ->
     return float(max(0.5, chances.max(axis=1)[wrong].max(initial=0.0)))
 
 
-def train(docs: DataFrame, text_col: str = "text", sample: int = SAMPLE_PARAGRAPHS) -> tuple[np.ndarray, float]:
+def train(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", sample: int = SAMPLE_PARAGRAPHS) -> tuple[np.ndarray, float]:
     """Fit on at most ``sample`` paragraphs of ``docs``, half of them held out for calibration.
 
-    Sampled paragraphs that contain a notice are no examples of ordinary text and are left out.
+    Examples have at most ``SAMPLE_CHARS`` characters. They are drawn by document and position, so
+    a line that many documents share does not fill the sample. Those that contain a notice are no
+    examples of ordinary text and are left out.
     """
-    lines = docs.select(F.explode(F.split(text_col, "\n")).alias("line")).where("trim(line) <> ''")
-    rows = lines.orderBy(F.xxhash64("line")).limit(sample).collect()
+    lines = docs.select(F.col(id_col).alias("id"), F.posexplode(F.split(text_col, "\n")).alias("pos", "line"))
+    usable = lines.where((F.trim("line") != "") & (F.length("line") <= SAMPLE_CHARS))
+    rows = usable.orderBy(F.xxhash64("id", "pos"), "line").select("line").limit(sample).collect()
     ordinary = [r[0] for r in rows if not any(contained(r[0], k) >= CONFIRMED_SHARE for k in range(1, len(FAMILIES)))]
     half = len(ordinary) // 2
     weights = fit(*training_set(ordinary[:half], 1))
@@ -166,7 +170,7 @@ def scan_licences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     and empty texts have zeros and no family. ``model`` comes from ``train``, by default on
     ``docs`` itself. Repeated rows are scanned one by one; other columns are ignored.
     """
-    weights, threshold = model or train(docs, text_col)
+    weights, threshold = model or train(docs, id_col, text_col)
     shared = docs.sparkSession.sparkContext.broadcast(weights)
 
     def run(batch):

@@ -30,6 +30,7 @@ from riverbed.tables import load
 VOCABULARY = "byte_bpe_50k.json"
 TOKEN_LIMIT = 1024
 TABLE_ENTRIES = 300_000
+LONGEST_KEPT = 64
 CONTRACTIONS = {"'s", "'t", "'re", "'ve", "'m", "'ll", "'d"}
 _SPACES = regex.compile(r"\s\s")
 
@@ -59,7 +60,7 @@ def byte_alphabet() -> dict[str, int]:
 
 
 class PieceTables(dict):
-    """Tables by pre-token, made when first asked for."""
+    """Tables by pre-token, made when first asked for. Those of long pre-tokens are not kept."""
 
     def __init__(self, make: Callable[[str], bytes]):
         self.make = make
@@ -67,7 +68,9 @@ class PieceTables(dict):
     def __missing__(self, piece: str) -> bytes:
         if len(self) > TABLE_ENTRIES:
             self.clear()
-        self[piece] = found = self.make(piece)
+        found = self.make(piece)
+        if len(piece) <= LONGEST_KEPT:
+            self[piece] = found
         return found
 
 

@@ -4,7 +4,7 @@ import random
 import pytest
 
 from riverbed.llm.chunked_bpe import decode, encode
-from riverbed.llm.fertility import judge_documents, keep_good, rank_encoder
+from riverbed.llm.fertility import encode_text, judge_documents, keep_good, rank_encoder
 from riverbed.llm.prefix_counts import prefix_counts, token_budget
 
 FOLDER = os.environ["TOKENIZER_DIR"]
@@ -26,6 +26,16 @@ def test_long_texts_encode_as_a_whole(make_docs, odd_rows):
     assert found == {i: (encoder.encode_ordinary(t), t.encode()) for i, t in texts.items()}
 
 
+def test_endless_blanks():
+    path = os.path.join(FOLDER, "byte_bpe_multi_50k.tiktoken")
+    library = rank_encoder(path)
+    for head, blank, tail in [("a", " ", "b c"), ("", "\n", "x"), ("don't", "\t ", ""), ("é", " \n", "!")]:
+        short, long = (encode_text(head + blank * n + tail, path) for n in (12_000, 1_500_000))
+        assert short.tolist() == library.encode_ordinary(head + blank * 12_000 + tail)
+        assert library.decode(long.tolist()) == head + blank * 1_500_000 + tail
+        assert long[:20].tolist() == short[:20].tolist() and long[-2:].tolist() == short[-2:].tolist()
+
+
 def test_repeated_long_rows_are_all_returned(make_docs):
     rows = [(1, "some words " * 50)] * 3
     assert encode(make_docs(rows), chunk=100, overlap=20).count() == 3
