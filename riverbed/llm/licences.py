@@ -136,12 +136,15 @@ def train(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", sampl
     """Fit on at most ``sample`` paragraphs of ``docs``, half of them held out for calibration.
 
     Examples have at most ``SAMPLE_CHARS`` characters. They are drawn by document and position, so
-    a line that many documents share does not fill the sample. Those that contain a notice are no
+    a line that many documents share does not fill the sample: the lowest hash of each of
+    ``sample`` slots, which leaves no more than the sample itself for the driver. Those that contain a notice are no
     examples of ordinary text and are left out.
     """
     lines = docs.select(F.col(id_col).alias("id"), F.posexplode(F.split(text_col, "\n")).alias("pos", "line"))
     usable = lines.where((F.trim("line") != "") & (F.length("line") <= SAMPLE_CHARS))
-    rows = usable.orderBy(F.xxhash64("id", "pos"), "line").select("line").limit(sample).collect()
+    usable = usable.withColumn("draw", F.xxhash64("id", "pos"))
+    drawn = usable.groupBy(F.pmod("draw", F.lit(sample)).alias("slot")).agg(F.min("draw").alias("draw")).select("draw")
+    rows = usable.join(F.broadcast(drawn), "draw", "left_semi").groupBy("draw").agg(F.min("line").alias("line")).orderBy("draw").select("line").collect()
     ordinary = [r[0] for r in rows if not any(contained(r[0], k) >= CONFIRMED_SHARE for k in range(1, len(FAMILIES)))]
     half = len(ordinary) // 2
     weights = fit(*training_set(ordinary[:half], 1))
