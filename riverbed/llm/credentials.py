@@ -19,11 +19,13 @@ from riverbed.tables import load
 SCOPE_CHARS = 200
 PLACEHOLDER = "[secret]"
 _VALUE = r"[A-Za-z0-9+/_.=-]+"
-# Kind: (pattern, group that must be long enough, its least length), in reporting order.
+# Kind: (pattern, group that must be long enough, its least length), in reporting order. Runs of
+# one class of characters state the length in the pattern, since most runs are short; a short
+# assignment must still be matched, because it hides any that begins inside it.
 KINDS = {
     "assign": (r"(?i)(password|passwd|secret|token|api_?key)[\"']?\x20*[:=]\x20*[\"']?(" + _VALUE + ")", 2, 12),
-    "access": (r"AKIA[A-Z0-9]+", 0, 18),
-    "hex": (r"[0-9a-f]+", 0, 16),
+    "access": (r"AKIA[A-Z0-9]{14,}", 0, 18),
+    "hex": (r"[0-9a-f]{16,}", 0, 16),
     "key": (r"(?<![A-Za-z0-9+/=_-])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/=_-])", 0, 40),
     "user": (r"(?i)\b(user|username|login|client_?id|account)[\"']?\x20*[:=]\x20*[\"']?([A-Za-z0-9._@-]+)", 2, 3),
     "endpoint": (r"(?i)\b(https?|ftp|jdbc:[a-z]+|postgres|mysql|mongodb)://[^\s\"'<>]+", 0, 10),
