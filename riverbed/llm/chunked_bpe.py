@@ -15,6 +15,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -139,7 +140,10 @@ def decode(encoded: DataFrame, id_col: str = "doc_id", ranks: str | None = None)
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 part, table = batch.slice(at, 256), token_bytes(path)
-                texts = [b"".join(map(table.__getitem__, ids or ())) for ids in part.column("ids").to_pylist()]
+                lists = part.column("ids")
+                ids = lists.flatten().to_numpy(zero_copy_only=False).tolist()
+                ends = np.cumsum(pc.fill_null(lists.value_lengths(), 0).to_numpy(zero_copy_only=False), dtype=np.int64).tolist()
+                texts = [b"".join(map(table.__getitem__, ids[a:b])) for a, b in zip([0, *ends], ends)]
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.binary())], names=[*part.schema.names, "decoded"])
 
     return encoded.select(id_col, "ids").mapInArrow(run, f"`{id_col}` long, ids array<int>, decoded binary")
