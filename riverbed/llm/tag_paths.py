@@ -2,11 +2,12 @@
 
 Text blocks are grouped by their path of elements from the root. Content paths hold much text
 and much punctuation per node; menus and notices hold little of either. Both ratios are smoothed
-over neighbouring paths and multiplied with the path's own text length, which keeps short
-neighbours of long paragraphs apart, and the product is compared with a share of the best path's. The blocks under
-the smallest element that holds all selected paths are the main text, short paragraphs and
-headings included. Elements that never hold an article (menus, footers, forms, scripts) and
-elements whose class or id names a side part are left out from the start.
+over neighbouring paths and multiplied with the path's total text, and the product is compared with
+a share of the best path's. The smallest element that holds all selected paths is widened to the
+``article`` or ``main`` around it or, on pages without one, until it holds every heading,
+paragraph and sentence. All blocks under it are the main text. Elements that never hold an article
+(menus, footers, forms, scripts) and elements whose class or id names a side part are left out
+from the start.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from riverbed.llm.batches import map_texts
 from riverbed.tables import load
 
 SELECTED_SHARE = 0.2
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 LEAF_BLOCKS = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "dt", "dd", "td", "th", "tr", "pre", "blockquote", "figcaption", "caption"}
 BLOCKS = LEAF_BLOCKS | {
@@ -99,8 +101,21 @@ class PathReader(HTMLParser):
             self.text.append(data)
 
 
+def _shared_path(paths: list[tuple[str, ...]]) -> tuple[str, ...]:
+    """The path of the smallest element that holds all ``paths``."""
+    low, high = min(paths), max(paths)
+    root = low[: next((k for k, (a, b) in enumerate(zip(low, high)) if a != b), min(len(low), len(high)))]
+    while root and _tag(root[-1]) in LEAF_BLOCKS:
+        root = root[:-1]
+    return root
+
+
+def _tag(name: str) -> str:
+    return name.split(".", 1)[0]
+
+
 def content_root(blocks: list[tuple[tuple[str, ...], str]]) -> tuple[str, ...]:
-    """The path of the smallest element that holds every path selected by its ratios."""
+    """The path of the element that holds the paths selected by their ratios and what belongs to them."""
     order = list(dict.fromkeys(path for path, _ in blocks))
     place = {path: k for k, path in enumerate(order)}
     nodes, length, marks = (np.zeros(len(order)) for _ in range(3))
@@ -110,12 +125,13 @@ def content_root(blocks: list[tuple[tuple[str, ...], str]]) -> tuple[str, ...]:
         length[k] += len(text)
         marks[k] += len(_PUNCTUATION.findall(text))
     smooth = lambda x: np.convolve(np.pad(x, 1, mode="edge"), [0.25, 0.5, 0.25], mode="valid")
-    score = smooth(length / nodes) * smooth((marks + 1) / nodes) * length / nodes
+    score = smooth(length / nodes) * smooth((marks + 1) / nodes) * length
     chosen = [path for path, s in zip(order, score) if s >= SELECTED_SHARE * score.max()]
-    root = [step[0] for step in zip(*chosen)][: next((k for k, step in enumerate(zip(*chosen)) if len(set(step)) > 1), None)]
-    while root and root[-1].split(".")[0] in LEAF_BLOCKS:
-        root.pop()
-    return tuple(root)
+    root = _shared_path(chosen)
+    for k, name in enumerate(root):
+        if _tag(name) in ("article", "main"):
+            return root[: k + 1]
+    return _shared_path(chosen + [path for path, n in zip(order, marks) if n or path and _tag(path[-1]) in HEADINGS | {"p"}])
 
 
 def main_text(html: str | None) -> str:

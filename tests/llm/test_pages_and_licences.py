@@ -20,6 +20,16 @@ def test_content_without_semantic_elements():
     assert main_text(page).startswith("Head\n\nSentence number 0") and "Imprint" not in main_text(page) and "One" not in main_text(page)
 
 
+def test_whole_article_is_kept():
+    items = "".join(f"<li>{'Long item, with marks. ' * 30}</li>" for _ in range(3))
+    body = "".join(f"<p>Paragraph {k}: {'some words, ' * 20}end.</p>" for k in range(40))
+    text = main_text(f"<body><article>{body}<ul>{items}</ul></article></body>")
+    assert all(f"Paragraph {k}:" in text for k in range(40)) and text.count("Long item") == 90
+    for outer in ("article", "div"):
+        page = f"<body><div>Menu</div><{outer} class=post><h1>Title</h1><p class=lead>The lead.</p><div class=body>{body}</div></{outer}></body>"
+        assert main_text(page).startswith("Title\n\nThe lead.\n\nParagraph 0")
+
+
 def test_odd_pages(spark):
     rows = [(1, "u", None, "a"), (2, None, "", "b"), (3, "u", "<nav>only a menu</nav>", "c"), (4, "u", "plain text", "d"), (4, "u", "<p>" * 3000 + "deep", "e"), (5, "u", "<div a='", "f")]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string, id string")
