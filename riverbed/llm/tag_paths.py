@@ -13,6 +13,7 @@ from the start.
 from __future__ import annotations
 
 import re
+from functools import lru_cache
 from html.parser import HTMLParser
 
 import numpy as np
@@ -37,18 +38,31 @@ NEVER_CONTENT = {
     "head", "script", "style", "noscript", "template", "nav", "footer", "aside", "form", "button", "select", "textarea",
     "iframe", "object", "svg", "canvas", "dialog", "menu",
 }
-# Words in a class, id or role that name a part of the page beside the article.
+# Names in a class, id or role of parts of the page beside the article.
 SIDE_PARTS = {
     "ad", "ads", "advert", "adverts", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments", "consent",
     "cookie", "cookies", "disqus", "footer", "menu", "modal", "nav", "navbar", "navigation", "newsletter", "notice", "pager",
     "pagination", "popup", "promo", "related", "replies", "reply", "share", "sharing", "sidebar", "social", "sponsor",
     "sponsored", "subscribe", "widget", "complementary", "contentinfo", "search",
 }
+# Words that may stand beside them in the name of such a part, as in related-posts.
+PART_WORDS = {
+    "area", "articles", "bar", "bottom", "box", "button", "buttons", "container", "content", "form", "global", "icons", "inner",
+    "item", "items", "left", "links", "list", "main", "media", "outer", "page", "policy", "posts", "primary", "right", "secondary",
+    "section", "signup", "site", "slot", "stories", "thread", "top", "unit", "wrap", "wrapper",
+}
 _PUNCTUATION = re.compile(r"[.,;:!?…。，、！？；：]")
 _UNFINISHED = re.compile(r"<[a-zA-Z/!?]")
 _WORD = re.compile(r"[a-z]+")
 
 
+@lru_cache(maxsize=10_000)
+def names_side_part(names: str) -> bool:
+    """Whether one of the names, as a whole, is that of a side part: related-posts, but not related-work."""
+    words = [set(_WORD.findall(name)) for name in names.lower().split()]
+    return any(w & SIDE_PARTS and w <= SIDE_PARTS | PART_WORDS for w in words)
+
+
 class PathReader(HTMLParser):
     """Collects the text blocks of a page as (path, text); blocks outside any content are skipped."""
 
@@ -83,11 +97,14 @@ class PathReader(HTMLParser):
         if tag in VOID:
             return
         names = [v or "" for k, v in attrs if k in ("class", "id", "role")]
-        side = tag in NEVER_CONTENT or any(w in SIDE_PARTS for v in names for w in _WORD.findall(v.lower()))
+        inside = any(t in ("article", "main") for t, _, _ in self.open)
+        # Ids of headings and of an article's sections are made from their titles.
+        titled = tag in HEADINGS or inside and (tag == "section" or any(k == "class" and "section" in (v or "").split() for k, v in attrs))
+        side = tag in NEVER_CONTENT or any(names_side_part(v or "") for k, v in attrs if k in ("class", "role") or k == "id" and not titled)
         if tag in ("article", "main", "body", "html"):
             side = False
         elif tag == "header":
-            side = not any(t in ("article", "main") for t, _, _ in self.open)
+            side = not inside
         hidden = side or bool(self.open and self.open[-1][2])
         self.open.append((tag, ".".join([tag, *names]), hidden))
 

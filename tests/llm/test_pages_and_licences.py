@@ -30,6 +30,13 @@ def test_whole_article_is_kept():
         assert main_text(page).startswith("Title\n\nThe lead.\n\nParagraph 0")
 
 
+def test_titles_that_name_side_parts():
+    page = """<body class=has-sidebar><article><h1 id=search>Search</h1><section id=related-work><h2 id=navigation>Navigation</h2><p>Others wrote of it.</p></section>
+    <section id=comments><p>On comments in code.</p></section><div class="section" id="sharing"><p>On sharing.</p></div>
+    <div class="related-posts wide"><p>Read this too.</p></div><div id=share-buttons>Share</div><div class=ad>Buy.</div></article>"""
+    assert main_text(page).split("\n\n") == ["Search", "Navigation", "Others wrote of it.", "On comments in code.", "On sharing."]
+
+
 def test_odd_pages(spark):
     rows = [(1, "u", None, "a"), (2, None, "", "b"), (3, "u", "<nav>only a menu</nav>", "c"), (4, "u", "plain text", "d"), (4, "u", "<p>" * 3000 + "deep", "e"), (5, "u", "<div a='", "f")]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string, id string")
