@@ -4,11 +4,13 @@ A logistic regression over hashed word unigrams and bigrams names the licence fa
 paragraph, or none. It is trained here, on variations of the notices below and on ordinary
 paragraphs of the corpus. A second, held-out part sets how sure a prediction must be; anything
 less is unknown. A prediction counts only if the paragraph also contains most of a notice of that
-family.
+family. Notices wrapped over several lines are found by classifying neighbouring lines together.
 """
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -58,6 +60,8 @@ SAMPLE_PARAGRAPHS = 2000
 SAMPLE_CHARS = 5000
 VARIATIONS = 60
 CONFIRMED_SHARE = 0.6
+# Least words of the runs of lines that are classified together: for short notices, and for the longest.
+WRAPPED_WORDS = (8, 16, 40)
 _LETTERS = np.arange(256, dtype=np.uint8)
 _LETTERS[65:91] += 32
 _LETTERS[[b for b in range(128) if not chr(b).isalnum() and b != 10]] = 32
@@ -80,14 +84,51 @@ def paragraph_features(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray,
     return features[order], lines[order], line_text
 
 
-def scores(features: np.ndarray, lines: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Paragraph numbers and class probabilities."""
+def _slots(features: np.ndarray) -> np.ndarray:
+    return (features % np.uint64(FEATURES)).astype(np.int64)
+
+
+def _sums(features: np.ndarray, lines: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where each paragraph begins, its number of features and the sum of their weights by class."""
     firsts = np.flatnonzero(np.diff(lines, prepend=-1))
-    sizes = np.diff(np.append(firsts, len(lines)))
-    slots = (features % np.uint64(FEATURES)).astype(np.int64)
-    logits = np.stack([np.add.reduceat(w[slots], firsts) for w in weights[:, :-1]], axis=1) / np.sqrt(sizes)[:, None] + weights[:, -1]
+    slots = _slots(features)
+    return firsts, np.diff(np.append(firsts, len(lines))), np.stack([np.add.reduceat(w[slots], firsts) for w in weights[:, :-1]], axis=1)
+
+
+def _chances(sums: np.ndarray, sizes: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    logits = sums / np.sqrt(sizes)[:, None] + weights[:, -1]
     odds = np.exp(logits - logits.max(axis=1, keepdims=True))
-    return lines[firsts], odds / odds.sum(axis=1, keepdims=True)
+    return odds / odds.sum(axis=1, keepdims=True)
+
+
+def scores(features: np.ndarray, lines: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Paragraph numbers and class probabilities."""
+    firsts, sizes, sums = _sums(features, lines, weights)
+    return lines[firsts], _chances(sums, sizes, weights)
+
+
+def wrapped_scores(features: np.ndarray, lines: np.ndarray, line_text: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First line, last line and class probabilities of runs of lines without a blank one between.
+
+    From each line on, a run takes in lines until it has as many words as ``WRAPPED_WORDS`` says,
+    so that a notice lies in one of them wherever it begins and however it is wrapped. Scores of
+    runs are differences of running totals; no word is hashed again.
+    """
+    firsts, sizes, sums = _sums(features, lines, weights)
+    seen, words = lines[firsts], (sizes + 1) // 2
+    joined = (np.diff(seen) == 1) & (line_text[seen[1:]] == line_text[seen[:-1]])
+    # The pair of the last word of a line and the first of the next belongs to neither line.
+    bridges = mix(features[(firsts + words - 1)[:-1]] * np.uint64(3) + features[firsts[1:]])
+    total, count = sums.copy(), sizes.copy()
+    total[1:] += weights[:, _slots(bridges)].T * joined[:, None]
+    count[1:] += joined
+    total, count, reached = total.cumsum(axis=0), count.cumsum(), words.cumsum()
+    here = np.arange(len(seen))
+    breaks = np.append(np.flatnonzero(~joined), len(seen) - 1)
+    block_end = breaks[np.searchsorted(breaks, here)]
+    ends = [np.minimum(np.searchsorted(reached, reached - words + n), block_end) for n in WRAPPED_WORDS]
+    a, b = np.divmod(np.unique(np.concatenate([(here * len(here) + end)[end > here] for end in ends])), len(here))
+    return seen[a], seen[b], _chances(total[b] - total[a] + sums[a], count[b] - count[a] + sizes[a], weights)
 
 
 def fit(paragraphs: list[str], labels: np.ndarray, steps: int = 150, rate: float = 2.0, decay: float = 1e-4) -> np.ndarray:
@@ -137,15 +178,15 @@ def train(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", sampl
 
     Examples have at most ``SAMPLE_CHARS`` characters. They are drawn by document and position, so
     a line that many documents share does not fill the sample: the lowest hash of each of
-    ``sample`` slots, which leaves no more than the sample itself for the driver. Those that contain a notice are no
-    examples of ordinary text and are left out.
+    ``sample`` slots, which leaves no more than the sample itself for the driver. Those that contain
+    a notice, or are part of a wrapped one, are no examples of ordinary text and are left out.
     """
     lines = docs.select(F.col(id_col).alias("id"), F.posexplode(F.split(text_col, "\n")).alias("pos", "line"))
     usable = lines.where((F.trim("line") != "") & (F.length("line") <= SAMPLE_CHARS))
     usable = usable.withColumn("draw", F.xxhash64("id", "pos"))
     drawn = usable.groupBy(F.pmod("draw", F.lit(sample)).alias("slot")).agg(F.min("draw").alias("draw")).select("draw")
     rows = usable.join(F.broadcast(drawn), "draw", "left_semi").groupBy("draw").agg(F.min("line").alias("line")).orderBy("draw").select("line").collect()
-    ordinary = [r[0] for r in rows if not any(contained(r[0], k) >= CONFIRMED_SHARE for k in range(1, len(FAMILIES)))]
+    ordinary = [r[0] for r in rows if not any(contained(r[0], k) >= CONFIRMED_SHARE or part_of_notice(r[0], k) for k in range(1, len(FAMILIES)))]
     half = len(ordinary) // 2
     weights = fit(*training_set(ordinary[:half], 1))
     return weights, calibrate(weights, *training_set(ordinary[half:], 2))
@@ -165,11 +206,18 @@ def contained(paragraph: str, label: int) -> float:
     return max(len(found & notice) / len(notice) for notice in _NOTICE_PAIRS[label])
 
 
+def part_of_notice(line: str, label: int) -> bool:
+    """Whether most words and word pairs of the line are those of one notice of the family."""
+    found = _word_pairs(line)
+    return any(2 * len(found & notice) > len(found) for notice in _NOTICE_PAIRS[label])
+
+
 def scan_licences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", model: tuple[np.ndarray, float] | None = None) -> DataFrame:
     """Licence families that the paragraphs of each document name.
 
     Returns ``id_col``, ``n_paragraphs``, ``n_licensed``, ``families`` (sorted, distinct) and
-    ``n_unknown``: paragraphs that look like a notice but are not sure or not confirmed. Null
+    ``n_unknown``: paragraphs that look like a notice but are not sure or not confirmed. Each line
+    is a paragraph; a notice wrapped over several lines counts once in ``n_licensed``. Null
     and empty texts have zeros and no family. ``model`` comes from ``train``, by default on
     ``docs`` itself. Repeated rows are scanned one by one; other columns are ignored.
     """
@@ -185,14 +233,30 @@ def scan_licences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
             seen, chances = scores(features, lines, shared.value)
             np.add.at(out["n_paragraphs"], line_text[seen], 1)
             first = np.searchsorted(line_text, np.arange(n))
-            for k in np.flatnonzero(chances.argmax(axis=1) > 0):
-                text, label = line_text[seen[k]], int(chances[k].argmax())
-                paragraph = texts[text].split("\n")[seen[k] - first[text]]
-                if chances[k, label] > threshold and contained(paragraph, label) >= CONFIRMED_SHARE:
-                    out["n_licensed"][text] += 1
-                    out["families"][text].add(FAMILIES[label])
-                else:
-                    out["n_unknown"][text] += 1
+            split = lru_cache(maxsize=1)(lambda text: texts[text].split("\n"))
+            likely = lambda chances: np.flatnonzero((chances.argmax(axis=1) > 0) & (chances.max(axis=1) > threshold))
+
+            def confirmed(start, stop, label):
+                text = line_text[start]
+                return contained(" ".join(split(text)[start - first[text] : stop + 1 - first[text]]), label) >= CONFIRMED_SHARE
+
+            # The last line of the latest notice of each family, and all lines that belong to one.
+            ends, licensed = {}, set()
+            lone = {int(seen[k]): int(chances[k].argmax()) for k in likely(chances)}
+            lone = {line: label for line, label in lone.items() if confirmed(line, line, label)}
+            starts, stops, joint = wrapped_scores(features, lines, line_text, shared.value)
+            found = [(line, line, label) for line, label in lone.items()]
+            for k in likely(joint):
+                start, stop, label = int(starts[k]), int(stops[k]), int(joint[k].argmax())
+                if start > ends.get(label, -1) and not any(lone.get(line) == label for line in range(start, stop + 1)) and confirmed(start, stop, label):
+                    ends[label] = stop
+                    found.append((start, stop, label))
+            for start, stop, label in found:
+                licensed.update(range(start, stop + 1))
+                out["n_licensed"][line_text[start]] += 1
+                out["families"][line_text[start]].add(FAMILIES[label])
+            unknown = [line for line in seen[chances.argmax(axis=1) > 0].tolist() if line not in licensed]
+            np.add.at(out["n_unknown"], line_text[unknown], 1)
         out["families"] = [sorted(f) for f in out["families"]]
         return out
 

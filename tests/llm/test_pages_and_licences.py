@@ -58,6 +58,40 @@ def test_licence_families(make_docs, odd_rows):
     assert all(found[i].families == [] for i in found if i not in (40, 41, 43))
 
 
+MIT_TEXT = """The MIT License (MIT)
+
+Copyright (c) 2020 Some Body
+
+Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software."""
+BSD_TEXT = """Copyright (c) 2020, Some Body
+
+Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer."""
+
+
+def test_wrapped_notices(make_docs, odd_rows):
+    narrow = "Some words first.\nLicensed\nunder the\nMIT\nLicense\nand more words after it"
+    code = "\n".join(f"# {line}" for line in MIT_TEXT.split("\n")) + "\nimport this\n" * 50
+    rows = [(40, MIT_TEXT), (41, BSD_TEXT), (42, MIT_TEXT + "\n\n" + BSD_TEXT), (43, narrow), (44, code), (45, "Licensed under the\n\nbridge\n\nMIT")]
+    # Many copies, so that lines of the notices are drawn as examples too.
+    rows += [(100 + k, MIT_TEXT) for k in range(40)]
+    found = {r.doc_id: r for r in scan_licences(make_docs(odd_rows + rows)).collect()}
+    assert {k: found[k].families for k in range(40, 46)} == {40: ["mit"], 41: ["bsd"], 42: ["bsd", "mit"], 43: ["mit"], 44: ["mit"], 45: []}
+    assert [found[k].n_licensed for k in (40, 41, 42)] == [1, 1, 2]
+    assert all(found[i].families == [] for i, _ in odd_rows)
+
+
 def test_slices_without_any_licence(make_docs):
     # Texts of over a slice each: the first slices find nothing, the last one does.
     rows = [(k, "plain words " * 100_000) for k in range(3)] + [(9, "Released under the MIT License.")]
