@@ -73,10 +73,12 @@ def link_parts(parts: DataFrame, scope: int = SCOPE_CHARS) -> DataFrame:
     near = parts.select("id", "print", F.col("kind").alias("other"), F.col("start").alias("from"), F.col("stop").alias("to"), F.explode(bins).alias("bin"))
     roles = near.select("*", F.explode(F.filter(F.array(*wanted), lambda w: w["kind"] == F.col("other"))).alias("role"))
     roles = roles.select("print", F.col("id").alias("other_id"), "bin", "from", "to", F.col("role.weak").alias("kind"))
-    weak = parts.where(~F.col("kind").isin(ALWAYS)).withColumn("bin", F.floor(F.col("start") / scope))
+    # Parts within the scope of each other share a bin, since both fill all bins from end to end.
+    covered = F.sequence(F.floor(F.col("start") / scope), F.floor(F.col("stop") / scope))
+    weak = parts.where(~F.col("kind").isin(ALWAYS)).withColumn("bin", F.explode(covered))
     inside = (F.col("from") <= F.col("w.stop") + scope) & (F.col("to") >= F.col("w.start") - scope)
     same = F.col("w.id").eqNullSafe(F.col("other_id")) & (F.col("w.print") == F.col("r.print")) & (F.col("w.bin") == F.col("r.bin")) & (F.col("w.kind") == F.col("r.kind"))
-    linked = weak.alias("w").join(roles.alias("r"), same & inside, "left_semi").drop("bin")
+    linked = weak.alias("w").join(roles.alias("r"), same & inside, "left_semi").drop("bin").distinct()
     return parts.where(F.col("kind").isin(ALWAYS)).unionByName(linked)
 
 
