@@ -3,7 +3,8 @@
 A token budget is handed down the tree by weight. A node that cannot use its share, because its
 documents run out, leaves the rest to its siblings; only what a whole subtree cannot use moves to
 the siblings of its parent. Each leaf then reads its documents in seeded random order, epoch after
-epoch, and stops at its budget. The stopping point of a leaf is one document, so the selection
+epoch, and stops at the end of a document that is nearest to its budget, but not before its first
+document, so that no source with a budget is left out. The stopping point of a leaf is one document, so the selection
 itself is a comparison and moves no text.
 """
 
@@ -83,7 +84,9 @@ def plan_leaves(sized: DataFrame, levels: tuple[str, ...], weights: dict[str, di
     split = buckets.where("sum > rest and sum - tokens <= rest").select(*levels, "bucket", (F.col("sum") - F.col("tokens")).alias("before"))
     inside = ordered.join(split, [*levels, "bucket"])
     running = F.sum("tokens").over(Window.partitionBy(*levels, "bucket").orderBy("order", "key"))
-    fitting = inside.withColumn("running", F.col("before") + running).where("running <= rest")
+    own = F.sum("tokens").over(Window.partitionBy(*levels, "bucket", "order", "key"))
+    inside = inside.withColumn("running", F.col("before") + running).withColumn("reached", F.col("running") - own)
+    fitting = inside.where("running <= rest or reached < rest and (running - rest < rest - reached or whole = 0 and reached = 0)")
     partial = fitting.groupBy(*levels).agg(F.max(F.struct("order", "key")).alias("split_end"))
     ends = planned.join(full, list(levels), "left").join(partial, list(levels), "left")
     return materialise(ends.select(*levels, "whole", F.greatest("full_end", "split_end").alias("last")), "plan")
@@ -96,8 +99,8 @@ def mix_sources(docs: DataFrame, levels: dict[str, Column], tokens: Column, id_c
     branch ``unknown``. ``weights`` gives weights by level and value; levels it leaves out weigh
     their branches equally, values it leaves out of a level get nothing. The budget is ``share``
     of all tokens, and no document is used more than ``epochs`` times. Returns the rows of
-    ``docs`` with ``epoch``, once for each epoch that reaches them, and never more tokens than a
-    branch's budget. Documents without tokens are never selected. Rows repeating an id are
+    ``docs`` with ``epoch``, once for each epoch that reaches them. The last document of a branch is
+    kept whole if that comes nearer to the budget, or if it is the only one. Documents without tokens are never selected. Rows repeating an id are
     selected together. An existing column named ``epoch`` is replaced.
     """
     names = {f"level_{k}": F.coalesce(c.cast("string"), F.lit("unknown")) for k, c in enumerate(levels.values())}
