@@ -20,8 +20,22 @@ from riverbed.tables import load
 ROUNDS = 10
 _EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
 _ADDRESS = r"(?<![\w.])(?:(?:25[0-5]|2[0-4][0-9]|1[0-9]{2}|[1-9]?[0-9])\.){3}(?:25[0-5]|2[0-4][0-9]|1[0-9]{2}|[1-9]?[0-9])(?!\.?[0-9A-Za-z_])"
-_PHONE = r"(?<!\w)\+[0-9]{1,3}[ .-]?\(?[0-9]{2,4}\)?[ .-]?[0-9]{3,4}[ .-]?[0-9]{3,4}(?!\w)"
-_DATE = r"(?<![\w.-])(?:19|20)[0-9]{2}-(?:0[1-9]|1[0-2])-(?:0[1-9]|[12][0-9]|3[01])(?![\w-])|(?<![\w.])(?:0[1-9]|[12][0-9]|3[01])\.(?:0[1-9]|1[0-2])\.(?:19|20)[0-9]{2}(?!\w)"
+# The next digit of a phone number, with what may stand before it.
+_NEXT = r"(?:(?:[ ./-]?\(|\)[ ./-]?|[ ./-])?[0-9])"
+_TRUNK = r"(?:[ .-]?\(0\))?"
+# Under codes whose numbers all have one length, a number ends there and not in digits that follow it.
+_PHONE = rf"(?<!\w)\+(?:(?:1|7|44{_TRUNK}){_NEXT}{{10}}|(?:31|33|34|41|48|61){_TRUNK}{_NEXT}{{9}}|[0-9]{_NEXT}{{8,14}})(?!\w)"
+# Country codes: no code begins with another one.
+_COUNTRY = r"^(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[0-9]{3})"
+_YEAR, _MONTH, _DAY = "(?:19|20)[0-9]{2}", "(?:0[1-9]|1[0-2])", "(?:0[1-9]|[12][0-9]|3[01])"
+_DATE = "|".join([
+    rf"(?<![\w.-]){_YEAR}-{_MONTH}-{_DAY}(?:(?![\w-])|(?=T[0-9]{{2}}))",
+    rf"(?<![\w.]){_DAY}\.{_MONTH}\.{_YEAR}(?!\w)",
+    rf"(?<![\w./-])(?:{_DAY}/{_MONTH}|{_MONTH}/{_DAY})/{_YEAR}(?![\w/])",
+    rf"(?<![\w./-]){_YEAR}/{_MONTH}/{_DAY}(?![\w/])",
+])
+# Ways to write a date; the first that fits is taken, so 03/04/2020 is a day in April.
+DATE_FORMATS = ("yyyy-MM-dd", "dd.MM.yyyy", "dd/MM/yyyy", "MM/dd/yyyy", "yyyy/MM/dd")
 _CARD = r"(?<!\w)(?:[0-9]{13,19}|[0-9]{4}([ -])[0-9]{4}\1[0-9]{4}\1[0-9]{4})(?!\w)"
 PATTERN = f"{_CARD}|{_EMAIL}|{_ADDRESS}|{_PHONE}|{_DATE}"
 # Days from 1900-01-01 to 2099-12-31, as a product of two factors.
@@ -59,8 +73,8 @@ def _permute_digits(digits: Column, key: str, context: str) -> Column:
 
 
 def _in_format(value: Column, digits: Column) -> Column:
-    """``value`` with its digits replaced one by one."""
-    gaps = F.split(value, "[0-9]")
+    """``value`` with its digits replaced one by one, except for a trunk prefix (0)."""
+    gaps = F.split(value, r"(?!(?<=\()0\))[0-9]")
     return F.array_join(F.zip_with(gaps, F.split(digits, "(?<=.)(?=.)"), lambda gap, digit: F.concat(gap, F.coalesce(digit, F.lit("")))), "")
 
 
@@ -81,10 +95,13 @@ def card_pseudonym(value: Column, key: str) -> Column:
 
 
 def phone_pseudonym(value: Column, key: str) -> Column:
-    """Another number under the same country code, grouped in the same way."""
-    code = F.regexp_extract(value, r"^\+[0-9]{1,3}(?=[ .(-])|^\+[0-9]", 0)
-    rest = F.substr(value, F.length(code) + 1)
-    return F.concat(code, _in_format(rest, _permute_digits(_digits(rest), key, "phone")))
+    """Another number under the same country code, grouped in the same way.
+
+    The code is read from the digits alone, so every spacing of a number gets the same digits.
+    """
+    digits = _digits(F.regexp_replace(value, r"\(0\)", ""))
+    code = F.regexp_extract(digits, _COUNTRY, 0)
+    return _in_format(value, F.concat(code, _permute_digits(F.substr(digits, F.length(code) + 1), key, "phone")))
 
 
 def address_pseudonym(value: Column, key: str) -> Column:
@@ -98,13 +115,13 @@ def address_pseudonym(value: Column, key: str) -> Column:
 
 def date_pseudonym(value: Column, key: str) -> Column:
     """Another day from 1900 to 2099, written in the same way; impossible dates stay."""
-    iso = value.rlike("^[0-9]{4}-")
-    day = F.coalesce(F.try_to_date(value, "yyyy-MM-dd"), F.try_to_date(value, "dd.MM.yyyy"))
+    day = F.coalesce(*[F.try_to_date(value, f) for f in DATE_FORMATS])
     high, low = DAY_FACTORS
     number = F.datediff(day, F.lit("1900-01-01").cast("date"))
     moved = permute(F.floor(number / low), number % low, F.lit(high).cast("long"), F.lit(low).cast("long"), key, F.lit("date"))
     new_day = F.transform(F.array(moved), lambda m: F.date_add(F.lit("1900-01-01").cast("date"), (m["high"] * low + m["low"]).cast("int")))[0]
-    return F.when(day.isNull(), value).when(iso, F.date_format(new_day, "yyyy-MM-dd")).otherwise(F.date_format(new_day, "dd.MM.yyyy"))
+    written = [F.when(F.try_to_date(value, f).isNotNull(), F.date_format(new_day, f)) for f in DATE_FORMATS]
+    return F.coalesce(*written, value)
 
 
 def email_pseudonym(value: Column, key: str) -> Column:
