@@ -1,13 +1,15 @@
 """Phrases of two to four words that occur together more often than their parts suggest.
 
 Counting follows Toivonen. A sample proposes the frequent phrases. One pass over all texts then counts
-exactly every word and every phrase whose two shorter parts were proposed: these are the proposed
-phrases and their negative border, the smallest phrases that the sample left out. If one of the border
-turns out to be frequent, longer phrases may have been missed; a further pass counts just those, until
-no border phrase is new. As phrases have at most four words, that takes three such passes at most.
-
-The proposed phrases are sent to the tasks as a bit sieve of bounded size. A phrase that passes it by
-accident is counted for nothing, but none is lost, so the sieve never affects the result.
+every word and every phrase whose two shorter parts were proposed: these are the proposed phrases and
+their negative border, the smallest phrases that the sample left out. If one of the border turns out to
+be frequent, longer phrases may have been missed; a further pass counts just those, until no border
+phrase is new. As phrases have at most four words, that takes three such passes at most.
+
+Most border phrases are rare, so these passes count 64-bit keys instead of texts. Two phrases with one
+key can only raise its count, so no frequent phrase is lost, and a last pass counts the texts of the
+frequent keys exactly. Sets of keys are sent to the tasks as a bit sieve of bounded size; what passes it
+by accident is counted for nothing and never affects the result.
 """
 
 from __future__ import annotations
@@ -43,7 +45,8 @@ SPACES = np.isin(np.arange(256), [9, 32])
 BREAKS = np.isin(np.arange(256), list(b".,;:!?\n\x0b\x0c\r"))
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
-COUNTS = "lang string, phrase string, size int, key long, known boolean, n long"
+# The top bits of a key hold the number of words, less one.
+SIZE_SHIFT = 62
 
 
 class Sieve(NamedTuple):
@@ -67,87 +70,110 @@ def _firsts(codes: np.ndarray, size: int) -> np.ndarray:
     return first
 
 
-def slice_counts(texts: list[str], longest: int, sieve: Sieve | None, counted: Sieve | None, first_pass: bool, seed: int) -> list[tuple]:
-    """Phrases of some texts in one language: (phrase, size, key, known, n) as arrays, by size.
+class Counts(NamedTuple):
+    """Phrases of one length in a slice of texts: their keys, counts and first places."""
 
-    A phrase is counted if ``sieve`` knows both of its parts that are one word shorter, unless
-    ``counted`` knows them too: then an earlier pass had it. Words are counted in the first pass only.
-    """
+    size: int
+    keys: np.ndarray
+    n: np.ndarray
+    first: np.ndarray
+
+
+def _split_words(texts: list[str]) -> tuple[np.ndarray, np.ndarray, pa.DictionaryArray]:
+    """Every word's piece number, its hash, and the lower-cased words themselves."""
     data = LOWER[np.frombuffer("\n".join(texts).encode(), np.uint8)]
     breaks = BREAKS[data]
     inside = ~(breaks | SPACES[data])
     starts, hashes = hash_words(np.where(inside, data, np.uint8(32)))
-    total = len(starts)
-    if not total:
-        return []
     pieces = np.cumsum(breaks, dtype=np.int32)[starts]
     ends = np.flatnonzero(inside & ~np.append(inside[1:], False)) + 1
     offsets = np.concatenate(([0], np.cumsum(ends - starts))).astype(np.int32)
-    words = pa.StringArray.from_buffers(total, pa.py_buffer(offsets), pa.py_buffer(data[inside])).dictionary_encode()
+    words = pa.StringArray.from_buffers(len(starts), pa.py_buffer(offsets), pa.py_buffer(data[inside]))
+    return pieces, hashes, words.dictionary_encode()
+
+
+def slice_counts(pieces: np.ndarray, hashes: np.ndarray, words: pa.DictionaryArray, longest: int, sieve: Sieve | None, counted: Sieve | None, seed: int) -> list[Counts]:
+    """Counts of the phrases whose parts one word shorter are both known to ``sieve``.
+
+    Phrases that ``counted`` admits in the same way are left out: an earlier pass had them. Without
+    ``counted`` words are counted too.
+    """
+    total = len(pieces)
+    if not total:
+        return []
+    sized = lambda keys, size: keys >> np.uint64(2) | np.uint64(size - 1 << SIZE_SHIFT)
     word = words.indices.to_numpy().astype(np.int64)
-    vocabulary = words.dictionary
     word_keys = mix(hashes ^ np.uint64(seed))
-
-    out = []
-    codes, n_codes, names = word, len(vocabulary), vocabulary
-    keys = word_keys[_firsts(word, n_codes)]
-    now = _known(sieve, keys)
-    if first_pass:
-        out.append((names, 1, keys, now, np.bincount(word, minlength=n_codes)))
-    known = now[word]
-    known_before = known & False if first_pass else _known(counted, keys)[word]
+    codes, n_codes = word, len(words.dictionary)
+    first = _firsts(word, n_codes)
+    keys = sized(word_keys[first], 1)
+    out = [] if counted else [Counts(1, keys, np.bincount(word, minlength=n_codes), first)]
+    known = _known(sieve, keys)[word]
+    before = counted.has(keys)[word] if counted else np.zeros(total, bool)
     for size in range(2, longest + 1):
         whole = pieces[: total - size + 1] == pieces[size - 1 :]
         at = np.flatnonzero(whole & known[: len(whole)] & known[1 : len(whole) + 1])
         if not len(at):
             break
-        found, pairs = pd.factorize(codes[at] * len(vocabulary) + word[at + size - 1])
+        found, pairs = pd.factorize(codes[at] * n_codes + word[at + size - 1])
         first = at[_firsts(found, len(pairs))]
-        new_keys = mix(keys[codes[first]] * np.uint64(0x9E3779B97F4A7C15) + word_keys[first + size - 1])
-        now = _known(sieve, new_keys)
-        fresh = ~(known_before[first] & known_before[first + 1])
-        names = pc.binary_join_element_wise(names.take(pa.array(codes[first])), vocabulary.take(pa.array(word[first + size - 1])), " ")
-        if fresh.any():
-            out.append((names.filter(pa.array(fresh)), size, new_keys[fresh], now[fresh], np.bincount(found, minlength=len(pairs))[fresh]))
-        before = np.zeros(total, bool)
-        if not first_pass:
-            before[at] = _known(counted, new_keys)[found] & ~fresh[found]
-        known = np.zeros(total, bool)
-        known[at] = now[found]
-        codes = np.zeros(total, np.int64)
+        keys = sized(mix(keys[codes[first]] * np.uint64(0x9E3779B97F4A7C15) + word_keys[first + size - 1]), size)
+        fresh = ~(before[first] & before[first + 1])
+        out.append(Counts(size, keys[fresh], np.bincount(found, minlength=len(pairs))[fresh], first[fresh]))
+        known, before, codes = np.zeros(total, bool), np.zeros(total, bool), np.zeros(total, np.int64)
+        known[at] = _known(sieve, keys)[found]
+        before[at] = (counted.has(keys) & ~fresh)[found] if counted else False
         codes[at] = found
-        known_before, keys = before, new_keys
     return out
 
 
-def count_phrases(docs: DataFrame, longest: int, sieve: Sieve | None = None, counted: Sieve | None = None, first_pass: bool = True) -> DataFrame:
-    """Occurrences of phrases in ``docs`` (``lang``, ``text``); the first pass adds each language's words as size 0."""
+def _by_lang(batches):
+    """The words of each language in slices of the texts, with a number for the language."""
+    for part in text_slices(batches, "text", SLICE_BYTES):
+        langs = part.column("lang").to_pylist()
+        for lang in sorted(set(langs)):
+            texts = part.column("text").filter(pa.array([one == lang for one in langs])).to_pylist()
+            yield lang, int(pd.util.hash_array(np.array([lang], object))[0]), _split_words(texts)
+
+
+def count_keys(docs: DataFrame, longest: int, min_count: int, sieve: Sieve | None = None, counted: Sieve | None = None) -> DataFrame:
+    """Keys (``key``) of the phrases that :func:`slice_counts` admits and that occur ``min_count`` times."""
+
+    def run(batches):
+        for _, seed, words in _by_lang(batches):
+            for counts in slice_counts(*words, longest, sieve, counted, seed):
+                yield pa.RecordBatch.from_arrays([pa.array(counts.keys.view(np.int64)), pa.array(counts.n.astype(np.int64))], names=["key", "n"])
+
     ship_code(docs.sparkSession)
-    names = ["lang", "phrase", "size", "key", "known", "n"]
+    totals = docs.mapInArrow(run, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+    return materialise(totals.where(F.col("n") >= min_count).select("key"), "phrase-keys")
+
+
+def count_texts(docs: DataFrame, longest: int, frequent: Sieve) -> DataFrame:
+    """Exact counts of the phrases whose keys are ``frequent``; size 0 holds all words of a language."""
 
     def run(batches):
-        for part in text_slices(batches, "text", SLICE_BYTES):
-            langs = part.column("lang").to_pylist()
-            for lang in sorted(set(langs)):
-                texts = part.column("text").filter(pa.array([one == lang for one in langs])).to_pylist()
-                seed = int(pd.util.hash_array(np.array([lang], object))[0])
-                counts = slice_counts(texts, longest, sieve, counted, first_pass, seed)
-                if counts and first_pass:
-                    counts.append((pa.nulls(1, pa.string()), 0, np.zeros(1, np.uint64), np.ones(1, bool), counts[0][4].sum(keepdims=True)))
-                for phrases, size, keys, known, n in counts:
-                    rows = len(phrases)
-                    columns = [pa.array([lang]).take(pa.array(np.zeros(rows, np.int8))), phrases, pa.array(np.full(rows, size, np.int32))]
-                    columns += [pa.array(keys.view(np.int64)), pa.array(known), pa.array(n.astype(np.int64))]
-                    yield pa.RecordBatch.from_arrays(columns, names=names)
-
-    counts = docs.mapInArrow(run, COUNTS)
-    return counts.groupBy("lang", "phrase", "size").agg(F.first("key").alias("key"), F.first("known").alias("known"), F.sum("n").alias("n"))
-
-
-def build_sieve(phrases: DataFrame, size: int) -> np.ndarray:
-    """The bits at the ``key`` of every phrase, at most ``size`` of them."""
+        names = ["lang", "phrase", "size", "n"]
+        for lang, seed, words in _by_lang(batches):
+            word, vocabulary = words[2].indices.to_numpy(), words[2].dictionary
+            for size, keys, n, first in slice_counts(*words, longest, frequent, None, seed):
+                if size == 1:
+                    yield pa.RecordBatch.from_arrays([pa.array([lang]), pa.nulls(1, pa.string()), pa.array([0], pa.int32()), pa.array([n.sum()], pa.int64())], names=names)
+                kept = frequent.has(keys)
+                parts = [vocabulary.take(pa.array(word[first[kept] + k])) for k in range(size)]
+                phrases = pc.binary_join_element_wise(*parts, " ")
+                columns = [pa.array([lang] * len(phrases), pa.string()), phrases, pa.array(np.full(len(phrases), size, np.int32))]
+                yield pa.RecordBatch.from_arrays([*columns, pa.array(n[kept].astype(np.int64))], names=names)
+
+    ship_code(docs.sparkSession)
+    counts = docs.mapInArrow(run, "lang string, phrase string, size int, n long")
+    return counts.groupBy("lang", "phrase", "size").agg(F.sum("n").alias("n"))
+
+
+def key_bits(keys: DataFrame, size: int) -> np.ndarray:
+    """A row of ``size`` bits, packed, with those of every ``key`` set."""
     bit = F.col("key").bitwiseAND(F.lit(size - 1)) + 1
-    rows = phrases.groupBy(F.bitmap_bucket_number(bit).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"))
+    rows = keys.groupBy(F.bitmap_bucket_number(bit).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"))
     bits = np.zeros(size // 8, np.uint8)
     for bucket, part in rows.collect():
         bits[(bucket - 1) * BITMAP_BITS // 8 :][: BITMAP_BITS // 8] = np.frombuffer(part, np.uint8)
@@ -158,24 +184,19 @@ def frequent_phrases(docs: DataFrame, min_count: int = MIN_COUNT, sample: float
     """Exact counts ``n`` of all phrases that occur ``min_count`` times, per ``lang``; size 0 has all words."""
     rows = docs.select(F.coalesce("lang", F.lit(NO_LANG)).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
     # A lower threshold than the sample's share makes up for chance.
-    proposed = count_phrases(rows.sample(sample, 1), longest - 1).where((F.col("n") >= max(2, int(0.7 * sample * min_count))) & (F.col("size") > 0))
-    proposed = materialise(proposed.select("key"), "proposed")
-    wanted = 16 * proposed.count()
-    size = min(max(1 << wanted.bit_length(), SIEVE_BITS[0]), SIEVE_BITS[1])
-    counted, sieve = None, Sieve(build_sieve(proposed, size))
-    passes = []
+    proposed = count_keys(rows.sample(sample, 1), longest - 1, max(2, int(0.7 * sample * min_count)))
+    size = min(max(1 << (16 * proposed.count()).bit_length(), SIEVE_BITS[0]), SIEVE_BITS[1])
+    counted, sieve = None, Sieve(key_bits(proposed, size))
+    frequent = np.zeros(size // 8, np.uint8)
     while True:
-        counts = count_phrases(rows, longest, sieve, counted, first_pass=not passes)
-        passes.append(materialise(counts.where((F.col("n") >= min_count) | (F.col("size") == 0)), "frequent"))
-        missed = passes[-1].where(~F.col("known") & (F.col("size") < longest))
-        found = build_sieve(missed, size)
-        if not found.any():
+        keys = count_keys(rows, longest, min_count, sieve, counted)
+        frequent |= key_bits(keys, size)
+        extended = key_bits(keys.where(F.shiftrightunsigned("key", SIZE_SHIFT) + 1 < longest), size)
+        if not (extended & ~sieve.bits).any():
             break
-        counted, sieve = sieve, Sieve(sieve.bits | found)
-    union = passes[0]
-    for later in passes[1:]:
-        union = union.unionByName(later)
-    return union.select("lang", "phrase", "size", "n")
+        counted, sieve = sieve, Sieve(sieve.bits | extended)
+    exact = count_texts(rows, longest, Sieve(frequent))
+    return materialise(exact.where((F.col("n") >= min_count) | (F.col("size") == 0)), "frequent-phrases")
 
 
 def _part(start: Column | int, size: Column | int) -> Column:
