@@ -7,8 +7,8 @@ right: an Aho-Corasick automaton finds the longest piece at every position, the
 compatible with the one before is taken, and where none is, the encoder steps back and marks the
 position as failed, so that no position is tried twice and the work grows with the length of the text.
 
-No piece of the model has a space after another character or holds a line feed, so texts are cut
-there and frequent words are encoded once per worker.
+No piece of the model joins letters with other characters, has a space inside or holds a line feed, so
+texts are cut there and frequent words are encoded once per worker.
 """
 
 from __future__ import annotations
@@ -52,13 +52,16 @@ class PieceEncoder(dict):
         self.byte_ids = [model.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
         self.table = [self._surface(model, i) for i in range(size)]
         self.spaced = {i for piece, i in self.ids.items() if piece.startswith(SPACE)}
-        # Read backwards, a match ends where its piece begins.
+        self.longest_piece = max(map(len, self.ids))
         self.automaton = ahocorasick.Automaton()
         for piece in self.ids:
-            self.automaton.add_word(piece[::-1], len(piece))
+            self.automaton.add_word(piece, piece)
         self.automaton.make_automaton()
-        separable = not any("\n" in p or SPACE in p.lstrip(SPACE) for p in self.ids)
-        self.words = re.compile(f"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n" if separable else r"(?s).+").findall
+        # The next shorter piece that begins in the same way.
+        self.shorter = {p: next((p[:k] for k in range(len(p) - 1, 0, -1) if p[:k] in self.ids), "") for p in self.ids}
+        letters = re.escape("".join(sorted({c for p in self.ids for c in p if c.isalpha()})))
+        parts = re.compile(f"{SPACE}*[{letters}]+|{SPACE}*[^{letters}{SPACE}\n]+|{SPACE}+|\n")
+        self.words = parts.findall if all(parts.fullmatch(p) for p in self.ids) else lambda text: [text]
         self.compatible = lru_cache(1 << 18)(self._compatible)
 
     @staticmethod
@@ -86,35 +89,36 @@ class PieceEncoder(dict):
     def pieces(self, text: str) -> list[str]:
         """The pieces of ``text``; a character that the model does not know stands alone."""
         n = len(text)
-        # By distance from the end. Longer matches come first, so in reverse order they are kept.
-        longest = dict(reversed([*self.automaton.iter(text[::-1])]))
+        # One run of the automaton finds the longest pieces, each after the other. Most positions are
+        # among them; where an incompatible pair leads elsewhere, the longest match is looked up.
+        longest = {end + 1 - len(piece): piece for end, piece in self.automaton.iter_long(text)}
+        ids, shorter, compatible = self.ids, self.shorter, self.compatible
         failed = bytearray(n + 1)
         path: list[str] = []
-        ids, compatible = self.ids, self.compatible
         at, before = 0, ""
-        size = longest.get(n - 1, 0)
+        piece = longest.get(0, "")
         while at < n:
-            if n - 1 - at not in longest:
-                path.append(text[at])
-                at, before = at + 1, ""
-                size = longest.get(n - 1 - at, 0)
-                continue
-            while size:
-                piece = text[at : at + size]
-                if piece in ids and not failed[at + size] and compatible(before, piece):
-                    break
-                size -= 1
-            if size:
-                path.append(piece)
-                at, before = at + size, piece
-                size = longest.get(n - 1 - at, 0)
+            while piece and (failed[at + len(piece)] or not compatible(before, piece)):
+                piece = shorter[piece]
+            if piece or text[at] not in ids:
+                before = piece
+                path.append(piece or text[at])
+                at += len(piece) or 1
+                piece = longest.get(at) or self._longest_at(text, at)
             else:
                 failed[at] = 1
-                size = len(path.pop())
-                at, size = at - size, size - 1
+                last = path.pop()
+                at -= len(last)
+                piece = shorter[last]
                 before = path[-1] if path and path[-1] in ids else ""
         return path
 
+    def _longest_at(self, text: str, at: int) -> str:
+        size = self.automaton.longest_prefix(text[at : at + self.longest_piece])
+        while size and text[at : at + size] not in self.ids:
+            size -= 1
+        return text[at : at + size]
+
     def __missing__(self, word: str) -> bytes:
         ids: list[int] = []
         for piece in self.pieces(word):
