@@ -31,14 +31,14 @@ def split_keep_all(text: Column | str, sep: str = ",") -> Column:
     return F.split(_col(text), re.escape(sep), -1)
 
 
-def split_like_java(text: Column | str, sep_regex: str = ",") -> Column:
-    """Split like ``String.split(regex)``: drop trailing empty pieces only."""
+def split_like_java(text: Column | str, sep: str = ",") -> Column:
+    """Split on one character like ``String.split``: drop trailing empty pieces only."""
     text = _col(text)
-    stripped = F.regexp_replace(text, rf"(?:{sep_regex})+\z", "")
+    stripped = F.rtrim(text, F.lit(sep))
     return (
         F.when(text == F.lit(""), F.array(F.lit("")))
         .when(stripped == F.lit(""), F.array().cast("array<string>"))
-        .otherwise(F.split(stripped, sep_regex, -1))
+        .otherwise(F.split(stripped, re.escape(sep), -1))
     )
 
 

@@ -4,8 +4,8 @@ Many jobs need "the largest event time of all earlier ticks" or "this car's coun
 A window with no partition (or partitioned only by a hot key) would put every row through
 one task. Instead the order is cut into *blocks*, contiguous ranges of the arrival time:
 
-1. each row gets a block from approximate quantiles of its arrival time, so blocks hold
-   about the same number of rows whatever the skew of keys or time;
+1. the order column alone is range-partitioned, and the lowest value of each partition starts a
+   block, so blocks hold about the same number of rows whatever the skew of keys or time;
 2. a grouped aggregate gives one value per (key, block) (with a map-side partial step);
 3. a window over those few values gives, per (key, block), the aggregate of all earlier
    blocks: that table has at most keys x blocks rows;
@@ -13,8 +13,9 @@ one task. Instead the order is cut into *blocks*, contiguous ranges of the arriv
    the two are combined.
 
 The block table is joined back on (key, block), which is also the window's partitioning,
-so the large side is shuffled once. Block boundaries are a bounded list of numbers
-(``blocks - 1`` quantiles) read back to the driver.
+so the large side is shuffled once. Block boundaries are a bounded list of numbers (at most
+``blocks``) read back to the driver; each comes from one partition, so no task sees more than
+its own share of the order column.
 """
 
 from __future__ import annotations
@@ -26,7 +27,6 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 BLOCK = "_block"
-_QUANTILE_ACCURACY = 10_000
 
 _AGG = {"max": F.max, "min": F.min, "sum": F.sum}
 # How per-block values combine across blocks.
@@ -38,28 +38,31 @@ def default_blocks(spark: SparkSession) -> int:
     return max(1, 4 * int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
 
 
-def arrival_bounds(df: DataFrame, ts_col: str, blocks: int) -> list[float]:
-    """``blocks - 1`` approximate quantiles of the arrival time, in epoch microseconds."""
+def _position(df: DataFrame, column: str) -> Column:
+    """The order column as a whole number; a timestamp in microseconds."""
+    is_time = df.schema[column].dataType.typeName().startswith("timestamp")
+    return F.unix_micros(column) if is_time else F.col(column)
+
+
+def arrival_bounds(df: DataFrame, order_col: str, blocks: int) -> list[float]:
+    """The lowest value of each of ``blocks`` range partitions of the order column, but the first."""
     if blocks <= 1:
         return []
-    probs = [i / blocks for i in range(1, blocks)]
-    micros = F.unix_micros(F.col(ts_col)).cast("double")
-    # The rank error (1 / accuracy of the rows) must stay well below one block.
-    accuracy = max(_QUANTILE_ACCURACY, 50 * blocks)
-    row = df.select(F.percentile_approx(micros, probs, accuracy).alias("q")).first()
-    values = row["q"] if row is not None and row["q"] is not None else []
-    return sorted(set(float(v) for v in values))
+    places = df.select(_position(df, order_col).cast("double").alias("at")).dropna()
+    ranges = places.repartitionByRange(blocks, "at").withColumn("part", F.spark_partition_id())
+    lowest = ranges.groupBy("part").agg(F.min("at").alias("at"))
+    return sorted({row["at"] for row in lowest.collect()})[1:]
 
 
-def with_blocks(df: DataFrame, ts_col: str, bounds: Sequence[float], out: str = BLOCK) -> DataFrame:
-    """Add the block index: the number of bounds at or below the row's arrival time."""
+def with_blocks(df: DataFrame, order_col: str, bounds: Sequence[float], out: str = BLOCK) -> DataFrame:
+    """Add the block index: the number of bounds at or below the row's place in the order."""
     if not bounds:
         return df.withColumn(out, F.lit(0))
     from pyspark.ml.feature import Bucketizer
 
     splits = [float("-inf"), *bounds, float("inf")]
     tmp = f"{out}_t"
-    staged = df.withColumn(tmp, F.unix_micros(F.col(ts_col)).cast("double"))
+    staged = df.withColumn(tmp, _position(df, order_col).cast("double"))
     bucketed = Bucketizer(splits=splits, inputCol=tmp, outputCol=out, handleInvalid="keep").transform(staged)
     # A non-null block keeps the optimizer from inferring null filters on one branch only,
     # so both reads of the input stay identical and share one exchange.
@@ -68,14 +71,14 @@ def with_blocks(df: DataFrame, ts_col: str, bounds: Sequence[float], out: str =
 
 def add_blocks(
     df: DataFrame,
-    ts_col: str = "recv_ts",
+    order_col: str = "recv_ts",
     blocks: int | None = None,
     bounds_from: DataFrame | None = None,
 ) -> DataFrame:
-    """Add :data:`BLOCK` to ``df``; quantiles may come from a cheaper source with the same times."""
+    """Add :data:`BLOCK` to ``df``; bounds may come from a cheaper source with the same order column."""
     n = blocks if blocks is not None else default_blocks(df.sparkSession)
-    bounds = arrival_bounds(bounds_from if bounds_from is not None else df, ts_col, n)
-    return with_blocks(df, ts_col, bounds)
+    bounds = arrival_bounds(bounds_from if bounds_from is not None else df, order_col, n)
+    return with_blocks(df, order_col, bounds)
 
 
 def running_aggregates(

@@ -27,13 +27,16 @@ from riverbed.operators.changelog import rising_max_changelog
 from riverbed.operators.grouping import apply_in_order
 from riverbed.operators.layout import hash_partition, rebalance
 from riverbed.operators.sessions import session_totals
-from riverbed.operators.windows import is_late, window_start_ms, with_clamped_ms, with_max_earlier, with_watermark_ms
+from riverbed.operators.windows import (
+    is_late, minus_delay, window_bounds, window_end_ms, window_start_ms, with_clamped_ms, with_max_earlier, with_watermark_ms,
+)
 from riverbed.session import fresh_dir
 from riverbed.sinks.kv import latest_entries, open_store
 from riverbed.sources.feeds import ARRIVAL_ORDER, event_timestamp, parse_ticks, parse_ticks_strict, tick_is_valid
 
 WINDOW_MS = 3000
 WATERMARK_DELAY_MS = 2000
+MAX_INT64 = 9_223_372_036_854_775_807
 
 
 def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,19 +48,11 @@ def _ticks(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return parse_ticks(feed), feed.select("recv_ts")
 
 
-def _ms_window(start_ms, size_ms: int) -> list:
-    return [
-        F.timestamp_millis(start_ms).alias("window_start"),
-        F.timestamp_millis(start_ms + F.lit(size_ms)).alias("window_end"),
-    ]
-
-
 def _on_time(ticks: DataFrame, bounds: DataFrame | None, size_ms: int, delay_ms: int) -> DataFrame:
     """Ticks not late for their tumbling window, with ``_ws`` (window start in ms)."""
     marked = with_watermark_ms(ticks, delay_ms, bounds_from=bounds)
-    start = window_start_ms("event_ms", size_ms)
-    marked = marked.withColumn("_ws", start)
-    return marked.filter(~is_late(F.col("_ws") + F.lit(size_ms), F.col("watermark_ms")))
+    marked = marked.withColumn("_ws", window_start_ms("event_ms", size_ms))
+    return marked.filter(~is_late(window_end_ms("event_ms", size_ms), F.col("watermark_ms")))
 
 
 # ---------------------------------------------------------------- parsing
@@ -86,7 +81,7 @@ def tick_late_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Late or on time for 3 s windows under a watermark 2 s behind the largest earlier time."""
     ticks, bounds = _ticks(spark, data_dir)
     marked = with_watermark_ms(ticks, WATERMARK_DELAY_MS, bounds_from=bounds)
-    end = window_start_ms("event_ms", WINDOW_MS) + F.lit(WINDOW_MS)
+    end = window_end_ms("event_ms", WINDOW_MS)
     return marked.select(
         "msg_id",
         "event_ms",
@@ -101,9 +96,9 @@ def tick_lateness_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     largest disorder (how far a tick's event time lies behind the largest earlier one)."""
     ticks, bounds = _ticks(spark, data_dir)
     marked = with_max_earlier(ticks, "_me", bounds_from=bounds)
-    end = window_start_ms("event_ms", WINDOW_MS) + F.lit(WINDOW_MS)
-    late = is_late(end, F.col("_me") - F.lit(WATERMARK_DELAY_MS))
-    behind = F.greatest(F.col("_me") - F.col("event_ms"), F.lit(0))
+    end = window_end_ms("event_ms", WINDOW_MS)
+    late = is_late(end, minus_delay(F.col("_me"), WATERMARK_DELAY_MS))
+    behind = F.when(F.col("_me") > F.col("event_ms"), F.coalesce(F.try_subtract("_me", "event_ms"), F.lit(MAX_INT64)))
     return marked.groupBy(F.date_trunc("hour", "recv_ts").alias("hour")).agg(
         F.count(F.lit(1)).alias("ticks"),
         F.sum(late.cast("bigint")).alias("late_ticks"),
@@ -116,8 +111,9 @@ def late_price_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     ticks, bounds = _ticks(spark, data_dir)
     marked = with_watermark_ms(ticks, WATERMARK_DELAY_MS, bounds_from=bounds)
     marked = marked.withColumn("_ws", window_start_ms("event_ms", WINDOW_MS))
-    late = is_late(F.col("_ws") + F.lit(WINDOW_MS), F.col("watermark_ms"))
+    late = is_late(window_end_ms("event_ms", WINDOW_MS), F.col("watermark_ms"))
     tops = marked.groupBy("product", "_ws").agg(
+        F.any_value("event_ms").alias("_any"),
         F.max(F.when(~late, F.col("price"))).alias("live_price"),
         F.max("price").alias("full_price"),
         F.count_if(late).alias("n_late"),
@@ -125,8 +121,7 @@ def late_price_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     wrong = tops.filter(F.col("live_price").isNull() | (F.col("live_price") < F.col("full_price")))
     return wrong.select(
         "product",
-        event_timestamp(F.col("_ws")).alias("window_start"),
-        event_timestamp(F.col("_ws") + F.lit(WINDOW_MS)).alias("window_end"),
+        *window_bounds("_any", WINDOW_MS),
         *["live_price", "full_price", "n_late"],
     )
 
@@ -157,7 +152,7 @@ def top_price_first_fields(ticks: DataFrame, bounds: DataFrame | None = None, de
     first = F.min_by(F.struct("event_ms", "seller"), F.struct(*ARRIVAL_ORDER))
     grouped = on_time.groupBy("_ws", "product").agg(F.max("price").alias("price"), first.alias("_first"))
     return grouped.select(
-        *_ms_window(F.col("_ws"), WINDOW_MS),
+        *window_bounds("_first.event_ms", WINDOW_MS),
         "product",
         F.col("_first.event_ms").alias("event_ms"),
         F.col("_first.seller").alias("seller"),
@@ -171,19 +166,20 @@ def tick_window_max_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_price_first_fields(ticks, bounds, 0)
 
 
-def _dearest(ticks: DataFrame, window_col: str, size_ms: int) -> DataFrame:
+def _dearest(ticks: DataFrame, time_col: str) -> DataFrame:
+    """The dearest tick per product and window of ``time_col``."""
     best = best_row(
-        ticks,
-        [window_col, "product"],
-        ["msg_id", "event_ms", "seller", "price"],
+        ticks.withColumn("_ws", window_start_ms(time_col, WINDOW_MS)).withColumn("_time", F.col(time_col)),
+        ["_ws", "product"],
+        ["msg_id", "event_ms", "seller", "price", "_time"],
         [-F.col("price"), F.col("recv_ts"), F.col("msg_id")],
     )
-    return best.select(*_ms_window(F.col(window_col), size_ms), "product", "msg_id", "event_ms", "seller", "price")
+    return best.select(*window_bounds("_time", WINDOW_MS), "product", "msg_id", "event_ms", "seller", "price")
 
 
 def dearest_tick_per_window(ticks: DataFrame, bounds: DataFrame | None = None) -> DataFrame:
     """Dearest on-time tick per product and 3 s window (2 s watermark), earliest arrival on ties."""
-    return _dearest(_on_time(ticks, bounds, WINDOW_MS, WATERMARK_DELAY_MS), "_ws", WINDOW_MS)
+    return _dearest(_on_time(ticks, bounds, WINDOW_MS, WATERMARK_DELAY_MS), "event_ms")
 
 
 def tick_window_max_by_late_drop(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -194,8 +190,7 @@ def tick_window_max_by_late_drop(spark: SparkSession, data_dir: str) -> DataFram
 
 def dearest_tick_clamped(ticks: DataFrame, bounds: DataFrame | None = None) -> DataFrame:
     """Dearest tick per product and 3 s window of the clamped event time; nothing is late."""
-    clamped = with_clamped_ms(ticks, bounds_from=bounds).withColumn("_ws", window_start_ms("clamped_ms", WINDOW_MS))
-    return _dearest(clamped, "_ws", WINDOW_MS)
+    return _dearest(with_clamped_ms(ticks, bounds_from=bounds), "clamped_ms")
 
 
 def tick_window_max_by_clamp(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -222,14 +217,14 @@ def window_apply(
     on_time = _on_time(ticks, bounds, WINDOW_MS, WATERMARK_DELAY_MS).select(
         "_ws", "product", "msg_id", "recv_ts", "event_ms", "seller", "price"
     )
-    schema = "start_ms bigint, product string, n bigint, msg_ids array<bigint>"
+    schema = "any_ms bigint, product string, n bigint, msg_ids array<bigint>"
 
     def summarise(key: tuple, rows: pd.DataFrame) -> list[tuple]:
         out = fn(key, rows)
-        return [(int(key[0]), key[1], len(out), out["msg_id"].to_numpy().tolist())]
+        return [(int(rows["event_ms"].iloc[0]), key[1], len(out), out["msg_id"].to_numpy().tolist())]
 
     applied = apply_in_order(on_time, ["_ws", "product"], ARRIVAL_ORDER, summarise, schema)
-    return applied.select(*_ms_window(F.col("start_ms"), WINDOW_MS), "product", "n", "msg_ids")
+    return applied.select(*window_bounds("any_ms", WINDOW_MS), "product", "n", "msg_ids")
 
 
 def tick_window_apply(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -240,19 +235,30 @@ def tick_window_apply(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- streaming SQL forms
 
-ON_TIME_TUMBLE_SQL = """
-SELECT product, window.start AS window_start, window.end AS window_end, max(price) AS price
-FROM (SELECT *, window(event_ts, '{size}') AS window FROM {view})
-WHERE watermark_ms IS NULL OR unix_millis(window.end) - 1 > watermark_ms
-GROUP BY window, product
+# Ticks in each of their windows, without the late ones. Windows are worked out on whole milliseconds,
+# as a timestamp cannot hold every event time; a start or end beyond 64 bits is null.
+WINDOWED_TICKS_SQL = """
+SELECT product, price, start_ms
+FROM (
+    SELECT *, explode(transform(sequence(0, {size_ms} div {slide_ms} - 1),
+        k -> try_subtract(event_ms, pmod(event_ms, {slide_ms}) + bigint(k) * {slide_ms}))) AS start_ms
+    FROM {view}
+)
+WHERE watermark_ms IS NULL OR coalesce(try_add(start_ms, {size_ms} - 1) > watermark_ms, start_ms > 0)
 """
 
-ON_TIME_HOP_SQL = """
-SELECT product, window.start AS window_start, window.end AS window_end, max(price) AS price
-FROM (SELECT *, window(event_ts, '{size}', '{slide}') AS window FROM {view})
-WHERE watermark_ms IS NULL OR unix_millis(window.end) - 1 > watermark_ms
-GROUP BY window, product
-"""
+
+def on_time_window_sql(view: str, size_s: int, slide_s: int | None = None) -> str:
+    """SQL for the largest on-time price per product and window of ``size_s``, every ``slide_s`` seconds."""
+    windowed = WINDOWED_TICKS_SQL.format(view=view, size_ms=size_s * 1000, slide_ms=(slide_s or size_s) * 1000)
+    return f"SELECT product, start_ms, max(price) AS price FROM ({windowed}) GROUP BY start_ms, product"
+
+
+def with_window_bounds(rows: DataFrame, size_s: int) -> DataFrame:
+    """Turn ``start_ms`` into timestamps; a bound that no timestamp can hold is null."""
+    end = event_timestamp(F.try_add("start_ms", F.lit(size_s * 1000)))
+    return rows.select("product", event_timestamp(F.col("start_ms")).alias("window_start"), end.alias("window_end"), "price")
+
 
 SESSION_SQL = """
 SELECT seller, session_window.start AS session_start, session_window.end AS session_end,
@@ -271,7 +277,7 @@ def _watermarked_view(spark: SparkSession, data_dir: str, name: str) -> str:
 def tick_sql_window_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """SQL: largest on-time price per product per 5 s window, with the window bounds."""
     view = _watermarked_view(spark, data_dir, "ticks_watermarked")
-    return spark.sql(ON_TIME_TUMBLE_SQL.format(size="5 seconds", view=view))
+    return with_window_bounds(spark.sql(on_time_window_sql(view, 5)), 5)
 
 
 def tick_sql_tumble_max(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -282,7 +288,7 @@ def tick_sql_tumble_max(spark: SparkSession, data_dir: str) -> DataFrame:
 def tick_sql_hop_max(spark: SparkSession, data_dir: str, size_s: int = 10, slide_s: int = 5) -> DataFrame:
     """SQL: largest on-time price per product over overlapping windows."""
     view = _watermarked_view(spark, data_dir, "ticks_watermarked")
-    return spark.sql(ON_TIME_HOP_SQL.format(size=f"{size_s} seconds", slide=f"{slide_s} seconds", view=view))
+    return with_window_bounds(spark.sql(on_time_window_sql(view, size_s, slide_s)), size_s)
 
 
 def seller_sessions_sql(spark: SparkSession, data_dir: str, gap_s: int = 30) -> DataFrame:
@@ -300,11 +306,9 @@ def seller_sessions(spark: SparkSession, data_dir: str, gap_s: int = 30) -> Data
     feed = _feed(spark, data_dir)
     # Block bounds need only the event times of valid messages, not the de-duplicated ticks.
     times = feed.filter(tick_is_valid(F.col("value"))).select(
-        event_timestamp(F.split("value", ",").getItem(0).try_cast("bigint")).alias("event_ts")
-    )
-    totals = session_totals(
-        parse_ticks(feed), "seller", "event_ms", gap_s * 1000, "msg_id", "event_ts", "price", bounds_from=times
+        F.split("value", ",").getItem(0).try_cast("bigint").alias("event_ms")
     )
+    totals = session_totals(parse_ticks(feed), "seller", "event_ms", gap_s * 1000, "msg_id", "price", bounds_from=times)
     return totals.select(
         "seller", "session_start", "session_end", F.col("n").alias("n_ticks"), F.col("total").alias("total_price")
     )

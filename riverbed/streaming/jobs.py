@@ -7,77 +7,19 @@ micro-batches and however often the job is stopped and restarted.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from dataclasses import dataclass
-
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riverbed.operators.best import best_row
-from riverbed.operators.ordered import BLOCK, add_blocks, running_aggregates
-from riverbed.operators.windows import is_late, window_start_ms, with_max_earlier
-from riverbed.plans.words import running_word_counts, word_occurrences
-from riverbed.sources.feeds import ARRIVAL_ORDER, parse_ticks, typed_cars, typed_ticks
+from riverbed.operators.windows import is_late, window_bounds, window_end_ms, window_start_ms
+from riverbed.plans.words import word_occurrences
+from riverbed.sources.feeds import parse_ticks, typed_cars, typed_ticks
+from riverbed.streaming.closing import WATERMARK_DELAY_MS, append_closed, closing_time, marked_ticks
+from riverbed.streaming.keyed import count_so_far, keyed_scan, last_records_sum, rising_maximum
+from riverbed.streaming.running import Locations, append_to_files, run_available, run_batches
 from riverbed.streaming.sources import once_each, stream_table
-from riverbed.streaming.state import BatchOutput, VersionedTable, read_if_exists
-
-
-STATE_STORE_KEY = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
-
-@dataclass(frozen=True)
-class Locations:
-    """Where a job keeps its checkpoint, its state tables and its output."""
-
-    checkpoint: str
-    output: str
-
-    @property
-    def state(self) -> str:
-        return f"{self.checkpoint}/state"
-
-
-def _once_per_batch(process):
-    """Wrap a ``foreachBatch`` function so its several actions read the micro-batch once.
-
-    The batch is persisted (memory and disk) only while the function runs; a lost block is
-    recomputed from the micro-batch's own lineage. An empty micro-batch (Spark runs one to
-    advance a watermark) changes no state and writes nothing: the next batch starts from
-    the newest state version below it.
-    """
-
-    def run(batch: DataFrame, batch_id: int) -> None:
-        batch.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            if not batch.isEmpty():
-                process(batch, batch_id)
-        finally:
-            batch.unpersist()
+from riverbed.streaming.state import VersionedTable, read_if_exists
 
-    return run
-
-
-def _run(stream_writer) -> None:
-    """Run a stream to the end of its available input, its state in RocksDB files, not on the heap."""
-    spark = SparkSession.active()
-    before = spark.conf.get(STATE_STORE_KEY)
-    spark.conf.set(STATE_STORE_KEY, ROCKSDB_STATE_STORE)
-    try:
-        query = stream_writer.trigger(availableNow=True).start()
-    finally:
-        spark.conf.set(STATE_STORE_KEY, before)
-    query.awaitTermination()
-
-
-def _sink_rows(out: BatchOutput, process: Callable[[DataFrame, int], None], stream: DataFrame) -> DataFrame:
-    """What the job's sink holds; an empty table with its columns if no input has arrived yet."""
-    found = out.read()
-    if found is None:
-        process(stream.sparkSession.createDataFrame([], stream.schema), 0)
-        found = out.read()
-    return found
+WINDOW_MS = 3000
 
 
 # ---------------------------------------------------------------- raw feed read
@@ -86,19 +28,9 @@ def _sink_rows(out: BatchOutput, process: Callable[[DataFrame, int], None], stre
 def read_feed_once(
     spark: SparkSession, source: str, loc: Locations, max_files: int | None = None
 ) -> DataFrame:
-    """Stream the feed's messages once each into Parquet files; the checkpoint keeps the position.
-
-    Each micro-batch's new messages are written under its batch id, so a replayed batch
-    replaces its own files.
-    """
-    out = BatchOutput(spark, loc.output)
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        out.write(batch, batch_id)
-
+    """Stream the feed's messages once each into Parquet files; the checkpoint keeps the position."""
     stream = once_each(stream_table(spark, source, max_files_per_trigger=max_files))
-    _run(stream.writeStream.foreachBatch(_once_per_batch(process)).option("checkpointLocation", f"{loc.checkpoint}/query"))
-    return _sink_rows(out, process, stream)
+    return append_to_files(stream, f"{loc.checkpoint}/query", loc.output)
 
 
 # ---------------------------------------------------------------- merge on msg_id
@@ -117,14 +49,14 @@ def land_ticks(
         ticks = parse_ticks(batch).withColumn("recv_hour", F.date_format("recv_ts", "yyyy-MM-dd-HH")).checkpoint()
         existing = read_if_exists(batch.sparkSession, target)
         if existing is not None:
-            # A micro-batch spans few arrival hours; read only those partitions of the target.
-            hours = [r[0] for r in ticks.select("recv_hour").distinct().collect()]
-            present = existing.filter(F.col("recv_hour").isin(hours)).select("recv_hour", "msg_id")
+            # A micro-batch spans few arrival hours; only those partitions of the target are read.
+            hours = ticks.select("recv_hour").distinct()
+            present = existing.select("recv_hour", "msg_id").join(hours, "recv_hour", "left_semi")
             ticks = ticks.join(present, ["recv_hour", "msg_id"], "left_anti")
         ticks.write.mode("append").partitionBy("recv_hour").parquet(target)
 
     stream = stream_table(spark, source, max_files_per_trigger=max_files)
-    _run(stream.writeStream.foreachBatch(_once_per_batch(merge)).option("checkpointLocation", f"{checkpoint}/query"))
+    run_batches(stream, merge, f"{checkpoint}/query")
     return spark.read.parquet(target).drop("recv_hour")
 
 
@@ -135,27 +67,11 @@ def running_word_count_stream(
     spark: SparkSession, source: str, loc: Locations, max_files: int | None = None
 ) -> DataFrame:
     """Every word occurrence with the word's count so far, across micro-batches and restarts."""
-    totals = VersionedTable(spark, f"{loc.state}/totals")
-    out = BatchOutput(spark, loc.output)
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        lines = batch.select("line_id", "recv_ts", "value")
-        counted = running_word_counts(lines, lines.select("recv_ts"))
-        prior = totals.before(batch_id)
-        if prior is not None:
-            counted = counted.join(prior.withColumnRenamed("n", "_prior"), "word", "left").select(
-                "line_id", "pos", "word", (F.col("running_n") + F.coalesce("_prior", F.lit(0))).alias("running_n")
-            )
-        out.write(counted, batch_id)
-        written = session.read.parquet(f"{out.root}/batch={batch_id}")
-        changed = written.groupBy("word").agg(F.max("running_n").alias("n"))
-        new_totals = changed if prior is None else prior.join(changed, "word", "left_anti").unionByName(changed)
-        totals.write(new_totals, batch_id)
-
-    stream = stream_table(spark, source, max_files_per_trigger=max_files)
-    _run(stream.writeStream.foreachBatch(_once_per_batch(process)).option("checkpointLocation", f"{loc.checkpoint}/query"))
-    return _sink_rows(out, process, stream)
+    words = word_occurrences(stream_table(spark, source, max_files_per_trigger=max_files))
+    taken = {"at": "bigint", "line_id": "bigint", "pos": "int"}
+    given = {"line_id": "bigint", "pos": "int", "running_n": "bigint"}
+    counted = keyed_scan(words.withColumn("at", F.unix_micros("recv_ts")), "word", taken, list(taken), given, count_so_far)
+    return append_to_files(counted.select("line_id", "pos", "word", "running_n"), f"{loc.checkpoint}/query", loc.output)
 
 
 # ---------------------------------------------------------------- word totals table
@@ -177,7 +93,7 @@ def word_totals_stream(spark: SparkSession, source: str, loc: Locations, max_fil
         .foreachBatch(upsert)
         .option("checkpointLocation", f"{loc.checkpoint}/query")
     )
-    _run(writer)
+    run_available(writer)
     return table.latest()
 
 
@@ -192,63 +108,18 @@ def count_window_stream(
     slide: int = 3,
     max_files: int | None = None,
 ) -> DataFrame:
-    """Per car, on every ``slide``-th record, the sum of its last ``size`` counts.
-
-    State per car: the record numbers and prefix sums of its last ``size`` records.
-    """
-    recent = VersionedTable(spark, f"{loc.state}/recent")
-    out = BatchOutput(spark, loc.output)
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        cars = typed_cars(batch)
-        prior = recent.before(batch_id)
-        blocked = add_blocks(cars, "recv_ts", bounds_from=cars)
-        scanned = running_aggregates(
-            blocked,
-            [(F.lit(1).cast("bigint"), "sum", "_r"), (F.col("count").cast("bigint"), "sum", "_s")],
-            ARRIVAL_ORDER,
-            keys=["car_id"],
-        ).drop(BLOCK)
-        if prior is not None:
-            last = prior.groupBy("car_id").agg(F.max_by(F.struct("r", "s"), "r").alias("_last"))
-            scanned = scanned.join(last, "car_id", "left").select(
-                "car_id",
-                "msg_id",
-                (F.col("_r") + F.coalesce("_last.r", F.lit(0))).alias("r"),
-                (F.col("_s") + F.coalesce("_last.s", F.lit(0))).alias("s"),
-            )
-        else:
-            scanned = scanned.select("car_id", "msg_id", F.col("_r").alias("r"), F.col("_s").alias("s"))
-        rows = scanned.checkpoint()
-        history = rows.select("car_id", "r", "s")
-        if prior is not None:
-            history = history.unionByName(prior.select("car_id", "r", "s"))
-        fires = rows.filter(F.col("r") % slide == 0)
-        earlier = history.select("car_id", (F.col("r") + size).alias("r"), F.col("s").alias("_before"))
-        fired = fires.join(earlier, ["car_id", "r"], "left").select(
-            "car_id",
-            (F.col("r") / slide).cast("bigint").alias("fire_no"),
-            "msg_id",
-            (F.col("s") - F.coalesce("_before", F.lit(0))).cast("bigint").alias("count_sum"),
-        )
-        out.write(fired, batch_id)
-        newest = history.groupBy("car_id").agg(F.max("r").alias("_max"))
-        kept = history.join(newest, "car_id").filter(F.col("r") > F.col("_max") - size).drop("_max")
-        recent.write(kept, batch_id)
-
-    stream = once_each(stream_table(spark, source, max_files_per_trigger=max_files))
-    _run(stream.writeStream.foreachBatch(_once_per_batch(process)).option("checkpointLocation", f"{loc.checkpoint}/query"))
-    return _sink_rows(out, process, stream)
+    """Per car, on every ``slide``-th record, the sum of its last ``size`` counts."""
+    cars = typed_cars(once_each(stream_table(spark, source, max_files_per_trigger=max_files)))
+    taken = {"at": "bigint", "msg_id": "bigint", "count": "int"}
+    given = {"fire_no": "bigint", "msg_id": "bigint", "count_sum": "bigint"}
+    fold = last_records_sum(size, slide)
+    fired = keyed_scan(cars.withColumn("at", F.unix_micros("recv_ts")), "car_id", taken, ["at", "msg_id"], given, fold)
+    return append_to_files(fired, f"{loc.checkpoint}/query", loc.output)
 
 
 # ---------------------------------------------------------------- watermarked windows
 
 
-WINDOW_MS = 3000
-WATERMARK_DELAY_MS = 2000
-_OPEN_COLUMNS = ["_ws", "product", "msg_id", "recv_ts", "event_ms", "seller", "price"]
-
-
 def dearest_tick_stream(
     spark: SparkSession,
     source: str,
@@ -259,100 +130,24 @@ def dearest_tick_stream(
 ) -> DataFrame:
     """Dearest tick per product and 3 s window, each window appended once when it closes.
 
-    ``timing="late_drop"``: windows of the event time; a tick is dropped when the window's
-    last millisecond is at or behind its watermark (largest earlier event time minus 2 s),
-    and a window closes when the watermark reaches its last millisecond.
-    ``timing="clamp"``: each tick is timed by the largest event time so far (never below
-    0), so none is late; a window closes once that largest time reaches its end.
-
-    State: the largest event time so far and the open windows' best ticks.
-    ``close_at_end`` says that the input has ended: the remaining windows are closed after
-    it is consumed. Leave it out while more input may come, or windows are written twice.
+    ``timing="late_drop"``: windows of the event time; late ticks are dropped.
+    ``timing="clamp"``: each tick is timed by the largest event time so far (never below 0), so none
+    is late. ``close_at_end`` says that the input has ended and closes the remaining windows.
     """
-    maxima = VersionedTable(spark, f"{loc.state}/max_event")
-    open_windows = VersionedTable(spark, f"{loc.state}/open")
-    out = BatchOutput(spark, loc.output)
-    order = [-F.col("price"), F.col("recv_ts"), F.col("msg_id")]
-
-    def finish(best: DataFrame) -> DataFrame:
-        return best.select(
-            F.timestamp_millis("_ws").alias("window_start"),
-            F.timestamp_millis(F.col("_ws") + WINDOW_MS).alias("window_end"),
-            "product",
-            "msg_id",
-            "event_ms",
-            "seller",
-            "price",
-        )
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        ticks = typed_ticks(batch)
-        prior_max_df = maxima.before(batch_id)
-        prior_row = prior_max_df.first() if prior_max_df is not None else None
-        prior_max = prior_row["max_ms"] if prior_row is not None else None
-        marked = with_max_earlier(ticks, "_me", inclusive=timing == "clamp", bounds_from=ticks)
-        if prior_max is not None:
-            marked = marked.withColumn("_me", F.greatest("_me", F.lit(prior_max).cast("bigint")))
-        if timing == "clamp":
-            clamped = F.greatest(F.col("_me"), F.lit(0).cast("bigint"))
-            on_time = marked.withColumn("_ws", window_start_ms(clamped, WINDOW_MS)).select(*_OPEN_COLUMNS)
-        else:
-            marked = marked.withColumn("_ws", window_start_ms("event_ms", WINDOW_MS))
-            on_time = marked.filter(
-                ~is_late(F.col("_ws") + F.lit(WINDOW_MS), F.col("_me") - F.lit(WATERMARK_DELAY_MS))
-            ).select(*_OPEN_COLUMNS)
-        candidates = on_time
-        prior_open = open_windows.before(batch_id)
-        if prior_open is not None:
-            candidates = candidates.unionByName(prior_open.select(*_OPEN_COLUMNS))
-        best = best_row(candidates, ["_ws", "product"], _OPEN_COLUMNS, order).select(*_OPEN_COLUMNS).checkpoint()
-        batch_max = ticks.agg(F.max("event_ms").alias("m")).first()["m"]
-        known = [v for v in (prior_max, batch_max) if v is not None]
-        new_max = max(known) if known else None
-        if new_max is None:
-            closed_cond = F.lit(False)
-        elif timing == "clamp":
-            closed_cond = F.col("_ws") + F.lit(WINDOW_MS) <= F.lit(max(new_max, 0))
-        else:
-            closed_cond = F.col("_ws") + F.lit(WINDOW_MS - 1) <= F.lit(new_max - WATERMARK_DELAY_MS)
-        out.write(finish(best.filter(closed_cond)), batch_id)
-        open_windows.write(best.filter(~closed_cond), batch_id)
-        maxima.write(session.createDataFrame([(new_max,)], "max_ms long"), batch_id)
-
-    stream = once_each(stream_table(spark, source, max_files_per_trigger=max_files))
-    _run(stream.writeStream.foreachBatch(_once_per_batch(process)).option("checkpointLocation", f"{loc.checkpoint}/query"))
-    if close_at_end:
-        close_open_windows(spark, loc)
-    return _sink_rows(out, process, stream)
-
+    ticks = marked_ticks(spark, source, loc, max_files)
+    if timing == "clamp":
+        ticks = ticks.withColumn("at", F.greatest("max_earlier_ms", "event_ms", F.lit(0).cast("bigint")))
+    else:
+        ticks = ticks.withColumn("at", F.col("event_ms")).filter(~is_late(window_end_ms("event_ms", WINDOW_MS), F.col("watermark_ms")))
+    rows = ticks.withColumn("start_ms", window_start_ms("at", WINDOW_MS)).withColumn("closes", closing_time(window_end_ms("at", WINDOW_MS)))
+    kept = ["at", "msg_id", "event_ms", "seller", "price"]
 
-def close_open_windows(spark: SparkSession, loc: Locations) -> None:
-    """Declare the input ended: append every still-open window once and clear the open set.
+    def dearest(timed: DataFrame) -> DataFrame:
+        best = F.min_by(F.struct(*kept), F.struct(-F.col("price"), F.col("recv_ts"), F.col("msg_id"))).alias("best")
+        best_rows = timed.groupBy("closes", "start_ms", "product").agg(best).select("product", "best.*")
+        return best_rows.select(*window_bounds("at", WINDOW_MS), "product", *kept[1:])
 
-    The last micro-batch is committed when this runs, so its state version is rewritten
-    without the closed windows; a later run starts from an empty open set.
-    """
-    open_windows = VersionedTable(spark, f"{loc.state}/open")
-    last = open_windows.latest_version()
-    remaining = open_windows.read(last) if last is not None else None
-    if remaining is None:
-        return
-    remaining = remaining.checkpoint()
-    out = BatchOutput(spark, loc.output)
-    out.write(
-        remaining.select(
-            F.timestamp_millis("_ws").alias("window_start"),
-            F.timestamp_millis(F.col("_ws") + WINDOW_MS).alias("window_end"),
-            "product",
-            "msg_id",
-            "event_ms",
-            "seller",
-            "price",
-        ),
-        f"end-{last}",
-    )
-    open_windows.write(remaining.limit(0), last)
+    return append_closed(loc, rows, WINDOW_MS + WATERMARK_DELAY_MS, dearest, close_at_end)
 
 
 # ---------------------------------------------------------------- key-value hash
@@ -378,7 +173,7 @@ def latest_prices_stream(
         open_store(batch.sparkSession, connection).upsert(hash_name, latest_prices(parse_ticks(batch)))
 
     stream = stream_table(spark, source, max_files_per_trigger=max_files)
-    _run(stream.writeStream.foreachBatch(upsert).option("checkpointLocation", f"{checkpoint}/query"))
+    run_available(stream.writeStream.foreachBatch(upsert).option("checkpointLocation", f"{checkpoint}/query"))
 
 
 # ---------------------------------------------------------------- native watermark windows
@@ -418,7 +213,7 @@ def windowed_max_native(
         .option("checkpointLocation", f"{loc.checkpoint}/query")
         .option("path", loc.output)
     )
-    _run(writer)
+    run_available(writer)
     return spark.read.parquet(loc.output)
 
 
@@ -431,28 +226,12 @@ def rising_max_changelog_stream(
     loc: Locations,
     max_files: int | None = None,
 ) -> DataFrame:
-    """Running top price per product as a stream of withdrawals and additions.
-
-    State: each product's largest price so far. Each micro-batch's changes are written
-    once under its batch id.
-    """
-    from riverbed.operators.changelog import rising_max_changelog
-
-    maxima = VersionedTable(spark, f"{loc.state}/max_price")
-    out = BatchOutput(spark, loc.output)
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        ticks = typed_ticks(batch)
-        prior = maxima.before(batch_id)
-        changes = rising_max_changelog(ticks, "product", "price", ARRIVAL_ORDER, "msg_id", bounds_from=ticks, seed=prior)
-        out.write(changes, batch_id)
-        batch_max = ticks.groupBy("product").agg(F.max("price").alias("price"))
-        merged = batch_max if prior is None else batch_max.unionByName(prior).groupBy("product").agg(F.max("price").alias("price"))
-        maxima.write(merged, batch_id)
-
-    stream = once_each(stream_table(spark, source, max_files_per_trigger=max_files))
-    _run(stream.writeStream.foreachBatch(_once_per_batch(process)).option("checkpointLocation", f"{loc.checkpoint}/query"))
-    return _sink_rows(out, process, stream)
+    """Running top price per product as a stream of withdrawals (change 1) and additions (change 2)."""
+    ticks = typed_ticks(once_each(stream_table(spark, source, max_files_per_trigger=max_files)))
+    taken = {"at": "bigint", "msg_id": "bigint", "price": "double"}
+    given = {"msg_id": "bigint", "change": "int", "is_add": "boolean", "price": "double"}
+    changes = keyed_scan(ticks.withColumn("at", F.unix_micros("recv_ts")), "product", taken, ["at", "msg_id"], given, rising_maximum)
+    return append_to_files(changes.select("msg_id", "change", "is_add", "product", "price"), f"{loc.checkpoint}/query", loc.output)
 
 
 # ---------------------------------------------------------------- SQL windows, exact lateness
@@ -467,59 +246,20 @@ def sql_window_max_stream(
     close_at_end: bool = False,
     max_files: int | None = None,
 ) -> DataFrame:
-    """Largest on-time price per product and window, each micro-batch queried in SQL.
+    """Largest on-time price per product and window, the stream of ticks queried in SQL.
 
-    Every micro-batch of ticks gets its per-tick watermark (largest earlier event time,
-    carried across batches, minus 2 s), is registered as a view and is aggregated by the
-    same SQL as the batch jobs (tumbling, or hopping when ``slide_s`` is given). Partial
-    maxima of open windows are state; a window is appended once when the watermark passes
-    its last millisecond.
+    The marked ticks are a view. One query deals them to their windows (tumbling, or hopping when
+    ``slide_s`` is given) without the late ones, another aggregates each window.
     """
-    from riverbed.plans.ticks import ON_TIME_HOP_SQL, ON_TIME_TUMBLE_SQL
-
-    maxima = VersionedTable(spark, f"{loc.state}/max_event")
-    partials = VersionedTable(spark, f"{loc.state}/open")
-    out = BatchOutput(spark, loc.output)
-    columns = ["product", "window_start", "window_end", "price"]
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        ticks = typed_ticks(batch)
-        prior_row = (maxima.before(batch_id) or session.createDataFrame([], "max_ms long")).first()
-        prior_max = prior_row["max_ms"] if prior_row is not None else None
-        marked = with_max_earlier(ticks, "_me", bounds_from=ticks)
-        if prior_max is not None:
-            marked = marked.withColumn("_me", F.greatest("_me", F.lit(prior_max).cast("bigint")))
-        marked.withColumn("watermark_ms", F.col("_me") - F.lit(WATERMARK_DELAY_MS)).createOrReplaceTempView(
-            "ticks_batch"
-        )
-        if slide_s:
-            sql = ON_TIME_HOP_SQL.format(size=f"{size_s} seconds", slide=f"{slide_s} seconds", view="ticks_batch")
-        else:
-            sql = ON_TIME_TUMBLE_SQL.format(size=f"{size_s} seconds", view="ticks_batch")
-        found = session.sql(sql).select(*columns)
-        prior_open = partials.before(batch_id)
-        if prior_open is not None:
-            found = found.unionByName(prior_open.select(*columns))
-        merged = found.groupBy("product", "window_start", "window_end").agg(F.max("price").alias("price")).checkpoint()
-        batch_max = ticks.agg(F.max("event_ms").alias("m")).first()["m"]
-        known = [v for v in (prior_max, batch_max) if v is not None]
-        new_max = max(known) if known else None
-        if new_max is None:
-            closed = F.lit(False)
-        else:
-            closed = F.unix_millis("window_end") - F.lit(1) <= F.lit(new_max - WATERMARK_DELAY_MS)
-        out.write(merged.filter(closed), batch_id)
-        partials.write(merged.filter(~closed), batch_id)
-        maxima.write(session.createDataFrame([(new_max,)], "max_ms long"), batch_id)
+    from riverbed.plans.ticks import WINDOWED_TICKS_SQL, with_window_bounds
 
-    stream = once_each(stream_table(spark, source, max_files_per_trigger=max_files))
-    _run(stream.writeStream.foreachBatch(_once_per_batch(process)).option("checkpointLocation", f"{loc.checkpoint}/query"))
-    if close_at_end:
-        last = partials.latest_version()
-        remaining = partials.read(last) if last is not None else None
-        if remaining is not None:
-            remaining = remaining.checkpoint()
-            out.write(remaining, f"end-{last}")
-            partials.write(remaining.limit(0), last)
-    return _sink_rows(out, process, stream)
+    marked_ticks(spark, source, loc, max_files).createOrReplaceTempView("marked_ticks")
+    sql = WINDOWED_TICKS_SQL.format(view="marked_ticks", size_ms=size_s * 1000, slide_ms=(slide_s or size_s) * 1000)
+    rows = spark.sql(sql).withColumn("closes", closing_time(F.try_add("start_ms", F.lit(size_s * 1000))))
+
+    def largest(timed: DataFrame) -> DataFrame:
+        timed.createOrReplaceTempView("windowed_ticks")
+        found = spark.sql("SELECT product, start_ms, max(price) AS price FROM windowed_ticks GROUP BY closes, start_ms, product")
+        return with_window_bounds(found, size_s)
+
+    return append_closed(loc, rows, size_s * 1000 + WATERMARK_DELAY_MS, largest, close_at_end)

@@ -1,140 +1,93 @@
 """Resumable stream jobs that write each closed window, session or leaderboard once.
 
-Input arrives in arrival order, as for :mod:`riverbed.streaming.jobs`. Open windows are state;
-``close_at_end`` says that the input has ended and closes what is still open.
+Input arrives in arrival order, as for :mod:`riverbed.streaming.jobs`. ``close_at_end`` says that the
+input has ended and closes what is still open.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
+import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from riverbed.operators.grouping import apply_in_order
-from riverbed.operators.sessions import with_session_start
-from riverbed.operators.windows import is_late, window_start_ms, with_max_earlier
-from riverbed.sources.feeds import event_timestamp, tick_is_valid, typed_cars, typed_ticks
-from riverbed.streaming.jobs import WATERMARK_DELAY_MS, WINDOW_MS, Locations, _once_per_batch, _run, _sink_rows
+from riverbed.operators.windows import is_late, window_bounds, window_end_ms, window_start_ms
+from riverbed.session import ship_code
+from riverbed.sources.feeds import event_timestamp, tick_is_valid, typed_cars
+from riverbed.streaming.closing import WATERMARK_DELAY_MS, append_closed, closing_time, marked_ticks
+from riverbed.streaming.jobs import WINDOW_MS
+from riverbed.streaming.running import Locations, run_available
 from riverbed.streaming.sources import once_each, stream_lines, stream_table
-from riverbed.streaming.state import BatchOutput, VersionedTable
+from riverbed.streaming.state import VersionedTable
 
 HOUR_MS = 3_600_000
 
 
-def _append_closed(
-    stream: DataFrame,
-    loc: Locations,
-    collect_open: Callable[[DataFrame, DataFrame | None, int], tuple[DataFrame, Column]],
-    finish: Callable[[DataFrame], DataFrame],
-    close_at_end: bool,
-) -> DataFrame:
-    """Run ``stream``; append what closes in each micro-batch and keep the rest as state.
-
-    ``collect_open(batch, earlier, batch_id)`` merges a micro-batch into the open rows of earlier
-    ones and tells which of them are closed now; ``finish`` makes output rows of closed ones.
-    """
-    spark = stream.sparkSession
-    still_open = VersionedTable(spark, f"{loc.state}/open")
-    out = BatchOutput(spark, loc.output)
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        rows, closed = collect_open(batch, still_open.before(batch_id), batch_id)
-        rows = rows.withColumn("_closed", F.coalesce(closed, F.lit(False))).checkpoint()
-        out.write(finish(rows.filter("_closed").drop("_closed")), batch_id)
-        still_open.write(rows.filter("NOT _closed").drop("_closed"), batch_id)
-
-    _run(stream.writeStream.foreachBatch(_once_per_batch(process)).option("checkpointLocation", f"{loc.checkpoint}/query"))
-    last = still_open.latest_version() if close_at_end else None
-    remaining = still_open.read(last) if last is not None else None
-    if remaining is not None:
-        remaining = remaining.checkpoint()
-        out.write(finish(remaining), f"end-{last}")
-        still_open.write(remaining.limit(0), last)
-    return _sink_rows(out, process, stream)
-
-
-class EventClock:
-    """The largest event time so far, carried from one micro-batch to the next."""
-
-    def __init__(self, spark: SparkSession, loc: Locations):
-        self.table = VersionedTable(spark, f"{loc.state}/max_event")
-
-    def mark(self, ticks: DataFrame, batch_id: int) -> tuple[DataFrame, Column]:
-        """Ticks with their ``watermark_ms``, and the watermark after the whole micro-batch."""
-        spark = ticks.sparkSession
-        before = self.table.before(batch_id)
-        seen = [before.first()["max_ms"] if before is not None else None, ticks.agg(F.max("event_ms")).first()[0]]
-        newest = max((ms for ms in seen if ms is not None), default=None)
-        self.table.write(spark.createDataFrame([(newest,)], "max_ms long"), batch_id)
-        earlier = F.greatest(F.col("_me"), F.lit(seen[0]).cast("bigint"))
-        marked = with_max_earlier(ticks, "_me").withColumn("watermark_ms", earlier - F.lit(WATERMARK_DELAY_MS))
-        return marked.drop("_me"), F.lit(newest).cast("bigint") - F.lit(WATERMARK_DELAY_MS)
-
-
 # ---------------------------------------------------------------- car totals per window
 
 
 def car_traffic_stream(
     spark: SparkSession, source: str, loc: Locations, close_at_end: bool = False, max_files: int | None = None
 ) -> DataFrame:
-    """Each car's records and count sum per 3 s window, and per 6 s window every 3 s, of arrival time."""
-    keys = ["size_s", "car_id", "window_start", "window_end"]
-
-    def collect_open(batch: DataFrame, earlier: DataFrame | None, batch_id: int) -> tuple[DataFrame, Column]:
-        cars = typed_cars(batch)
-        sizes = [(3, F.window("recv_ts", "3 seconds")), (6, F.window("recv_ts", "6 seconds", "3 seconds"))]
-        parts = [
-            cars.select(F.lit(size).alias("size_s"), "car_id", "count", window.alias("w"))
-            .groupBy("size_s", "car_id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"))
-            .agg(F.count(F.lit(1)).alias("n"), F.sum("count").alias("count_sum"))
-            for size, window in sizes
-        ]
-        sums = parts[0].unionByName(parts[1])
-        if earlier is not None:
-            sums = sums.unionByName(earlier).groupBy(*keys).agg(F.sum("n").alias("n"), F.sum("count_sum").alias("count_sum"))
-        return sums, F.col("window_end") <= F.lit(batch.agg(F.max("recv_ts")).first()[0])
-
-    stream = once_each(stream_table(spark, source, max_files_per_trigger=max_files))
-    return _append_closed(stream, loc, collect_open, lambda rows: rows.select(*keys, "n", "count_sum"), close_at_end)
+    """Each car's records and count sum per 3 s window, and per 6 s window every 3 s, of arrival time.
+
+    Windows of both sizes share one aggregation: each record goes to one short and two long ones.
+    """
+    cars = typed_cars(once_each(stream_table(spark, source, max_files_per_trigger=max_files)))
+    start = window_start_ms(F.unix_millis("recv_ts"), 3000)
+    windows = [F.struct(F.lit(size).alias("size_s"), (start - F.lit(back)).alias("start_ms")) for size, back in ((3, 0), (6, 0), (6, 3000))]
+    rows = cars.select("car_id", "count", F.explode(F.array(*windows)).alias("w")).select("car_id", "count", "w.*")
+    rows = rows.withColumn("closes", closing_time(F.col("start_ms") + F.col("size_s") * 1000))
+
+    def totals(timed: DataFrame) -> DataFrame:
+        sums = timed.groupBy("closes", "size_s", "car_id", "start_ms").agg(F.count("count").alias("n"), F.sum("count").alias("count_sum"))
+        bounds = [F.timestamp_millis("start_ms").alias("window_start"), F.timestamp_millis(F.col("start_ms") + F.col("size_s") * 1000).alias("window_end")]
+        return sums.select("size_s", "car_id", *bounds, "n", "count_sum")
+
+    found = append_closed(loc, rows, 6000, totals, False)
+    # More than one micro-batch may have been read, so the end is declared only after all of them.
+    return append_closed(loc, rows, 6000, totals, True) if close_at_end else found
 
 
 # ---------------------------------------------------------------- price candles
 
 
-def price_candle(key: tuple, rows: pd.DataFrame) -> list[tuple]:
+def price_candle(key: tuple, rows: pd.DataFrame) -> tuple:
     """Tick count, opening, highest, lowest and closing price of one window's ticks in event order."""
-    price = rows["price"]
-    return [(int(key[0]), key[1], len(rows), price.iloc[0], price.max(), price.min(), price.iloc[-1])]
+    price = rows["price"].to_numpy()
+    return len(price), price[0], price.max(), price.min(), price[-1]
 
 
 def price_candles_stream(
     spark: SparkSession, source: str, loc: Locations, close_at_end: bool = False, max_files: int | None = None
 ) -> DataFrame:
     """Candles per product and 3 s event-time window, by :func:`price_candle` on each closed window."""
-    clock = EventClock(spark, loc)
-    columns = ["_ws", "product", "event_ms", "recv_ts", "msg_id", "price"]
-    schema = "start_ms bigint, product string, n bigint, open double, high double, low double, close double"
-
-    def collect_open(batch: DataFrame, earlier: DataFrame | None, batch_id: int) -> tuple[DataFrame, Column]:
-        marked, watermark = clock.mark(typed_ticks(batch), batch_id)
-        marked = marked.withColumn("_ws", window_start_ms("event_ms", WINDOW_MS))
-        window_end = F.col("_ws") + F.lit(WINDOW_MS)
-        on_time = marked.filter(~is_late(window_end, F.col("watermark_ms"))).select(*columns)
-        return on_time if earlier is None else on_time.unionByName(earlier), is_late(window_end, watermark)
-
-    def finish(rows: DataFrame) -> DataFrame:
-        candles = apply_in_order(rows, ["_ws", "product"], ["event_ms", "recv_ts", "msg_id"], price_candle, schema)
-        return candles.select(
-            "product",
-            event_timestamp(F.col("start_ms")).alias("window_start"),
-            event_timestamp(F.col("start_ms") + F.lit(WINDOW_MS)).alias("window_end"),
-            *["n", "open", "high", "low", "close"],
-        )
-
-    stream = once_each(stream_table(spark, source, max_files_per_trigger=max_files))
-    return _append_closed(stream, loc, collect_open, finish, close_at_end)
+    ship_code(spark)
+    ticks = marked_ticks(spark, source, loc, max_files)
+    end = window_end_ms("event_ms", WINDOW_MS)
+    rows = ticks.filter(~is_late(end, F.col("watermark_ms"))).withColumn("start_ms", window_start_ms("event_ms", WINDOW_MS)).withColumn("closes", closing_time(end))
+    order = ["event_ms", "recv_ts", "msg_id"]
+
+    def apply(batches):
+        for windows in batches:
+            sizes = windows["ticks"].str.len().to_numpy()
+            ticks = pd.DataFrame.from_records([tick for window in windows["ticks"] for tick in window], columns=[*order, "price"])
+            ticks["window"] = np.repeat(np.arange(len(sizes)), sizes)
+            ticks = ticks.sort_values(["window", *order], ignore_index=True)
+            ends = np.cumsum(sizes)
+            found = [
+                (product, int(ticks["event_ms"].iat[stop - 1]), *price_candle((start, product), ticks.iloc[stop - size : stop]))
+                for product, start, size, stop in zip(windows["product"], windows["start_ms"], sizes, ends)
+            ]
+            yield pd.DataFrame.from_records(found, columns=["product", "any_ms", "n", "open", "high", "low", "close"])
+
+    def candles(timed: DataFrame) -> DataFrame:
+        held = F.collect_list(F.struct("event_ms", F.unix_micros("recv_ts").alias("recv_ts"), "msg_id", "price")).alias("ticks")
+        windows = timed.groupBy("closes", "start_ms", "product").agg(held).select("product", "start_ms", "ticks")
+        applied = windows.mapInPandas(apply, "product string, any_ms long, n long, open double, high double, low double, close double")
+        return applied.select("product", *window_bounds("any_ms", WINDOW_MS), "n", "open", "high", "low", "close")
+
+    return append_closed(loc, rows, WINDOW_MS + WATERMARK_DELAY_MS, candles, close_at_end)
 
 
 # ---------------------------------------------------------------- sessions
@@ -152,44 +105,19 @@ def seller_sessions_stream(
 
     State holds one row per open session, never its ticks.
     """
-    clock = EventClock(spark, loc)
-    totals = [F.max("last_ms").alias("last_ms"), F.sum("n").alias("n"), F.sum("total").alias("total")]
-
-    def collect_open(batch: DataFrame, earlier: DataFrame | None, batch_id: int) -> tuple[DataFrame, Column]:
-        marked, watermark = clock.mark(typed_ticks(batch), batch_id)
-        on_time = marked.filter(~is_late(F.col("event_ms") + F.lit(gap_ms), F.col("watermark_ms")))
-        sessions = (
-            with_session_start(on_time, "seller", "event_ms", gap_ms, "msg_id", "event_ts", out="start_ms")
-            .select("seller", "start_ms", F.col("event_ms").alias("last_ms"), F.lit(1).alias("n"), F.col("price").alias("total"))
-            .groupBy("seller", "start_ms")
-            .agg(*totals)
-        )
-        if earlier is not None:
-            in_order = Window.partitionBy("seller").orderBy("start_ms", "last_ms")
-            before = F.max("last_ms").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-            starts = F.when(before.isNull() | (F.col("start_ms") - before >= gap_ms), F.col("start_ms"))
-            sessions = (
-                sessions.unionByName(earlier)
-                .withColumn("_new", starts)
-                .withColumn("start_ms", F.max("_new").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
-                .groupBy("seller", "start_ms")
-                .agg(*totals)
-            )
-        # The earliest tick that can still be on time has this event time.
-        next_ms = watermark - F.lit(gap_ms - 2)
-        return sessions, next_ms - F.col("last_ms") >= gap_ms
-
-    def finish(rows: DataFrame) -> DataFrame:
-        return rows.select(
-            "seller",
-            event_timestamp(F.col("start_ms")).alias("session_start"),
-            event_timestamp(F.col("last_ms") + F.lit(gap_ms)).alias("session_end"),
-            F.col("n").alias("n_ticks"),
-            F.col("total").alias("total_price"),
-        )
-
-    stream = once_each(stream_table(spark, source, max_files_per_trigger=max_files))
-    return _append_closed(stream, loc, collect_open, finish, close_at_end)
+    ticks = marked_ticks(spark, source, loc, max_files)
+    on_time = ticks.filter(~is_late(F.try_add("event_ms", F.lit(gap_ms)), F.col("watermark_ms")))
+
+    def sessions(timed: DataFrame) -> DataFrame:
+        # A tick that comes a full gap after the last one starts a new session.
+        windows = F.session_window("closes", f"{gap_ms * 1000 - 1} microseconds")
+        bounds = [F.min("event_ms").alias("first_ms"), F.max("event_ms").alias("last_ms")]
+        totals = timed.groupBy(windows, "seller").agg(*bounds, F.count("event_ms").alias("n_ticks"), F.sum("price").alias("total_price"))
+        end = event_timestamp(F.try_add("last_ms", F.lit(gap_ms))).alias("session_end")
+        return totals.select("seller", event_timestamp(F.col("first_ms")).alias("session_start"), end, "n_ticks", "total_price")
+
+    # Until the watermark is two gaps behind, a tick that is just on time could still extend the session.
+    return append_closed(loc, on_time.withColumn("closes", closing_time(F.col("event_ms"))), gap_ms + WATERMARK_DELAY_MS, sessions, close_at_end)
 
 
 # ---------------------------------------------------------------- leaderboard
@@ -200,35 +128,22 @@ def best_sellers_stream(
 ) -> DataFrame:
     """The ``k`` products sold most often in each hour, from a stream of plain sale lines.
 
-    Equal lines are one sale delivered again. Totals per hour and product are state; the
+    Equal lines are one sale delivered again. Spark keeps the totals per hour and product; the
     leaderboard is written anew after each micro-batch.
     """
-    totals = VersionedTable(spark, f"{loc.state}/totals")
     board = VersionedTable(spark, loc.output)
-    sums = [F.sum("n_sales").alias("n_sales"), F.sum("turnover").alias("turnover")]
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        parts = F.split("value", ",", -1)
-        event_ms = parts[0].try_cast("bigint")
-        sales = batch.select(
-            (event_ms - F.pmod(event_ms, F.lit(HOUR_MS))).alias("hour_ms"),
-            parts[2].alias("product"),
-            F.lit(1).alias("n_sales"),
-            parts[3].try_cast("double").alias("turnover"),
-        )
-        merged = sales.groupBy("hour_ms", "product").agg(*sums)
-        earlier = totals.before(batch_id)
-        if earlier is not None:
-            merged = merged.unionByName(earlier).groupBy("hour_ms", "product").agg(*sums)
-        merged = merged.checkpoint()
-        totals.write(merged, batch_id)
+    lines = stream_lines(spark, folder, max_files).filter(tick_is_valid(F.col("value"))).dropDuplicates(["value"])
+    parts = F.split("value", ",", -1)
+    sales = lines.select(window_start_ms(parts[0].try_cast("bigint"), HOUR_MS).alias("hour_ms"), parts[2].alias("product"), parts[3].try_cast("double").alias("price"))
+    totals = sales.groupBy("hour_ms", "product").agg(F.count("product").alias("n_sales"), F.sum("price").alias("turnover"))
+
+    def rank(found: DataFrame, batch_id: int) -> None:
         best_first = Window.partitionBy("hour_ms").orderBy(F.desc("n_sales"), "product")
-        ranked = merged.withColumn("place", F.row_number().over(best_first)).filter(F.col("place") <= k)
-        hour = event_timestamp(F.col("hour_ms")).alias("hour_start")
-        board.write(ranked.select(hour, "place", "product", "n_sales", "turnover"), batch_id)
+        ranked = found.withColumn("place", F.row_number().over(best_first)).filter(F.col("place") <= k)
+        board.write(ranked.select(event_timestamp(F.col("hour_ms")).alias("hour_start"), "place", "product", "n_sales", "turnover"), batch_id)
 
-    stream = stream_lines(spark, folder, max_files).filter(tick_is_valid(F.col("value"))).dropDuplicates(["value"])
-    _run(stream.writeStream.foreachBatch(_once_per_batch(process)).option("checkpointLocation", f"{loc.checkpoint}/query"))
+    writer = totals.writeStream.outputMode("complete").foreachBatch(rank)
+    run_available(writer.option("checkpointLocation", f"{loc.checkpoint}/query"))
     if board.latest_version() is None:
-        process(spark.createDataFrame([], stream.schema), 0)
+        rank(spark.createDataFrame([], totals.schema), 0)
     return board.latest()

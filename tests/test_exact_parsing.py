@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from riverbed.functions.fields import is_int32, split_like_java
 from riverbed.operators.sessions import session_totals
 from riverbed.operators.user_functions import identity_partitions, map_partitions
-from riverbed.plans import school, ticks
+from riverbed.plans import school, streams, ticks
 from riverbed.plans.nodes import endpoints
 from riverbed.sources.delimited import MalformedInputError
 from riverbed.sources.feeds import parse_ticks
@@ -32,13 +32,48 @@ def test_fields_may_not_end_in_a_line_break(spark):
     assert tokens == ["a", "\n"]
 
 
-def test_ticks_far_in_the_future_keep_time_window_and_session(spark):
-    feed = _feed(spark, ["1772000000000,ann,p1,1.0", f"{FAR_MS},ann,p1,2.0"])
-    found = parse_ticks(feed)
-    assert found.where("event_ts is null").count() == 0
-    found.withColumn("watermark_ms", F.lit(None).cast("long")).createOrReplaceTempView("far_ticks")
-    assert spark.sql(ticks.ON_TIME_TUMBLE_SQL.format(size="5 seconds", view="far_ticks")).count() == 2
-    assert session_totals(found, "seller", "event_ms", 30_000, "msg_id", "event_ts", "price").count() == 2
+# Made-up times that no timestamp can hold, after ordinary ticks and so without effect on them.
+FAR = [10**17, 2**63 - 1, -(2**63), -(2**63) + 5000]
+NEAR = ["1772000000000,ann,p1,1.0", f"{FAR_MS},ann,p1,2.0"]
+
+
+@pytest.fixture()
+def feeds(spark):
+    """Ordinary ticks, and the same with far ones behind them."""
+    return _feed(spark, NEAR), _feed(spark, NEAR + [f"{ms},bo,p2,1.5" for ms in FAR])
+
+
+def _tables(tmp_path, feeds):
+    for name, feed in zip(("near", "far"), feeds):
+        feed.coalesce(1).write.parquet(str(tmp_path / name / "tick_feed.parquet"))
+        yield str(tmp_path / name)
+
+
+JOBS = [
+    ticks.tick_window_max_by_late_drop, ticks.tick_window_max_event_time, ticks.tick_window_max_by_clamp, ticks.tick_window_apply,
+    ticks.seller_sessions, ticks.late_price_corrections, ticks.tick_late_flags, ticks.tick_event_time_clamp, ticks.tick_sql_window_bounds,
+    ticks.tick_sql_hop_max, streams.tick_window_max_by_resumable, streams.tick_sql_window_bounds, streams.product_price_candles,
+    streams.seller_sessions_live,
+]
+
+
+@pytest.mark.parametrize("job", JOBS, ids=lambda job: f"{job.__module__.split('.')[-1]}-{job.__name__}")
+def test_far_times_leave_other_rows_alone(spark, tmp_path, feeds, job):
+    near, far = (sorted(map(tuple, job(spark, folder).collect()), key=repr) for folder in _tables(tmp_path, feeds))
+    assert [row for row in near if row not in far] == [] and len(far) >= len(near)
+    # The far ticks are on time only in so far as nothing newer came before: 10 ** 17 and the largest number.
+    if job in (ticks.tick_window_apply, streams.product_price_candles, ticks.tick_window_max_by_late_drop):
+        assert len(far) == len(near) + 2
+
+
+def test_sessions_split_at_any_distance(spark, feeds):
+    found = session_totals(parse_ticks(feeds[1]), "seller", "event_ms", 30_000, "msg_id", "price").collect()
+    assert sorted((r.seller, r.n) for r in found) == [("ann", 1), ("ann", 1), ("bo", 1), ("bo", 1), ("bo", 2)]
+
+
+def test_many_separators_split_at_once(spark):
+    df = spark.createDataFrame([("," * 1_000_000 + "a" + "," * 1_000_000,), ("," * 1_000_000,)], "v string")
+    assert [r.n for r in df.select(F.size(split_like_java("v")).alias("n")).collect()] == [1_000_001, 0]
 
 
 def test_only_one_valid_json_object_counts(spark):

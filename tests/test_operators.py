@@ -27,8 +27,9 @@ def _feed(spark, values):
 
 
 def test_row_report_values_and_file_order(spark, tmp_path):
-    students = school.parse_roster(_lines(spark, ["1,a,1班", "2,b,1班", "3,c,2班", "4,d,2班", "5,e,3班"]))
-    marks = school.parse_marks(_lines(spark, ["1,98,88,77", "2,99,89,77", "3,83,76,74", "4,84,77,75", "9,1,1,1"]))
+    # One student without marks, one without a roster line; lines are ordered by the first subject.
+    students = school.parse_roster(_lines(spark, ["10,ana,red", "11,ben,red", "12,cem,blue", "13,dee,green"]))
+    marks = school.parse_marks(_lines(spark, ["10,50,60,70", "11,51,61,72", "12,8,9,10", "99,1,1,1"]))
     rows = school.report_rows(students, marks)
     out = str(tmp_path / "report")
     write_sorted_text(rows, school.report_line(rows), [F.col("chinese").asc()], out)
@@ -36,7 +37,7 @@ def test_row_report_values_and_file_order(spark, tmp_path):
     assert len(files) == 1
     with open(os.path.join(out, files[0]), encoding="utf-8") as fh:
         lines = fh.read().splitlines()
-    assert lines == ["Info(2班,83,76,74,234)", "Info(1班,98,88,77,264)"]
+    assert lines == ["Info(blue,8,9,10,27)", "Info(red,50,60,71,182)"]
 
 
 def test_lenient_roster_keeps_five_of_seven(spark):
@@ -53,42 +54,29 @@ def test_strict_parse_names_the_bad_line(spark):
         parse_lines_strict(_lines(spark, ["1,a,c1", "x,b,c1"]), school.ROSTER_SCHEMA, "roster", "line_no")
 
 
-SCORES = [(1, "botany", 90.0), (2, "geometry", 20.0), (3, "rhetoric", 30.0), (4, "optics", 40.0),
-          (5, "botany", 50.0), (6, "optics", 60.0), (7, "botany", 70.0), (8, "botany", 20.0)]
-CLASSES = [(1, "row_1"), (2, "row_1"), (3, "row_2"), (4, "row_2"), (5, "row_3"),
-           (6, "row_3"), (7, "row_4"), (8, "row_1")]
+def test_best_row_prefers_the_first_of_equal_scores(spark):
+    # Rules: a tie goes to the smaller id, a group of one keeps its row, a null group is a group.
+    rows = [("north", 9, 7.5), ("north", 3, 7.5), ("north", 4, 2.0), ("south", 6, -1.0), (None, 8, 0.0)]
+    df = spark.createDataFrame(rows, "region string, id int, score double")
+    best = best_row(df, ["region"], ["id", "score"], [-F.col("score"), F.col("id")])
+    assert {r.region: (r.id, r.score) for r in best.collect()} == {"north": (3, 7.5), "south": (6, -1.0), None: (8, 0.0)}
+    worst = best_row(df, ["region"], ["id"], [F.col("score"), F.col("id")])
+    assert {r.region: r.id for r in worst.collect()} == {"north": 4, "south": 6, None: 8}
 
 
-def test_best_row_per_row_and_subject(spark):
-    scores = spark.createDataFrame(SCORES, "id int, subject string, score double")
-    classes = spark.createDataFrame(CLASSES, "id int, clazz string")
-    joined = scores.join(classes, "id")
-    best = best_row(joined, ["clazz", "subject"], ["id", "score"], [-F.col("score"), F.col("id")])
-    assert sorted(r.id for r in best.collect()) == [1, 2, 3, 4, 5, 6, 7]
-
-
-def test_aggregates_per_subject(spark):
-    scores = spark.createDataFrame(SCORES[:7], "id int, subject string, score double")
-    top = {r.subject: r.m for r in max_value(scores, ["subject"], "score", "m").collect()}
-    low = {r.subject: r.m for r in min_value(scores, ["subject"], "score", "m").collect()}
-    min_by = {r.subject: r.id for r in best_row(scores, ["subject"], ["id"], [F.col("score"), F.col("id")]).collect()}
-    first = {r.subject: r.id for r in best_row(scores, ["subject"], ["id"], [F.col("id")]).collect()}
-    assert top == {"botany": 90.0, "geometry": 20.0, "rhetoric": 30.0, "optics": 60.0}
-    assert low == {"botany": 50.0, "geometry": 20.0, "rhetoric": 30.0, "optics": 40.0}
-    assert min_by == {"botany": 5, "geometry": 2, "rhetoric": 3, "optics": 4}
-    assert first == {"botany": 1, "geometry": 2, "rhetoric": 3, "optics": 4}
+def test_largest_and_smallest_value_skip_nulls(spark):
+    df = spark.createDataFrame([("x", None), ("x", -2.5), ("x", 0.5), ("y", 1.0)], "g string, v double")
+    assert {r.g: r.m for r in max_value(df, ["g"], "v", "m").collect()} == {"x": 0.5, "y": 1.0}
+    assert {r.g: r.m for r in min_value(df, ["g"], "v", "m").collect()} == {"x": -2.5, "y": 1.0}
 
 
 def test_lookup_keeps_every_row_and_last_side_row_wins(spark):
-    people = spark.createDataFrame([(1, 1, "Orla"), (2, 2, "Pavel"), (3, 2, "Quinn"), (4, None, "nobody")],
-                                   "id int, key long, name string")
-    side = spark.createDataFrame([(1, 1, "only note", 0), (2, 2, "first note", 1), (2, 3, "second note", 2)],
-                                 "id int, key long, text string, seq int")
+    # Rules: the row with the highest sequence number wins; no match and a null key give null.
+    orders = spark.createDataFrame([("o1", 70), ("o2", 70), ("o3", 71), ("o4", None)], "o string, key long")
+    side = spark.createDataFrame([(70, "new", 5), (70, "old", 4), (72, "unused", 1)], "key long, text string, seq int")
     reduced = latest_per_key(side, "key", ["text"], "seq")
-    got = enrich(people, reduced, "key", "key").select("id", "name", "text").orderBy("id").collect()
-    assert [tuple(r) for r in got] == [
-        (1, "Orla", "only note"), (2, "Pavel", "first note"), (3, "Quinn", "first note"), (4, "nobody", None),
-    ]
+    found = {r.o: r.text for r in enrich(orders, reduced, "key", "key").collect()}
+    assert found == {"o1": "new", "o2": "new", "o3": None, "o4": None}
 
 
 def _parsed_plan(df, capsys) -> str:
@@ -117,17 +105,9 @@ def test_running_word_count_per_occurrence(spark):
     assert [(r.word, r.running_n) for r in got] == [("to", 1), ("be", 1), ("or", 1), ("not", 1), ("to", 2), ("be", 2)]
 
 
-# Sale ticks in arrival order (made up for the test): a tie, a window boundary, a late tick.
-SALES = [
-    "1771234568000,tomas,pc2,41.5",
-    "1771234568500,mira,pc2,47.25",
-    "1771234568900,yusuf,pc2,47.25",
-    "1771234569000,mira,pc1,100.0",
-    "1771234575000,tomas,pc1,300.0",
-    "1771234567000,ada,pc2,9000.0",
-    "1771234576000,mira,pc2,50.0",
-    "not,a,tick",
-]
+# Made-up ticks in arrival order, for 3 s windows. Two equal prices share a window; the third tick
+# moves the watermark to 18000, so the fourth is late by a hair and the fifth is not.
+SALES = ["12000,ines,k1,8", "14999,omar,k1,8", "20000,ines,k2,1", "17999,omar,k1,99", "18001,ines,k1,3", "20500,ines,k1"]
 
 
 def _windows(df):
@@ -137,35 +117,27 @@ def _windows(df):
 
 def test_late_drop_and_clamp_windows(spark):
     sales = parse_ticks(_feed(spark, SALES))
-    drop = _windows(ticks.dearest_tick_per_window(sales))
-    clamp = _windows(ticks.dearest_tick_clamped(sales))
-    assert drop == {("pc2", 1771234566000): (47.25, 1), ("pc1", 1771234569000): (100.0, 3),
-                    ("pc1", 1771234575000): (300.0, 4), ("pc2", 1771234575000): (50.0, 6)}
-    assert clamp == {("pc2", 1771234566000): (47.25, 1), ("pc1", 1771234569000): (100.0, 3),
-                     ("pc1", 1771234575000): (300.0, 4), ("pc2", 1771234575000): (9000.0, 5)}
+    assert _windows(ticks.dearest_tick_per_window(sales)) == {("k1", 12000): (8.0, 0), ("k2", 18000): (1.0, 2), ("k1", 18000): (3.0, 4)}
+    assert _windows(ticks.dearest_tick_clamped(sales)) == {("k1", 12000): (8.0, 0), ("k2", 18000): (1.0, 2), ("k1", 18000): (99.0, 3)}
 
 
 def test_window_max_takes_other_fields_from_first_tick(spark):
-    sales = parse_ticks(_feed(spark, SALES))
-    got = ticks.top_price_first_fields(sales).filter(F.col("product") == "pc2").orderBy("window_start").first()
-    assert (got.event_ms, got.seller, got.price) == (1771234568000, "tomas", 47.25)
+    sales = parse_ticks(_feed(spark, ["3100,ines,k1,2", "3200,omar,k1,6"]))
+    assert [(r.event_ms, r.seller, r.price) for r in ticks.top_price_first_fields(sales).collect()] == [(3100, "ines", 6.0)]
 
 
 def test_latest_price_text(spark):
-    entries = ticks.latest_prices(parse_ticks(_feed(spark, SALES + ["1771234577000,mira,pc3,10000000.0"])))
-    got = {r.field: r.value for r in entries.collect()}
-    assert got == {"pc1": "300.0", "pc2": "50.0", "pc3": "1.0E7"}
+    entries = ticks.latest_prices(parse_ticks(_feed(spark, ["1,a,k1,7", "2,a,k2,0.25", "0,b,k1,12500000"])))
+    assert {r.field: r.value for r in entries.collect()} == {"k1": "1.25E7", "k2": "0.25"}
 
 
 def test_changelog_withdraws_and_adds(spark):
     from riverbed.operators.changelog import rising_max_changelog
 
-    sales = parse_ticks(_feed(spark, SALES))
+    # An equal and a lower price change nothing.
+    sales = parse_ticks(_feed(spark, ["1,a,k1,4", "2,a,k1,4", "3,a,k1,9", "4,a,k1,5", "5,a,k2,-1"]))
     log = rising_max_changelog(sales, "product", "price", ["recv_ts", "msg_id"], "msg_id").collect()
-    net = {}
-    for r in log:
-        net.setdefault(r.product, []).append(r.price if r.is_add else -r.price)
-    assert {k: sum(v) for k, v in net.items()} == {"pc1": 300.0, "pc2": 9000.0}
+    assert sorted((r.msg_id, r.change, r.is_add, r.price) for r in log) == [(0, 2, True, 4.0), (2, 1, False, 4.0), (2, 2, True, 9.0), (4, 2, True, -1.0)]
 
 
 def test_count_windows(spark):
@@ -203,8 +175,8 @@ def test_sessions_across_many_small_blocks(spark, blocks):
     # Made-up events: one busy key spread over many blocks, gaps of exactly and just under 30 s.
     times = [0, 10, 29_999, 59_999, 89_999, 119_998, 200_000, 200_000, 229_999, 400_000]
     rows = [("hot", i, t, 1.0) for i, t in enumerate(times)] + [("cold", 100 + i, t * 7, 2.0) for i, t in enumerate(times[:4])]
-    df = spark.createDataFrame(rows, "k string, id long, ms long, v double").withColumn("ts", F.timestamp_millis("ms"))
-    got = session_totals(df, "k", "ms", 30_000, "id", "ts", "v", blocks=blocks).collect()
+    df = spark.createDataFrame(rows, "k string, id long, ms long, v double")
+    got = session_totals(df, "k", "ms", 30_000, "id", "v", blocks=blocks).collect()
     found = sorted((r.k, int(r.session_start.replace(tzinfo=dt.timezone.utc).timestamp() * 1000), r.n) for r in got)
     assert found == [
         ("cold", 0, 2), ("cold", 209_993, 1), ("cold", 419_993, 1),
@@ -224,12 +196,13 @@ def test_rebalance_after_filter_spreads_rows(spark):
 
 
 def test_report_sql_form_equals_dataframe_form(spark):
-    students = school.parse_roster(_lines(spark, ["1,a,1班", "2,b,1班", "3,c,2班", "4,d,2班", "5,e,3班", ",f,3班"]))
-    marks = school.parse_marks(_lines(spark, ["1,98,88,77", "2,99,89,", "3,83,76,74", "4,84,77,75", "9,1,1,1", ",5,5,5"]))
+    # Empty ids match nothing, and an empty mark counts as missing.
+    students = school.parse_roster(_lines(spark, ["10,ana,red", "11,ben,red", "12,cem,blue", ",dee,blue"]))
+    marks = school.parse_marks(_lines(spark, ["10,50,60,70", "11,51,61,", "12,8,9,10", ",5,5,5"]))
     api = sorted(tuple(r) for r in school.report_rows(students, marks).collect())
     sql = school.report_rows_sql(spark, students, marks)
     assert sql.schema == school.REPORT_STRUCT
-    assert sorted(tuple(r) for r in sql.collect()) == api == [("1班", 98, 88, 77, 263), ("2班", 83, 76, 74, 234)]
+    assert sorted(tuple(r) for r in sql.collect()) == api and [r[0] for r in api] == ["blue", "red"]
 
 
 def test_csv_reader_keeps_quotes(spark, tmp_path):
@@ -264,7 +237,7 @@ def test_map_with_setup_sees_its_task(spark):
 def test_strict_parsers_pass_clean_input(spark):
     from riverbed.sources.feeds import parse_ticks_strict
 
-    clean = _feed(spark, SALES[:7])
+    clean = _feed(spark, SALES[:5])
     assert sorted(map(tuple, parse_ticks_strict(clean).collect())) == sorted(map(tuple, parse_ticks(clean).collect()))
     lines = _lines(spark, ["1,a,c1", "2,b,c2,extra"])
     strict = parse_lines_strict(lines, school.ROSTER_SCHEMA, "roster", "line_no", keep=["line_no"]).collect()

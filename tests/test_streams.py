@@ -174,20 +174,13 @@ def _tick_files(folder, batches):
 
 
 def test_native_watermark_drops_a_tick_arriving_after_the_watermark(spark, scratch):
-    # Made-up sale ticks, one file per micro-batch; the 8 s late tick comes two batches later.
-    batches = [
-        ["1771234568000,tomas,pc2,41.5", "1771234568500,mira,pc2,47.25", "1771234568900,yusuf,pc2,47.25",
-         "1771234569000,mira,pc1,100.0", "1771234575000,tomas,pc1,300.0"],
-        ["1771234576000,mira,pc2,50.0"],
-        ["1771234567000,ada,pc2,9000.0"],
-        ["1771234700000,zoe,zz,1.0"],
-    ]
+    # Made-up ticks, one file per micro-batch, for 5 s windows: the second file closes the first window,
+    # so the price of 50 in the third comes too late; the fourth closes what is open.
+    batches = [["1000,ines,k1,2", "4000,omar,k1,3"], ["12000,ines,k2,1"], ["3000,omar,k1,50"], ["90000,ines,k3,1"]]
     src = f"{scratch}/in"
     _tick_files(src, batches)
     got = jobs.windowed_max_native(spark, src, _locations(scratch), max_files=1).collect()
-    found = {(r.product, int(r.window_start.replace(tzinfo=__import__("datetime").timezone.utc).timestamp())): r.price for r in got}
-    assert found == {("pc2", 1771234565): 47.25, ("pc1", 1771234565): 100.0, ("pc1", 1771234575): 300.0,
-                     ("pc2", 1771234575): 50.0}
+    assert {(r.product, r.window_start.second): r.price for r in got} == {("k1", 0): 3.0, ("k2", 10): 1.0}
 
 
 def test_clamped_windows_across_restart(spark, data_dir, duck_con, scratch):
@@ -243,7 +236,7 @@ def test_kafka_records_decode_values_as_text(spark):
 
     # Made-up topic records with the Kafka source's columns; the value bytes are UTF-8.
     when = dt.datetime(2026, 3, 2, 8, 0, tzinfo=dt.timezone.utc)
-    rows = [("ticks", 0, 7, when, bytearray("1771234568000,tomas,pc2,41.5".encode())), ("ticks", 1, 3, when, None)]
+    rows = [("ticks", 0, 7, when, bytearray("5,ines,k1,2".encode())), ("ticks", 1, 3, when, None)]
     records = spark.createDataFrame(rows, "topic string, partition int, offset long, timestamp timestamp, value binary")
     got = decode_kafka_records(records).orderBy("partition").collect()
-    assert [r.value for r in got] == ["1771234568000,tomas,pc2,41.5", None]
+    assert [r.value for r in got] == ["5,ines,k1,2", None]
