@@ -2,12 +2,13 @@
 
 Rows are hash-partitioned by the group key and sorted inside each partition, then handed
 to ``mapInPandas``. The batch iterator yields complete groups only (the last, possibly
-unfinished group of a batch is carried into the next one), so a user function is called
+unfinished group of a batch is held until its end is seen), so a user function is called
 once per group on a slice of a batch, instead of once per group as its own pandas call.
 
 Folds that add, multiply or keep a maximum are associative and run twice: first over the
-rows of each map task, then over the partial results of each group after the shuffle. A hot
-group thus reaches its final task as one partial per map task.
+rows of each map task, gathered up to a fixed number so that a group costs one call and not
+one per batch, then over the partial results of each group after the shuffle. A hot group
+thus reaches its final task as a few partials per map task.
 A per-group function that must see every row of a group (for example every tick of a
 window) holds that group in memory in one task; group by key and time window to bound it.
 """
@@ -22,14 +23,14 @@ from pyspark.sql import DataFrame
 
 from riverbed.session import ship_code
 
-Fold = Callable[[pd.Series], object]
+Fold = Callable[[np.ndarray], object]
 
 
-# Groups that a task folds in memory before it passes them on.
-PARTIAL_KEYS = 200_000
+# Rows that a task gathers before it folds them and passes the partial results on.
+HELD_ROWS = 1_000_000
 
 
-def add_counts(values: pd.Series) -> int:
+def add_counts(values: np.ndarray) -> int:
     """The word-count fold: add the counts of one group."""
     return int(values.sum())
 
@@ -53,22 +54,26 @@ def _group_starts(pdf: pd.DataFrame, keys: list[str]) -> np.ndarray:
 
 
 def complete_groups(batches: Iterable[pd.DataFrame], keys: list[str]) -> Iterator[pd.DataFrame]:
-    """Re-cut key-sorted batches so that each yielded frame holds only whole groups."""
-    carry: pd.DataFrame | None = None
+    """Re-cut key-sorted batches so that each yielded frame holds only whole groups.
+
+    The parts of a group that spans batches are joined once, when it ends.
+    """
+    held: list[pd.DataFrame] = []
     for pdf in batches:
-        if carry is not None and len(carry):
-            pdf = pd.concat([carry, pdf], ignore_index=True)
-        else:
-            pdf = pdf.reset_index(drop=True)
-        starts = _group_starts(pdf, keys)
-        if len(starts) == 0:
+        if not len(pdf):
+            continue
+        last = int(_group_starts(pdf, keys)[-1])
+        if last == 0:
+            goes_on = held and len(_group_starts(pd.concat([held[-1].iloc[-1:], pdf.iloc[:1]]), keys)) == 1
+            if held and not goes_on:
+                yield pd.concat(held, ignore_index=True)
+                held = []
+            held.append(pdf)
             continue
-        last = starts[-1]
-        if last > 0:
-            yield pdf.iloc[:last]
-        carry = pdf.iloc[last:]
-    if carry is not None and len(carry):
-        yield carry.reset_index(drop=True)
+        yield pd.concat([*held, pdf.iloc[:last]], ignore_index=True)
+        held = [pdf.iloc[last:]]
+    if held:
+        yield pd.concat(held, ignore_index=True)
 
 
 def _schema_of(df: DataFrame, keys: list[str]) -> str:
@@ -88,21 +93,25 @@ def group_fold(
     schema = f"{_schema_of(df, keys)}, `{out}` {out_type}"
 
     def fold_frame(pdf: pd.DataFrame, column: str) -> pd.DataFrame:
-        folded = pdf.groupby(keys, dropna=False, sort=False)[column].agg(fold)
-        return folded.rename(out).reset_index()
+        groups = pdf.groupby(keys, dropna=False, sort=False).ngroup().to_numpy()
+        order = np.argsort(groups, kind="stable")
+        starts = np.flatnonzero(np.diff(groups[order], prepend=-1))
+        values = pdf[column].to_numpy()[order]
+        ends = np.append(starts[1:], len(order))
+        folded = pdf[keys].iloc[order[starts]].reset_index(drop=True)
+        folded[out] = [fold(values[start:end]) for start, end in zip(starts.tolist(), ends.tolist())]
+        return folded
 
     def partial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        folded = None
+        held, rows = [], 0
         for pdf in batches:
-            if not len(pdf):
-                continue
-            new = fold_frame(pdf, value)
-            folded = new if folded is None else fold_frame(pd.concat([folded, new]), out)
-            if len(folded) >= PARTIAL_KEYS:
-                yield folded
-                folded = None
-        if folded is not None:
-            yield folded
+            held.append(pdf)
+            rows += len(pdf)
+            if rows >= HELD_ROWS:
+                yield fold_frame(pd.concat(held, ignore_index=True), value)
+                held, rows = [], 0
+        if rows:
+            yield fold_frame(pd.concat(held, ignore_index=True), value)
 
     def final(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in complete_groups(batches, keys):
