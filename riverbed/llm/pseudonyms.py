@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from riverbed.tables import load
 
 ROUNDS = 10
-_EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
+_EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)++"
 _ADDRESS = r"(?<![\w.])(?:(?:25[0-5]|2[0-4][0-9]|1[0-9]{2}|[1-9]?[0-9])\.){3}(?:25[0-5]|2[0-4][0-9]|1[0-9]{2}|[1-9]?[0-9])(?!\.?[0-9A-Za-z_])"
 # The next digit of a phone number, with what may stand before it.
 _NEXT = r"(?:(?:[ ./-]?\(|\)[ ./-]?|[ ./-])?[0-9])"
@@ -159,6 +159,9 @@ def pseudonymise(docs: DataFrame, key: str, text_col: str = "text") -> DataFrame
     return parts.select(*columns, F.greatest(count, F.lit(0).cast("long")).alias("n_replaced"))
 
 
-def private_documents(spark: SparkSession, data_dir: str, key: str = "change this key") -> DataFrame:
-    """All documents with pseudonyms in place of personal numbers and dates."""
-    return pseudonymise(load(spark, data_dir, "documents").select("doc_id", "text"), key)
+def private_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents with pseudonyms in place of personal numbers and dates, under a key for trying it out.
+
+    Everybody can read that key here. To keep the originals secret, call :func:`pseudonymise` with your own.
+    """
+    return pseudonymise(load(spark, data_dir, "documents").select("doc_id", "text"), "sample key, known to all")
