@@ -1,5 +1,7 @@
 import numpy as np
+import pytest
 
+from riverbed.llm import tag_paths
 from riverbed.llm.licences import calibrate, fit, scan_licences, scores, paragraph_features, train, training_set
 from riverbed.llm.tag_paths import extract_pages, main_text
 
@@ -32,11 +34,65 @@ def test_whole_article_is_kept():
 
 def test_titles_that_name_side_parts():
     page = """<body class=has-sidebar><article><h1 id=search>Search</h1><section id=related-work><h2 id=navigation>Navigation</h2><p>Others wrote of it.</p></section>
-    <section id=comments><p>On comments in code.</p></section><div class="section" id="sharing"><p>On sharing.</p></div>
+    <section id=code-comments><p>On comments in code.</p></section><div class="section" id="sharing"><p>On sharing.</p></div>
     <div class="related-posts wide"><p>Read this too.</p></div><div id=share-buttons>Share</div><div class=ad>Buy.</div></article>"""
     assert main_text(page).split("\n\n") == ["Search", "Navigation", "Others wrote of it.", "On comments in code.", "On sharing."]
 
 
+SENTENCES = "".join(f"<p>Sentence number {k}, long enough, with commas, to count as text.</p>" for k in range(6))
+
+
+@pytest.mark.parametrize("name", [
+    "article-comments", "post-comments", "user-comments", "reader-comments", "blog-comments", "wp-comments", "js-comments", "comment-body",
+    "post-sidebar", "newsletter-cta", "cookie-message", "advertisement-label", "related-posts", "comments",
+])
+def test_side_parts_inside_an_article(name):
+    side = "<p>Made-up aside, longer than all: yes, no, perhaps, and so on.</p>" * 20
+    for part in (f"<div class={name}>{side}</div>", f"<div id={name}>{side}</div>"):
+        assert "aside" not in main_text(f"<article><h1>T</h1>{SENTENCES}{part}</article>")
+
+
+def test_comment_elements_inside_an_article():
+    for part in ("<article class=comment><p>I, for one, disagree.</p></article>", "<section id=comments><p>I, for one, disagree.</p></section>"):
+        text = main_text(f"<article><h1>T</h1>{SENTENCES}{part}</article>")
+        assert "disagree" not in text and text.startswith("T\n\nSentence number 0") and "number 5" in text
+
+
+def test_layout_names_do_not_hide_the_text():
+    for name in ("has-sidebar", "with-newsletter", "sidebar-page"):
+        assert "number 5" in main_text(f"<body class={name}><div class={name}><h1>T</h1>{SENTENCES}</div></body>")
+
+
+def test_ratios_find_the_text_of_pages_without_article(monkeypatch):
+    page = f"""<body><div class=top><h1>Site</h1><p class=in>Sign in, or register.</p></div><div class=text><h2>Head</h2>{SENTENCES}<ul><li>short item</ul></div>
+    <div class=low><p class=out>Imprint, since 1999.</p></div></body>"""
+    text = main_text(page)
+    assert text.startswith("Head\n\nSentence number 0") and text.endswith("short item")
+    monkeypatch.setattr(tag_paths, "SELECTED_SHARE", 0)
+    assert "Sign in" in main_text(page)
+
+
+def test_ratios_choose_among_articles():
+    teasers = "".join(f"<article><h2>Other {k}</h2><p>Read on.</p></article>" for k in range(5))
+    assert main_text(f"<body>{teasers}<article><h1>T</h1>{SENTENCES}</article>{teasers}</body>").startswith("T\n\nSentence")
+
+
+def test_deep_pages_take_linear_memory():
+    import tracemalloc
+
+    peaks = []
+    for n in (2000, 8000):
+        tracemalloc.start()
+        main_text("<div>x" * n)
+        peaks.append(tracemalloc.get_traced_memory()[1])
+        tracemalloc.stop()
+    assert peaks[1] < 6 * peaks[0]
+
+
+def test_empty_table_of_pages(spark):
+    assert extract_pages(spark.createDataFrame([], "page_id long, url string, html string")).collect() == []
+
+
 def test_odd_pages(spark):
     rows = [(1, "u", None, "a"), (2, None, "", "b"), (3, "u", "<nav>only a menu</nav>", "c"), (4, "u", "plain text", "d"), (4, "u", "<p>" * 3000 + "deep", "e"), (5, "u", "<div a='", "f")]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string, id string")
