@@ -82,5 +82,3 @@ SELECT make_timestamp(hour_ms * 1000)::TIMESTAMPTZ AS hour_start,
        CAST(row_number() OVER (PARTITION BY hour_ms ORDER BY n_sales DESC, product) AS INTEGER) AS place, product, n_sales, turnover
 FROM sums QUALIFY place <= 10
 """
-
-STUDENT_RECORDS_SQL = "SELECT stuid, stuname, stuaddr, stusex FROM student_records"

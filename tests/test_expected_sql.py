@@ -3,7 +3,7 @@
 import oracle
 import pytest
 
-from riverbed.plans import cars, feeds, live_sql, nodes, other_sql, school, school_sql, ticks, ticks_sql, words
+from riverbed.plans import cars, feeds, live_sql, nodes, other_sql, reports, reports_sql, school, school_sql, ticks, ticks_sql, words
 
 CASES = [
     (school.roster_parse_lenient, school_sql.ROSTER_PARSE_LENIENT_SQL),
@@ -50,6 +50,10 @@ CASES = [
     (ticks.late_price_corrections, live_sql.LATE_PRICE_CORRECTIONS_SQL),
     (feeds.rejected_records, live_sql.REJECTED_RECORDS_SQL),
     (school.class_ranking, live_sql.CLASS_RANKING_SQL),
+    (reports.sales_summary, reports_sql.SALES_SUMMARY_SQL),
+    (reports.price_board_per_minute, reports_sql.PRICE_BOARD_PER_MINUTE_SQL),
+    (reports.cache_node_changes, reports_sql.CACHE_NODE_CHANGES_SQL),
+    (reports.student_data_audit, reports_sql.STUDENT_DATA_AUDIT_SQL),
     (ticks.seller_sessions_sql, ticks_sql.SELLER_SESSIONS_SQL),
 ]
 
