@@ -174,9 +174,9 @@ def _tick_files(folder, batches):
 
 
 def test_native_watermark_drops_a_tick_arriving_after_the_watermark(spark, scratch):
-    # Made-up ticks, one file per micro-batch, for 5 s windows: the second file closes the first window,
-    # so the price of 50 in the third comes too late; the fourth closes what is open.
-    batches = [["1000,ines,k1,2", "4000,omar,k1,3"], ["12000,ines,k2,1"], ["3000,omar,k1,50"], ["90000,ines,k3,1"]]
+    # Made-up ticks, one file per micro-batch, for 5 s windows. The second file moves the watermark past the
+    # first window, which takes effect after the third; the price of 50 in the fourth comes too late.
+    batches = [["1000,ines,k1,2", "4000,omar,k1,3"], ["12000,ines,k2,1"], ["12100,omar,k2,1"], ["3000,omar,k1,50"], ["90000,ines,k3,1"]]
     src = f"{scratch}/in"
     _tick_files(src, batches)
     got = jobs.windowed_max_native(spark, src, _locations(scratch), max_files=1).collect()
