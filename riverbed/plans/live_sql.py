@@ -36,6 +36,17 @@ SELECT seller, make_timestamp(min(event_ms) * 1000)::TIMESTAMPTZ AS session_star
 FROM numbered GROUP BY seller, session
 """
 
+PRICE_RALLIES_SQL = f"""
+WITH {TICKS_EARLIER_CTE},
+steps AS (SELECT *, lag(price) OVER (PARTITION BY product ORDER BY event_ms, recv_ts, msg_id) AS before
+          FROM marked WHERE NOT coalesce(event_ms <= max_earlier - 2000, false)),
+runs AS (SELECT *, sum(CASE WHEN price < before THEN 1 ELSE 0 END)
+                   OVER (PARTITION BY product ORDER BY event_ms, recv_ts, msg_id ROWS UNBOUNDED PRECEDING) AS run FROM steps)
+SELECT product, first(msg_id ORDER BY event_ms, recv_ts, msg_id) AS start_msg_id, min(event_ms) AS start_ms, max(event_ms) AS end_ms,
+       count(*) FILTER (price > before) AS n_rises, min(price) AS start_price, max(price) AS top_price
+FROM runs GROUP BY product, run HAVING count(*) FILTER (price > before) >= 3
+"""
+
 CAR_TRAFFIC_LIVE_SQL = f"""
 WITH {CARS_CTE},
 starts AS (SELECT *, epoch_us(recv_ts) // 3000000 * 3000000 AS ws FROM cars),

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from riverbed import tables
 from riverbed.operators.ordered import BLOCK, add_blocks, running_count
+from riverbed.operators.rivals import undercut
 from riverbed.plans.nodes import endpoints
 from riverbed.plans.school import parse_marks, parse_roster
 from riverbed.sources.feeds import parse_ticks
@@ -71,6 +72,11 @@ def price_board_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
     return price_board(parse_ticks(tables.load(spark, data_dir, "tick_feed")), BOARD_START, BOARD_END)
 
 
+def undercut_sales(spark: SparkSession, data_dir: str, span_ms: int = 60_000) -> DataFrame:
+    """Sales that another seller had undercut within the last minute, with the best price and its seller."""
+    return undercut(parse_ticks(tables.load(spark, data_dir, "tick_feed")), span_ms)
+
+
 # ---------------------------------------------------------------- cache cluster
 
 

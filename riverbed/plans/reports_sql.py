@@ -24,6 +24,14 @@ SELECT g.product, g.minute, n.price, n.price_ts, CASE WHEN n.minute = g.minute T
 FROM (SELECT product, minute FROM p JOIN m ON minute >= first_ts) g ASOF JOIN n ON g.product = n.product AND g.minute >= n.minute
 """
 
+UNDERCUT_SALES_SQL = f"""
+WITH {TICKS_CTE}
+SELECT a.msg_id, a.event_ms, a.seller, a.product, a.price, b.price AS rival_price, b.seller AS rival_seller
+FROM ticks a JOIN ticks b ON a.product = b.product AND a.seller <> b.seller AND b.price < a.price
+                         AND b.event_ms BETWEEN a.event_ms - 60000 AND a.event_ms
+QUALIFY row_number() OVER (PARTITION BY a.msg_id ORDER BY b.price, b.seller) = 1
+"""
+
 CACHE_NODE_CHANGES_SQL = f"""
 WITH e AS ({CACHE_NODE_ENDPOINTS_SQL}),
 docs AS (SELECT doc_id, fetched_ts, row_number() OVER (ORDER BY fetched_ts, doc_id) AS number

@@ -108,3 +108,9 @@ def seller_sessions_live(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bursts of each seller's ticks under a 2 s watermark, each session written once it is over."""
     loc = _locations(spark, "seller_sessions")
     return live.seller_sessions_stream(spark, tables.table_path(data_dir, "tick_feed"), loc, close_at_end=True)
+
+
+def price_rally_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each product's runs of rising prices, with three rises or more, each written once it is over."""
+    loc = _locations(spark, "price_rallies")
+    return live.price_rallies_stream(spark, tables.table_path(data_dir, "tick_feed"), loc, close_at_end=True)

@@ -125,3 +125,42 @@ def rising_maximum(kept: np.ndarray | None, fields: Fields) -> tuple[np.ndarray,
     change = np.repeat([2, 1, 2], [len(first), len(rises), len(rises)])
     price = np.where(change == 1, top[at - 1], known[at])
     return top[-1:], {"msg_id": fields["msg_id"][at - len(known) + len(prices)], "change": change, "is_add": change == 2, "price": price}
+
+
+# A run of prices that never fall; a single tick is the shortest one.
+_RUN = np.dtype([("start_ms", "i8"), ("recv_us", "i8"), ("start_msg_id", "i8"), ("start_price", "f8"), ("end_ms", "i8"), ("top_price", "f8"), ("n_rises", "i8")])
+
+
+def rising_runs(min_rises: int) -> Fold:
+    """Runs of a key's prices, in event order, that never fall and rise at least ``min_rises`` times.
+
+    A tick takes its place in the order once the watermark has passed it, and a run is over once a
+    cheaper tick has its place. Kept are the open run, as one record, and the ticks still ahead of the
+    watermark. A record marked ``ended`` is no tick: it closes the open run.
+    """
+
+    def fold(kept: np.ndarray | None, fields: Fields) -> tuple[np.ndarray, Fields]:
+        is_tick = ~fields["ended"]
+        runs = np.zeros(np.count_nonzero(is_tick), _RUN)
+        for name, source in (("start_ms", "event_ms"), ("recv_us", "recv_us"), ("start_msg_id", "msg_id"), ("start_price", "price"), ("end_ms", "event_ms"), ("top_price", "price")):
+            runs[name] = fields[source][is_tick]
+        if kept is not None:
+            runs = np.concatenate((kept.view(_RUN), runs))
+        runs = runs[np.lexsort((runs["start_msg_id"], runs["recv_us"], runs["start_ms"]))]
+        placed = np.searchsorted(runs["start_ms"], fields["watermark_ms"].max(), "right")
+        ready, ahead = runs[:placed], runs[placed:]
+        if len(ready):
+            price, before = ready["start_price"][1:], ready["top_price"][:-1]
+            starts = np.flatnonzero(np.concatenate(([True], price < before)))
+            rises = ready["n_rises"] + np.concatenate(([False], price > before))
+            ends = np.append(starts[1:], len(ready)) - 1
+            merged = ready[starts]
+            merged["end_ms"], merged["top_price"] = ready["end_ms"][ends], ready["top_price"][ends]
+            merged["n_rises"] = np.add.reduceat(rises, starts)
+            ready = merged
+        over = len(ready) if fields["ended"].any() else max(0, len(ready) - 1)
+        found = ready[:over][ready["n_rises"][:over] >= min_rises]
+        state = np.concatenate((ready[over:], ahead)).view(np.int64)
+        return state, {name: found[name] for name in _RUN.names if name != "recv_us"}
+
+    return fold

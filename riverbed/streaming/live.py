@@ -16,7 +16,8 @@ from riverbed.session import ship_code
 from riverbed.sources.feeds import event_timestamp, tick_is_valid, typed_cars
 from riverbed.streaming.closing import WATERMARK_DELAY_MS, append_closed, closing_time, marked_ticks
 from riverbed.streaming.jobs import WINDOW_MS
-from riverbed.streaming.running import Locations, run_available
+from riverbed.streaming.keyed import keyed_scan, rising_runs
+from riverbed.streaming.running import Locations, append_to_files, run_available
 from riverbed.streaming.sources import once_each, stream_lines, stream_table
 from riverbed.streaming.state import VersionedTable
 
@@ -120,6 +121,41 @@ def seller_sessions_stream(
     return append_closed(loc, on_time.withColumn("closes", closing_time(F.col("event_ms"))), gap_ms + WATERMARK_DELAY_MS, sessions, close_at_end)
 
 
+# ---------------------------------------------------------------- price rallies
+
+
+def price_rallies_stream(
+    spark: SparkSession,
+    source: str,
+    loc: Locations,
+    min_rises: int = 3,
+    close_at_end: bool = False,
+    max_files: int | None = None,
+) -> DataFrame:
+    """Runs of a product's on-time ticks whose prices never fall and rise ``min_rises`` times or more.
+
+    A run is written once, when a later tick of the product shows that it is over. ``close_at_end``
+    ends the runs of all products seen so far.
+    """
+    first, last = -(2**63), 2**63 - 1
+    ticks = marked_ticks(spark, source, loc, max_files).filter(F.coalesce(F.col("event_ms") > F.col("watermark_ms"), F.lit(True)))
+    watermark = F.coalesce("watermark_ms", F.lit(first)).alias("watermark_ms")
+    on_time = ticks.select("product", "event_ms", F.unix_micros("recv_ts").alias("recv_us"), "msg_id", "price", watermark, F.lit(False).alias("ended"))
+
+    folder = f"{loc.checkpoint}/ended"
+    spark.createDataFrame([], "product string").write.mode("ignore").parquet(f"{folder}/before")
+    if close_at_end:
+        spark.read.parquet(f"{loc.checkpoint}/marked/*").select("product").distinct().write.mode("ignore").parquet(f"{folder}/after")
+    zero = F.lit(0).cast("bigint")
+    ends = spark.readStream.schema("product string").parquet(f"{folder}/*/*.parquet")
+    ends = ends.select("product", zero.alias("event_ms"), zero.alias("recv_us"), zero.alias("msg_id"), F.lit(0.0).alias("price"), F.lit(last).alias("watermark_ms"), F.lit(True).alias("ended"))
+
+    taken = {"event_ms": "bigint", "recv_us": "bigint", "msg_id": "bigint", "price": "double", "watermark_ms": "bigint", "ended": "boolean"}
+    given = {"start_msg_id": "bigint", "start_ms": "bigint", "end_ms": "bigint", "n_rises": "bigint", "start_price": "double", "top_price": "double"}
+    runs = keyed_scan(on_time.unionByName(ends), "product", taken, ["event_ms", "recv_us", "msg_id"], given, rising_runs(min_rises))
+    return append_to_files(runs, f"{loc.checkpoint}/closed", loc.output)
+
+
 # ---------------------------------------------------------------- leaderboard
 
 

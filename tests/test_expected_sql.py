@@ -52,6 +52,7 @@ CASES = [
     (school.class_ranking, live_sql.CLASS_RANKING_SQL),
     (reports.sales_summary, reports_sql.SALES_SUMMARY_SQL),
     (reports.price_board_per_minute, reports_sql.PRICE_BOARD_PER_MINUTE_SQL),
+    (reports.undercut_sales, reports_sql.UNDERCUT_SALES_SQL),
     (reports.cache_node_changes, reports_sql.CACHE_NODE_CHANGES_SQL),
     (reports.student_data_audit, reports_sql.STUDENT_DATA_AUDIT_SQL),
     (ticks.seller_sessions_sql, ticks_sql.SELLER_SESSIONS_SQL),

@@ -1,7 +1,9 @@
 """Reports on small made-up tables, each row there for one rule."""
 
 import datetime as dt
+import random
 
+from riverbed.operators.rivals import undercut
 from riverbed.plans import reports
 from riverbed.sources.feeds import parse_ticks
 
@@ -44,3 +46,17 @@ def test_audit_counts_nulls_as_values(spark):
     sheets = spark.createDataFrame([(1, 1), (2, 1), (3, None)], "sheet_id long, student_id int")
     found = sorted(map(tuple, reports.audit_students(roster, marks, members, records, sheets).collect()))
     assert found == [(1, 2, 2, 2, 1, 2, False), (4, 0, 1, 0, 0, 0, None), (5, 0, 0, 1, 0, 0, None)]
+
+
+def test_undercut_sales_equal_all_pairs(spark):
+    # Few sellers, prices and times, so leaders change, tie and undercut themselves; times on both sides of 1970.
+    rng = random.Random(11)
+    sales = [(k, rng.randrange(-40, 40), rng.choice("abc"), rng.choice("xy"), float(rng.randrange(6))) for k in range(400)]
+    sales += [(900, -(2**63), "a", "x", 1.0), (901, -(2**63), "b", "x", 2.0), (902, 2**63 - 1, "a", "x", 2.0), (903, 2**63 - 8, "b", "x", 1.0)]
+    want = {}
+    for k, ms, seller, product, price in sales:
+        rivals = [(p, s) for _, t, s, of, p in sales if of == product and s != seller and ms - 7 <= t <= ms and p < price]
+        if rivals:
+            want[k] = min(rivals)
+    found = undercut(spark.createDataFrame(sales, "msg_id long, event_ms long, seller string, product string, price double"), 7)
+    assert {r.msg_id: (r.rival_price, r.rival_seller) for r in found.collect()} == want and {901, 902} <= set(want)
