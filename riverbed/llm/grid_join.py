@@ -4,8 +4,9 @@ A cosine of ``c`` between unit vectors is a distance of ``sqrt(2 - 2c)``. The ve
 projected on their leading principal axes, sorted by the grid cells of that width, and cut into
 blocks of equal size. Pairs of sequence intervals are then split in halves, level by level, and
 dropped as soon as their bounding boxes lie further apart than the distance, so that only block
-pairs that may hold links are compared. Inside a pair, strips of rows skip distant leaves in the
-same way, over all axes.
+pairs that may hold links are compared. Near pairs are compared in square tiles of blocks, so that a
+block travels once per tile and not once per pair. Inside a tile, strips of rows skip distant leaves
+in the same way, over all axes.
 
 Comparing two blocks gives counts and a spanning forest of their links, never all links, so a
 dense group costs comparisons but no output. Exact copies are merged beforehand.
@@ -24,7 +25,8 @@ from riverbed.llm.components import components
 from riverbed.session import ship_code
 from riverbed.tables import load
 
-BLOCK_ROWS = 8192
+BLOCK_ROWS = 4096
+TILE_BLOCKS = 8
 LEAF_ROWS = 256
 AXES = 8
 
@@ -77,7 +79,7 @@ def principal_axes(vectors: DataFrame, width: int) -> np.ndarray:
 
 
 def grid_order(vectors: DataFrame, axes: np.ndarray, cell: float) -> DataFrame:
-    """Add ``place`` (leading coordinates) and ``block``, the number of its stretch in grid order."""
+    """Add ``place`` (leading coordinates), ``row`` (number in grid order) and ``block``, its stretch of rows."""
     width = len(axes)
     lead = axes[:, :AXES]
 
@@ -95,8 +97,8 @@ def grid_order(vectors: DataFrame, axes: np.ndarray, cell: float) -> DataFrame:
     sizes = numbered.groupBy("part").count()
     before = F.sum("count").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1))
     offsets = sizes.select("part", F.coalesce(before, F.lit(0)).alias("offset"))
-    block = F.floor((F.col("offset") + F.col("row")) / BLOCK_ROWS)
-    return numbered.join(offsets, "part").select("id", "weight", "unit", "place", block.alias("block"))
+    row = F.col("offset") + F.col("row")
+    return numbered.join(offsets, "part").select("id", "weight", "unit", "place", row.alias("row"), F.floor(row / BLOCK_ROWS).alias("block"))
 
 
 def near_blocks(rows: DataFrame, distance: float) -> DataFrame:
@@ -121,7 +123,7 @@ def near_blocks(rows: DataFrame, distance: float) -> DataFrame:
 
 
 def _leaf_gaps(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Squared distances between the bounding boxes of the leaves of two blocks."""
+    """Squared distances between the bounding boxes of the leaves of two stretches of rows."""
     boxes = []
     for rows in (a, b):
         starts = np.arange(0, len(rows), LEAF_ROWS)
@@ -145,9 +147,9 @@ def _forest(rows: np.ndarray, cols: np.ndarray, size: int) -> np.ndarray:
 
 
 def compare_blocks(a: dict, b: dict | None, axes: np.ndarray, threshold: float) -> dict:
-    """Links between two blocks, or inside one if ``b`` is None.
+    """Links between two stretches of rows, or inside one if ``b`` is None.
 
-    Each block has ``id``, ``weight``, ``unit`` and ``size`` arrays. Returns for each linked row
+    Each has ``id``, ``weight``, ``unit`` and ``size`` arrays. Returns for each linked row
     its ``id``, the summed ``links`` and a ``root`` that all rows it is linked with here share.
     """
     other = a if b is None else b
@@ -208,16 +210,18 @@ def link_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "
     distance = float(np.sqrt(max(0.0, 2 - 2 * threshold)))
     blocks = grid_order(classes.select("id", "weight", "unit"), axes, max(distance, 1e-6))
     pairs = near_blocks(blocks, distance)
-    sides = pairs.select("a", "b", F.explode(F.array_distinct(F.array("a", "b"))).alias("block"))
+    tile = lambda side: F.floor(F.col(side) / TILE_BLOCKS).alias(f"tile_{side}")
+    sides = pairs.select(tile("a"), tile("b"), F.explode(F.array("a", "b")).alias("block")).distinct()
 
     def compare(table: pa.Table) -> pa.Table:
+        table = table.sort_by("row")
         unit, size = matrix(table.column("unit"), width)
         data = {"id": table.column("id").to_numpy(), "weight": table.column("weight").to_numpy(), "unit": unit, "size": size}
-        first = table.column("block").to_numpy() == table.column("a").to_numpy()
+        first = table.column("block").to_numpy() // TILE_BLOCKS == table.column("tile_a").to_numpy()
         left, right = ({k: v[mask] for k, v in data.items()} for mask in (first, ~first))
         return pa.table(compare_blocks(left, right if len(right["id"]) else None, axes, threshold))
 
-    compared = blocks.drop("place").join(sides, "block").groupBy("a", "b").applyInArrow(compare, "id long, links long, root long")
+    compared = blocks.drop("place").join(sides, "block").groupBy("tile_a", "tile_b").applyInArrow(compare, "id long, links long, root long")
     found = materialise(compared, "links")
     counts = found.groupBy("id").agg(F.sum("links").alias("links"))
     labels = components(found.select(F.col("id").alias("a"), F.col("root").alias("b"))).withColumnRenamed("node", "id")

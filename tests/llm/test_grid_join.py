@@ -23,7 +23,8 @@ def brute_force(rows):
 
 
 def test_links_equal_brute_force(spark, monkeypatch):
-    monkeypatch.setattr(grid_join, "BLOCK_ROWS", 64)
+    monkeypatch.setattr(grid_join, "BLOCK_ROWS", 16)
+    monkeypatch.setattr(grid_join, "TILE_BLOCKS", 3)
     rng = np.random.default_rng(3)
     rows = [(1, None), (2, []), (3, [0.0] * 8), (4, [1.0, None] + [0.0] * 6), (5, [float("nan")] * 8), (6, [float("inf")] * 8), (7, [1.0, 0.0])]
     for _ in range(40):
