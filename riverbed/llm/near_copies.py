@@ -28,6 +28,7 @@ from riverbed.tables import load
 BINS = 128
 BAND_ROWS = 4
 BLOCK_ROWS = 256
+SALTS = 64
 _U64 = np.uint64
 
 
@@ -130,17 +131,23 @@ def compare_sets(table: pa.Table, percent: int) -> pa.Table:
 
 
 def link_outliers(outliers: DataFrame, labelled: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links between outliers and all texts of their main component, and among its outliers."""
-    mains = outliers.select("main").distinct()
-    inside = labelled.join(mains, labelled["component"] == mains["main"]).select("main", "id", "component")
-    rows = inside.unionByName(outliers)
-    blocks = lambda df, name: df.groupBy("main").agg(F.ceil(F.count("*") / BLOCK_ROWS).alias(name))
-    counts = blocks(rows, "row_blocks").join(blocks(outliers, "query_blocks"), "main")
-    own = lambda count: F.pmod(F.xxhash64("id"), F.col(count))
-    every = lambda count: F.explode(F.sequence(F.lit(0).cast("long"), F.col(count) - 1))
-    left = rows.join(counts, "main").select("main", "id", "component", F.lit(False).alias("query"), own("row_blocks").alias("i"), every("query_blocks").alias("j"))
-    right = outliers.join(counts, "main").select("main", "id", "component", F.lit(True).alias("query"), every("row_blocks").alias("i"), own("query_blocks").alias("j"))
-    return left.unionByName(right).join(sets, "id").groupBy("main", "i", "j").applyInArrow(lambda t: compare_sets(t, percent), "a long, b long")
+    """Links between outliers and all texts of their main component, and among its outliers.
+
+    A component can hold a large part of all texts, so they find its number of blocks by its id and
+    a salt, and no task gets all of them.
+    """
+    inside = labelled.select(F.col("component").alias("main"), "id", "component", F.lit(False).alias("query"))
+    rows = inside.unionByName(outliers.withColumn("query", F.explode(F.array(F.lit(False), F.lit(True)))))
+    blocks = lambda n: F.ceil(n / BLOCK_ROWS)
+    sizes = rows.groupBy("main").agg(blocks(F.count_if(~F.col("query"))).alias("row_blocks"), blocks(F.count_if("query")).alias("query_blocks"))
+    counts = sizes.where("query_blocks > 0").withColumn("salt", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SALTS - 1).cast("long"))))
+    placed = rows.withColumn("salt", F.pmod(F.xxhash64("id", F.lit(SALTS)), F.lit(SALTS))).join(counts, ["main", "salt"])
+    own = lambda count: F.array(F.pmod(F.xxhash64("id"), F.col(count)))
+    every = lambda count: F.sequence(F.lit(0).cast("long"), F.col(count) - 1)
+    placed = placed.withColumn("i", F.explode(F.when(F.col("query"), every("row_blocks")).otherwise(own("row_blocks"))))
+    placed = placed.withColumn("j", F.explode(F.when(F.col("query"), own("query_blocks")).otherwise(every("query_blocks"))))
+    columns = placed.select("main", "id", "component", "query", "i", "j")
+    return columns.join(sets, "id").groupBy("main", "i", "j").applyInArrow(lambda t: compare_sets(t, percent), "a long, b long")
 
 
 def link_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 5, percent: int = 75) -> DataFrame:

@@ -1,8 +1,10 @@
 import random
 
-from riverbed.llm.near_copies import drop_near_copies, fast_sketch, link_near_copies
 import numpy as np
 
+from riverbed.llm import near_copies
+from riverbed.llm.near_copies import drop_near_copies, fast_sketch, link_near_copies
+
 
 def shingles(text):
     words = "".join(c.lower() if "A" <= c <= "Z" else c for c in text or "").split()
@@ -49,3 +51,26 @@ def test_sketch_estimates_similarity():
     a, b = fast_sketch(items[:1000], 1024), fast_sketch(items[500:], 1024)
     assert abs((a == b).mean() - 1 / 3) < 0.08
     assert fast_sketch(items[:1]).max() < np.iinfo(np.uint64).max
+
+
+def test_outliers_reach_every_block_of_their_component(spark, monkeypatch):
+    monkeypatch.setattr(near_copies, "BLOCK_ROWS", 8)
+    rng = random.Random(2)
+    # Component 1 is large, 500 is small, 900 has no outliers; sets drift, so that some outliers are near and some are not.
+    labelled = [(i, 1) for i in range(1, 80)] + [(i, 500) for i in range(500, 504)] + [(i, 900) for i in range(900, 930)]
+    outliers = [(1, i, i) for i in range(200, 230)] + [(500, i, i) for i in range(220, 235)]
+    sets = {i: sorted(rng.sample(range(12), 9)) for i in {r[0] for r in labelled} | {r[1] for r in outliers}}
+    part = dict(labelled) | {i: c for _, i, c in outliers}
+    want = set()
+    for main, query, _ in outliers:
+        for other in [i for i, c in labelled if c == main] + [i for m, i, _ in outliers if m == main and i != query]:
+            shared = len(set(sets[query]) & set(sets[other]))
+            if 100 * shared >= 75 * (18 - shared):
+                want.add((query, part[other]))
+    found = near_copies.link_outliers(
+        spark.createDataFrame(outliers, "main long, id long, component long"),
+        spark.createDataFrame(labelled, "id long, component long"),
+        spark.createDataFrame(list(sets.items()), "id long, items array<long>"),
+        75,
+    )
+    assert {(r.a, part[r.b]) for r in found.collect()} == want and len(want) > 30
