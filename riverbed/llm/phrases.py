@@ -210,9 +210,10 @@ def score_phrases(frequent: DataFrame) -> DataFrame:
     cuts = phrases.withColumn("k", F.explode(F.sequence(F.lit(1), F.col("size") - 1)))
     copy = F.pmod(F.xxhash64("phrase"), F.lit(SPREAD)).cast("int")
     cuts = cuts.select("lang", "phrase", "a", "k", _part(F.lit(1), F.col("k")).alias("first"), _part(F.col("k") + 1, F.col("size") - F.col("k")).alias("rest"), copy.alias("copy"))
+    # Sizes are estimated from the stored file, which is far smaller than these rows, so a broadcast is ruled out.
     copies = counts.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
     for part, count in (("first", "l"), ("rest", "r")):
-        cuts = cuts.join(copies.select("lang", F.col("phrase").alias(part), "copy", F.col("n").alias(count)), ["lang", part, "copy"])
+        cuts = cuts.join(copies.select("lang", F.col("phrase").alias(part), "copy", F.col("n").alias(count)).hint("merge"), ["lang", part, "copy"])
     score = F.expr("(cast(a as decimal(25,0)) * 2000000) div (cast(l as decimal(20,0)) + r)").alias("score")
     scored = cuts.groupBy("lang", "phrase", "a").agg(F.min(F.struct(score, "k", "l", "r")).alias("cut"))
 
@@ -220,7 +221,7 @@ def score_phrases(frequent: DataFrame) -> DataFrame:
     longer = longer.withColumn("start", F.explode(F.sequence(F.lit(1), F.col("size") - F.col("inner") + 1)))
     cover = longer.groupBy("lang", _part(F.col("start"), F.col("inner")).alias("phrase")).agg(F.max("a").alias("cover"))
     covered = F.col("cover").cast("decimal(25,0)") * 100 >= F.col("a").cast("decimal(25,0)") * COVERED_PERCENT
-    kept = scored.join(cover, ["lang", "phrase"], "left").where(~F.coalesce(covered, F.lit(False)))
+    kept = scored.join(cover.hint("merge"), ["lang", "phrase"], "left").where(~F.coalesce(covered, F.lit(False)))
     return kept.select("lang", "phrase", "a", "cut.l", "cut.r", "cut.score")
 
 

@@ -6,7 +6,7 @@ from collections import Counter
 
 import pytest
 
-from riverbed.llm.phrases import collocations, frequent_phrases
+from riverbed.llm.phrases import collocations, frequent_phrases, score_phrases
 
 SCHEMA = "doc_id long, lang string, text string, phrase string, size long, key string, n string"
 
@@ -69,3 +69,8 @@ def test_all_frequent_phrases_are_counted(spark):
 @pytest.mark.parametrize("rows", [[], [("en", None)], [(None, " . ")], [("en", "too few words")]])
 def test_no_phrases(spark, rows):
     assert collocations(table(spark, rows)).collect() == []
+
+
+def test_counts_are_not_gathered_in_the_driver(spark):
+    frequent = frequent_phrases(table(spark, random_rows(5, 60)), 5, 0.3)
+    assert "Broadcast" not in score_phrases(frequent)._jdf.queryExecution().executedPlan().toString()
