@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riverbed import tables
+from riverbed.llm.batches import materialise
 from riverbed.operators.ordered import BLOCK, add_blocks, running_count
 from riverbed.operators.rivals import undercut
 from riverbed.plans.nodes import endpoints
@@ -16,11 +17,6 @@ from riverbed.plans.school import parse_marks, parse_roster
 from riverbed.sources.feeds import parse_ticks
 
 HOUR_MS = 3_600_000
-# Levels of the sales report, and the columns that each groups by.
-SALES_LEVELS = {
-    "total": [], "hour": ["hour"], "seller": ["seller"], "product": ["product"],
-    "hour_seller": ["hour", "seller"], "hour_product": ["hour", "product"],
-}
 BOARD_START, BOARD_END = (dt.datetime(2026, 3, 2, hour, tzinfo=dt.timezone.utc) for hour in (8, 14))
 
 
@@ -30,22 +26,40 @@ BOARD_START, BOARD_END = (dt.datetime(2026, 3, 2, hour, tzinfo=dt.timezone.utc)
 def summarise_sales(ticks: DataFrame) -> DataFrame:
     """Sales, turnover, sellers and products at every level of the report.
 
-    Sales are first added up per hour, seller and product, so the six levels are worked out from
-    those sums and not from every sale.
+    Sales are first added up per hour, seller and product, and each level from a finer one. A finer
+    level has one row for each seller or product, so these are counted without collecting them.
     """
     # DIV rounds toward zero, so a time before 1970 inside an hour belongs to the hour below.
     hour = F.expr(f"event_ms DIV {HOUR_MS} - IF(event_ms % {HOUR_MS} < 0, 1, 0)")
-    sums = ticks.groupBy(hour.alias("hour"), "seller", "product").agg(F.count("*").alias("n"), F.sum("price").alias("paid"))
-    named = sums.select("*", F.col("seller").alias("by"), F.col("product").alias("of"))
-    keys = ["hour", "seller", "product"]
-    report = named.groupingSets([[F.col(c) for c in columns] for columns in SALES_LEVELS.values()], *keys).agg(
-        F.grouping_id(*keys).alias("grouping"), F.sum("n").alias("n_sales"), F.count_distinct("by").alias("n_sellers"),
-        F.count_distinct("of").alias("n_products"), F.sum("paid").alias("turnover"),
-    )
-    # The grouping number has a bit for every column that the level leaves out.
-    number = {sum(4 >> k for k, c in enumerate(keys) if c not in columns): level for level, columns in SALES_LEVELS.items()}
-    level = F.coalesce(*[F.when(F.col("grouping") == n, F.lit(name)) for n, name in number.items()]).alias("level")
-    return report.where("n_sales > 0").select(level, *keys, "n_sales", "n_sellers", "n_products", "turnover")
+    sums = ticks.groupBy(hour.alias("hour"), "seller", "product").agg(F.count("*").alias("n_sales"), F.sum("price").alias("turnover"))
+    sums = materialise(sums, "sales")
+    totals = [F.sum("n_sales").alias("n_sales"), F.sum("turnover").alias("turnover")]
+    one, none = F.lit(1).cast("bigint"), F.lit(0).cast("bigint")
+
+    def per_seller(rows: DataFrame, *keys: str) -> DataFrame:
+        return rows.groupBy(*keys, "seller").agg(*totals, F.count("*").alias("n_products")).withColumn("n_sellers", one)
+
+    def per_product(rows: DataFrame, *keys: str) -> DataFrame:
+        return rows.groupBy(*keys, "product").agg(*totals, F.count("*").alias("n_sellers")).withColumn("n_products", one)
+
+    def together(sellers: DataFrame, products: DataFrame, *keys: str) -> DataFrame:
+        # Sales are added up over the sellers; the products are only counted.
+        rows = sellers.select(*keys, "n_sales", "turnover", "n_sellers", none.alias("n_products")).unionByName(
+            products.select(*keys, none.alias("n_sales"), F.lit(0.0).alias("turnover"), none.alias("n_sellers"), "n_products")
+        )
+        return rows.groupBy(*keys).agg(*totals, F.sum("n_sellers").alias("n_sellers"), F.sum("n_products").alias("n_products"))
+
+    pairs = sums.groupBy("seller", "product").agg(*totals)
+    levels = {"seller": per_seller(pairs), "product": per_product(pairs), "hour_seller": per_seller(sums, "hour"), "hour_product": per_product(sums, "hour")}
+    levels["total"] = together(levels["seller"], levels["product"])
+    levels["hour"] = together(levels["hour_seller"], levels["hour_product"], "hour")
+    kinds = {"hour": "bigint", "seller": "string", "product": "string"}
+
+    def named(level: str, rows: DataFrame) -> DataFrame:
+        keys = [F.col(c) if c in level.split("_") else F.lit(None).cast(kind).alias(c) for c, kind in kinds.items()]
+        return rows.where("n_sales > 0").select(F.lit(level).alias("level"), *keys, "n_sales", "n_sellers", "n_products", "turnover")
+
+    return reduce(DataFrame.unionByName, [named(level, rows) for level, rows in levels.items()])
 
 
 def sales_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,6 +31,11 @@ def test_sales_before_1970_and_empty_names(spark):
     assert reports.summarise_sales(feed(spark, [])).collect() == []
 
 
+def test_sales_levels_do_not_multiply_their_rows(spark):
+    plan = reports.summarise_sales(feed(spark, [(1, "1,a,k,2")]))._jdf.queryExecution().executedPlan().toString()
+    assert "Expand" not in plan
+
+
 def test_cluster_changes_pass_over_failed_lookups(spark):
     bodies = ['{"shardInfo":"x:1 y:2"}', "broken", '{"shardInfo":"y:2 y:2 z:3"}', '{"shardInfo":"x:1"}']
     docs = spark.createDataFrame([(9 - k, T0 + dt.timedelta(seconds=k), b) for k, b in enumerate(bodies)], "doc_id long, fetched_ts timestamp, body string")
