@@ -17,11 +17,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Row
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor
 
+from riverbed.llm.batches import text_slices
 from riverbed.session import ship_code
 
 Fields = dict[str, np.ndarray]
 Fold = Callable[[np.ndarray | None, Fields], tuple[np.ndarray, Fields]]
 
+# Results leave in packets of this many records, and are unpacked this many bytes at a time.
+PACKET_RECORDS = 1 << 14
+UNPACKED_BYTES = 1 << 22
+
 _KINDS = {"bigint": np.int64, "int": np.int32, "double": np.float64, "boolean": np.bool_}
 
 
@@ -46,8 +51,8 @@ class _KeyedFold(StatefulProcessor):
         out = np.empty(len(next(iter(found.values()))), self.given)
         for name in self.given.names:
             out[name] = found[name]
-        if len(out):
-            yield Row(**{self.key: key[0], "records": out.tobytes()})
+        for start in range(0, len(out), PACKET_RECORDS):
+            yield Row(**{self.key: key[0], "records": out[start : start + PACKET_RECORDS].tobytes()})
 
     def close(self) -> None:
         pass
@@ -75,7 +80,7 @@ def keyed_scan(stream: DataFrame, key: str, taken: dict[str, str], order: Sequen
             yield pa.RecordBatch.from_arrays([batch.column(key).take(pa.array(rows[starts])), pa.array(packets, pa.binary())], names=[key, "records"])
 
     def unpack(batches):
-        for batch in batches:
+        for batch in text_slices(batches, "records", UNPACKED_BYTES):
             packets = batch.column("records").to_pylist()
             records = np.frombuffer(b"".join(packets), given_type)
             owner = np.repeat(np.arange(len(packets)), [len(p) // given_type.itemsize for p in packets])
