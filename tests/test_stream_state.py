@@ -5,6 +5,7 @@ from types import SimpleNamespace
 import numpy as np
 
 from riverbed.streaming.keyed import PACKET_RECORDS, _KeyedFold, _record_type, count_so_far
+from riverbed.streaming.running import run_available
 
 
 def test_a_frequent_key_leaves_in_small_packets():
@@ -17,3 +18,12 @@ def test_a_frequent_key_leaves_in_small_packets():
     packets = [np.frombuffer(row.records, given) for row in fold.handleInputRows(("the",), iter(rows), None)]
     assert [len(p) for p in packets] == [PACKET_RECORDS] * 3 + [5]
     assert (np.concatenate(packets)["running_n"] == np.arange(1, size + 1)).all()
+
+
+def test_state_rows_are_not_counted_on_every_write(spark):
+    key, seen = "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows", []
+    before = spark.conf.get(key, None)
+    query = SimpleNamespace(awaitTermination=lambda: None)
+    start = lambda: seen.append(spark.conf.get(key)) or query
+    run_available(SimpleNamespace(trigger=lambda availableNow: SimpleNamespace(start=start)))
+    assert seen == ["false"] and spark.conf.get(key, None) == before
