@@ -8,6 +8,8 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -53,9 +55,9 @@ def car_traffic_stream(
 # ---------------------------------------------------------------- price candles
 
 
-def price_candle(key: tuple, rows: pd.DataFrame) -> tuple:
+def price_candle(key: tuple, ticks: dict[str, np.ndarray]) -> tuple:
     """Tick count, opening, highest, lowest and closing price of one window's ticks in event order."""
-    price = rows["price"].to_numpy()
+    price = ticks["price"]
     return len(price), price[0], price.max(), price.min(), price[-1]
 
 
@@ -70,22 +72,24 @@ def price_candles_stream(
     order = ["event_ms", "recv_ts", "msg_id"]
 
     def apply(batches):
+        schema = pa.schema([("product", pa.string()), ("any_ms", pa.int64()), ("n", pa.int64()), *((name, pa.float64()) for name in ("open", "high", "low", "close"))])
         for windows in batches:
-            sizes = windows["ticks"].str.len().to_numpy()
-            ticks = pd.DataFrame.from_records([tick for window in windows["ticks"] for tick in window], columns=[*order, "price"])
+            sizes = pc.list_value_length(windows.column("ticks")).to_numpy()
+            held = windows.column("ticks").flatten()
+            ticks = pd.DataFrame({field.name: values.to_numpy(zero_copy_only=False) for field, values in zip(held.type, held.flatten())})
             ticks["window"] = np.repeat(np.arange(len(sizes)), sizes)
             ticks = ticks.sort_values(["window", *order], ignore_index=True)
+            fields = {name: ticks[name].to_numpy() for name in [*order, "price"]}
             ends = np.cumsum(sizes)
-            found = [
-                (product, int(ticks["event_ms"].iat[stop - 1]), *price_candle((start, product), ticks.iloc[stop - size : stop]))
-                for product, start, size, stop in zip(windows["product"], windows["start_ms"], sizes, ends)
-            ]
-            yield pd.DataFrame.from_records(found, columns=["product", "any_ms", "n", "open", "high", "low", "close"])
+            keys = zip(windows.column("start_ms").to_pylist(), windows.column("product").to_pylist())
+            found = [price_candle(key, {name: values[stop - size : stop] for name, values in fields.items()}) for key, size, stop in zip(keys, sizes, ends)]
+            candles = [pa.array(values, kind) for values, kind in zip(zip(*found), schema.types[2:])] if found else [pa.array([], kind) for kind in schema.types[2:]]
+            yield pa.RecordBatch.from_arrays([windows.column("product").cast(pa.string()), pa.array(fields["event_ms"][ends - 1]), *candles], schema=schema)
 
     def candles(timed: DataFrame) -> DataFrame:
         held = F.collect_list(F.struct("event_ms", F.unix_micros("recv_ts").alias("recv_ts"), "msg_id", "price")).alias("ticks")
         windows = timed.groupBy("closes", "start_ms", "product").agg(held).select("product", "start_ms", "ticks")
-        applied = windows.mapInPandas(apply, "product string, any_ms long, n long, open double, high double, low double, close double")
+        applied = windows.mapInArrow(apply, "product string, any_ms long, n long, open double, high double, low double, close double")
         return applied.select("product", *window_bounds("any_ms", WINDOW_MS), "n", "open", "high", "low", "close")
 
     return append_closed(loc, rows, WINDOW_MS + WATERMARK_DELAY_MS, candles, close_at_end)

@@ -5,6 +5,7 @@ from types import SimpleNamespace
 import numpy as np
 
 from riverbed.streaming.keyed import PACKET_RECORDS, _KeyedFold, _record_type, count_so_far
+from riverbed.streaming.live import price_candle
 from riverbed.streaming.running import run_available
 
 
@@ -27,3 +28,8 @@ def test_state_rows_are_not_counted_on_every_write(spark):
     start = lambda: seen.append(spark.conf.get(key)) or query
     run_available(SimpleNamespace(trigger=lambda availableNow: SimpleNamespace(start=start)))
     assert seen == ["false"] and spark.conf.get(key, None) == before
+
+
+def test_a_candle_is_made_from_plain_arrays():
+    ticks = {"event_ms": np.array([1, 2, 3]), "price": np.array([2.0, 5.0, 1.0])}
+    assert price_candle((0, "k1"), ticks) == (3, 2.0, 5.0, 1.0, 1.0)
