@@ -6,7 +6,7 @@ import random
 import pytest
 from sentencepiece import SentencePieceProcessor
 
-from riverbed.llm.piece_bpe import decode, encode, piece_encoder
+from riverbed.llm.piece_bpe import PieceEncoder, decode, encode, piece_encoder
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 PARTS = ["a", "e", "s", " ", "  ", "    ", "\n", "the", "ing", "aaaa", "12", "!", "é", "漢", "😀", "<s>", "<0x0A>", "▁", "\t", "\x00", "er", "tion"]
@@ -36,6 +36,13 @@ def test_backtracking_equals_plain_merging():
         assert encoder.pieces(word) == encoder.merge(word)
 
 
+def test_new_words_are_encoded_together(library, monkeypatch):
+    encoder, rng = PieceEncoder(PATH), random.Random(7)
+    monkeypatch.setattr(encoder, "pieces", None)
+    texts = [" ".join("".join(rng.choices("aeinrsthoé", k=rng.randint(1, 20))) for _ in range(50)) for _ in range(40)]
+    assert [ids.tolist() for ids in encoder.encode([*texts, None, ""])] == [*map(library.encode, texts), [], []]
+
+
 def test_broken_bytes_decode_like_the_library(library):
     encoder, rng = piece_encoder(PATH), random.Random(3)
     for _ in range(2000):
