undercut_sales: shuffle sales once to find their cheaper rivals

Symptom: undercut_sales shuffled far more data than it read, and sorted every sale three times.
Evidence: on 0.07 GB of ticks it wrote 612 MB of shuffle: 127 MB to keep each message once, 317 MB because every sale was sent to two time buckets, and 168 MB to bring the two answers of a sale together again.
Fix: sales are shuffled by product and stretches of four buckets, and only the last bucket of a stretch is sent twice. Each sale then meets all its rivals in one task, and the answer from its own bucket travels with it to the bucket before, so no grouping is needed at the end.
Effect: at 1 GB of input CPU 1176 -> 915 s, shuffle 7.84 -> 2.79 GB, spill 0.00 -> 0.68 GB, read 0.67 -> 0.67 GB, longest task 15 -> 30 s, peak JVM execution memory of a task 671 -> 1174 MB; at 6 GB of input CPU 6629 -> 4592 s, shuffle 49.28 -> 17.09 GB, spill 1.96 -> 0.67 GB, read 4.03 -> 4.03 GB, longest task 33 -> 28 s, peak JVM execution memory of a task 1577 -> 1309 MB; with hot keys, at 1 GB of input CPU 1169 -> 1015 s, shuffle 7.84 -> 2.79 GB, spill 0.00 -> 0.68 GB, read 0.67 -> 0.67 GB, longest task 16 -> 35 s, peak JVM execution memory of a task 671 -> 1174 MB.

@@ -2,15 +2,29 @@
 
 Time is cut into buckets as long as the span. A sale's span then covers the start of its own bucket,
 up to the sale, and the end of the bucket before, from the same offset on. Both are running minima, one
-forwards and one backwards, so a bucket costs a sort however many sales it holds, and a product that
-outsells all others is spread over its buckets.
+forwards and one backwards, so a bucket costs a sort however many sales it holds.
+
+Sales are shuffled once, by product and stretch: a few buckets in a row. The last bucket of a stretch is also
+sent to the next one, whose first sales look back at it, so each sale meets all its rivals in one task. A
+product that outsells all others is spread over its stretches.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# Buckets in a stretch. A longer stretch repeats fewer sales, but spreads a product over fewer tasks.
+STRETCH = 4
+
+
+def _part(value: Column, length: int) -> Column:
+    """The number of the part of time, ``length`` long, that holds ``value``."""
+    # "div" rounds toward zero, so a value below 0 inside a part belongs to the part below.
+    return F.call_function("div", value, F.lit(length)) - (value % length < 0).cast("bigint")
+
 
 def _best_of_others(rows: DataFrame, order: Column, out: str) -> DataFrame:
     """Add ``out``: the lowest ``offer`` up to each row, and at its place in the order, of another seller.
@@ -19,7 +33,7 @@ def _best_of_others(rows: DataFrame, order: Column, out: str) -> DataFrame:
     then needed too: it is the smallest among offers that did not lead when they came, or that
     another seller's offer replaced as leader.
     """
-    bucket = Window.partitionBy("product", "bucket")
+    bucket = Window.partitionBy("product", "stretch", "bucket")
     ordered = bucket.orderBy(order, "msg_id")
     leader = F.min("offer").over(ordered.rowsBetween(Window.unboundedPreceding, 0))
     replaced = F.min("offer").over(ordered.rowsBetween(Window.unboundedPreceding, -1))
@@ -41,12 +55,25 @@ def undercut(sales: DataFrame, span_ms: int) -> DataFrame:
     the first seller by name who had it. ``span_ms`` is at least 2.
     """
     columns = ["msg_id", "event_ms", "seller", "product", "price"]
-    # DIV rounds toward zero, so a time before 1970 inside a bucket belongs to the bucket below.
-    bucket = F.expr(f"event_ms DIV {int(span_ms)} - IF(event_ms % {int(span_ms)} < 0, 1, 0)")
-    places = F.array(F.struct(bucket.alias("bucket"), F.lit(True).alias("own")), F.struct((bucket - 1).alias("bucket"), F.lit(False).alias("own")))
-    placed = sales.select(*columns, F.pmod("event_ms", F.lit(int(span_ms))).alias("offset"), F.explode(places).alias("at")).select("*", "at.*").drop("at")
-    rows = placed.withColumn("offer", F.when(F.col("own"), F.struct("price", "seller")))
-    rows = _best_of_others(_best_of_others(rows, F.asc("offset"), "earlier"), F.desc("offset"), "later")
-    rival = rows.select(*columns, F.when(F.col("own"), F.col("earlier")).otherwise(F.col("later")).alias("rival"))
-    lowest = rival.where(F.col("rival.price") < F.col("price")).groupBy(*columns).agg(F.min("rival").alias("rival"))
-    return lowest.select(*columns, F.col("rival.price").alias("rival_price"), F.col("rival.seller").alias("rival_seller"))
+    bucket = _part(F.col("event_ms"), int(span_ms))
+    stretches = F.array_distinct(F.array(_part(bucket, STRETCH), _part(bucket + 1, STRETCH)))
+    dealt = sales.select(*columns, F.explode(stretches).alias("stretch")).repartition("product", "stretch")
+    rows = dealt.withColumns({"bucket": bucket, "offset": F.pmod("event_ms", F.lit(int(span_ms)))})
+    # A sale that comes more than once counts once. Its copies lie side by side in this order, which the running minima use too.
+    in_order = Window.partitionBy("product", "stretch", "bucket").orderBy("offset", "msg_id", "seller", "price")
+    repeated = reduce(Column.__and__, [F.col(c).eqNullSafe(F.lag(c).over(in_order)) for c in ("event_ms", "msg_id", "seller", "price")])
+    rows = rows.withColumn("repeated", repeated).where(~F.col("repeated")).drop("repeated")
+    rows = _best_of_others(rows.withColumn("offer", F.struct("price", "seller")), F.asc("offset"), "earlier")
+
+    # Each sale is an offer in its own bucket and, in its own stretch only, looks for offers in the bucket before.
+    offers = F.struct("bucket", F.lit(False).alias("looks"))
+    looks = F.struct((F.col("bucket") - 1).alias("bucket"), F.lit(True).alias("looks"))
+    places = F.when(_part(F.col("bucket"), STRETCH) == F.col("stretch"), F.array(offers, looks)).otherwise(F.array(offers))
+    placed = rows.select("stretch", *columns, "offset", "earlier", F.explode(places).alias("at")).select("*", "at.*").drop("at")
+    placed = placed.withColumn("offer", F.when(~F.col("looks"), F.struct("price", "seller")))
+    found = _best_of_others(placed, F.desc("offset"), "later").where("looks").withColumn("rival", F.least("earlier", "later"))
+
+    undercut_by = found.where(F.col("rival.price") < F.col("price"))
+    # Adding 0.0 turns a price of -0.0 into 0.0.
+    own = ["msg_id", "event_ms", "seller", "product", (F.col("price") + 0.0).alias("price")]
+    return undercut_by.select(*own, F.col("rival.price").alias("rival_price"), F.col("rival.seller").alias("rival_seller"))

@@ -2,7 +2,7 @@
 
 import re
 
-from riverbed.plans import cars, school, ticks, words
+from riverbed.plans import cars, reports, school, ticks, words
 
 PYTHON_STEPS = ("ArrowEvalPython", "BatchEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "PythonMapInArrow")
 
@@ -42,3 +42,9 @@ def test_watermark_scan_keeps_rows_out_of_a_single_partition(spark, data_dir, ca
     singles = [m.start() for m in re.finditer(r"Exchange SinglePartition", plan)]
     assert len(singles) <= 1
     assert "hashpartitioning(_block" in plan
+
+
+def test_undercut_sales_are_dealt_out_once(spark, data_dir, capsys):
+    reports.undercut_sales(spark, data_dir).explain()
+    # One shuffle leaves each message once, the other brings sales and their rivals together.
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 2

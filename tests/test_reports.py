@@ -65,3 +65,15 @@ def test_undercut_sales_equal_all_pairs(spark):
             want[k] = min(rivals)
     found = undercut(spark.createDataFrame(sales, "msg_id long, event_ms long, seller string, product string, price double"), 7)
     assert {r.msg_id: (r.rival_price, r.rival_seller) for r in found.collect()} == want and {901, 902} <= set(want)
+
+
+def test_undercut_sales_that_come_twice_or_without_names(spark):
+    # The same sale under one id counts once; under two ids it is two sales, and neither is a rival of the other.
+    sales = [(1, 0, "", "", 1.0), (2, 5, "a", "", 2.0), (2, 5, "a", "", 2.0), (3, 5, "a", "", 2.0), (4, 27, "b", "", 3.0), (5, 28, "c", "", 4.0), (6, 35, "b", "", 5.0)]
+    rows = lambda some: spark.createDataFrame(some, "msg_id long, event_ms long, seller string, product string, price double")
+    assert sorted((r.msg_id, r.rival_price, r.rival_seller) for r in undercut(rows(sales), 7).collect()) == [(2, 1.0, ""), (3, 1.0, ""), (5, 3.0, "b"), (6, 4.0, "c")]
+    assert undercut(rows([]), 7).collect() == []
+    # Copies are told apart from other sales under the same id.
+    mixed = [(1, 0, "z", "x", -2.0), (2, 3, "a", "x", 2.0), (2, 3, "b", "x", 2.0), (2, 3, "a", "x", 2.0), (3, 3, "c", "x", -0.0)]
+    found = sorted((r.msg_id, r.seller, str(r.price), r.rival_price) for r in undercut(rows(mixed), 7).collect())
+    assert found == [(2, "a", "2.0", -2.0), (2, "b", "2.0", -2.0), (3, "c", "0.0", -2.0)]
