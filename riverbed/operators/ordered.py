@@ -96,9 +96,9 @@ def running_aggregates(
     row. With no earlier row a max or min is null and a sum is 0.
     """
     part = [*keys, BLOCK]
-    staged = df
-    for i, (value, _, _) in enumerate(specs):
-        staged = staged.withColumn(f"_v{i}", F.col(value) if isinstance(value, str) else value)
+    # A column that is there already is not copied, as a copy would be shuffled beside it.
+    values = [value if isinstance(value, str) else f"_v{i}" for i, (value, _, _) in enumerate(specs)]
+    staged = df.withColumns({name: value for name, (value, _, _) in zip(values, specs) if not isinstance(value, str)})
 
     in_block = (
         Window.partitionBy(*part)
@@ -107,9 +107,9 @@ def running_aggregates(
     )
     rows = staged
     for i, (_, how, _) in enumerate(specs):
-        rows = rows.withColumn(f"_l{i}", _AGG[how](f"_v{i}").over(in_block))
+        rows = rows.withColumn(f"_l{i}", _AGG[how](values[i]).over(in_block))
 
-    per_block = staged.groupBy(*part).agg(*[_AGG[how](f"_v{i}").alias(f"_b{i}") for i, (_, how, _) in enumerate(specs)])
+    per_block = staged.groupBy(*part).agg(*[_AGG[how](values[i]).alias(f"_b{i}") for i, (_, how, _) in enumerate(specs)])
     # Without keys this window sees one row per block (a bounded table), so one task is fine.
     earlier = (Window.partitionBy(*keys) if keys else Window.partitionBy()).orderBy(BLOCK)
     earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)

@@ -5,6 +5,7 @@ import datetime as dt
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from riverbed.operators.ordered import BLOCK, add_blocks, running_aggregates
 
@@ -48,3 +49,16 @@ def test_running_scan_matches_cumulative(spark, seed, blocks):
     got_prev = {r.id: r.prev for r in global_prev.collect()}
     want_prev = {int(r.id): (None if pd.isna(r.prev) else int(r.prev)) for r in ordered.itertuples()}
     assert got_prev == want_prev
+
+
+def test_running_scan_over_missing_values_and_copies(spark):
+    start = dt.datetime(2026, 3, 2, 8, 0, tzinfo=dt.timezone.utc)
+    values = [None, 3, 1, 1, None, 7]
+    rows = [(min(i, 3), start + dt.timedelta(seconds=min(i, 3)), v) for i, v in enumerate(values)]
+    df = spark.createDataFrame(rows, "id long, ts timestamp, v long")
+    specs = [("v", "max", "top"), (F.col("v") * 2, "min", "low"), ("v", "sum", "v")]
+    scanned = running_aggregates(add_blocks(df, "ts", blocks=3), specs, ["ts", "id"]).drop(BLOCK)
+    assert scanned.columns == ["id", "ts", "v", "top", "low"]
+    assert sorted(tuple(r) for r in scanned.where("id < 3").select("id", "v", F.coalesce("top", F.lit(-1)), F.coalesce("low", F.lit(-1))).collect()) == [(0, 0, -1, -1), (1, 3, 3, 6), (2, 4, 3, 2)]
+    assert scanned.where("id = 3").agg(F.count("*"), F.max("top"), F.max("v")).first() == (3, 7, 12)
+    assert running_aggregates(add_blocks(df.limit(0), "ts", blocks=3), specs, ["ts", "id"]).collect() == []

@@ -48,3 +48,9 @@ def test_undercut_sales_are_dealt_out_once(spark, data_dir, capsys):
     reports.undercut_sales(spark, data_dir).explain()
     # One shuffle leaves each message once, the other brings sales and their rivals together.
     assert capsys.readouterr().out.count("Exchange hashpartitioning") == 2
+
+
+def test_running_scan_shuffles_each_column_once(spark, data_dir, capsys):
+    plan = _physical(ticks.tick_late_flags(spark, data_dir), capsys)
+    shuffled = re.search(r"Exchange\nInput \[\d+\]: \[([^\]]*)\]\nArguments: hashpartitioning\(_block", plan).group(1)
+    assert sorted(re.sub(r"#\d+L?", "", shuffled).split(", ")) == ["_block", "event_ms", "msg_id", "recv_ts"]
